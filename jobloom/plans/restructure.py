@@ -85,23 +85,39 @@ def _staged_months(spark: SparkSession, staged: str) -> list[tuple[int, int]]:
     return sorted(months)
 
 
+def write_months(spark: SparkSession, wide: DataFrame, out_dir: str,
+                 months: Iterable[tuple[int, int]] | None = None) -> list[tuple[int, int]]:
+    """Replace the CSV output of each month of ``wide`` (which carries year and month).
+
+    The rows are computed once and staged as Parquet partitioned by month
+    under the scratch root (which also cuts the lineage); each month is then
+    rewritten from its own partition only. With ``months`` given, exactly
+    those months are replaced, a month without rows by a header-only
+    output; otherwise the months that have rows. Returns the months written.
+    """
+    staged = new_scratch_dir(spark, "wide-by-month")
+    wide.write.partitionBy("year", "month").parquet(staged)
+    present = _staged_months(spark, staged)
+    targets = sorted(set(months)) if months is not None else present
+    stored = spark.read.schema(wide.schema).parquet(staged) if present else None
+    for y, m in targets:
+        if (y, m) in present:
+            part = stored.where((F.col("year") == y) & (F.col("month") == m))
+        else:
+            part = wide.limit(0)
+        write_csv(part.drop("year", "month"), f"{out_dir.rstrip('/')}/{month_file_name(y, m)}",
+                  "overwrite")
+    return targets
+
+
 def export_all_months(spark: SparkSession, host: DataFrame, jobs: DataFrame,
                       out_dir: str) -> list[tuple[int, int]]:
-    """Compute every month in one job, then replace each month's CSV output.
+    """Restructure every month in one job and replace the output of each month with rows.
 
-    The wide rows are staged once as Parquet partitioned by month (which
-    also cuts the lineage); each month is then rewritten from its own
-    partition only. Months without rows are not touched. Returns the
-    months written.
+    Months without rows are not touched, so earlier output for a month whose
+    inputs became empty stays in place. Returns the months written.
     """
-    staged = new_scratch_dir(spark, "wide-by-month")
-    restructure_all_months(host, jobs).write.partitionBy("year", "month").parquet(staged)
-    months = _staged_months(spark, staged)
-    stored = spark.read.parquet(staged)
-    for y, m in months:
-        part = stored.where((F.col("year") == y) & (F.col("month") == m)).drop("year", "month")
-        write_csv(part, f"{out_dir.rstrip('/')}/{month_file_name(y, m)}", "overwrite")
-    return months
+    return write_months(spark, restructure_all_months(host, jobs), out_dir)
 
 
 def finished_months(spark: SparkSession, out_dir: str) -> set[tuple[int, int]]:
