@@ -17,6 +17,7 @@ from jobloom.operators.align import enrich_with_jobs as _enrich
 from jobloom.operators.align import split_by_metric as _split
 from jobloom.operators.graph import host_components as _host_components
 from jobloom.plans import reports, restructure
+from jobloom.schema import HOST_DATA_SCHEMA, JOB_DATA_SCHEMA
 from jobloom.sources.tables import (
     read_host_data,
     read_host_data_delta,
@@ -329,3 +330,71 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_telemetry_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sample_telemetry_stratified(read_host_data(spark, data_dir))
+
+
+# --- streaming ----------------------------------------------------------------------------
+# File stream sources take a folder or a glob; a one-file glob such as
+# ``job_data.parque[t]`` streams a single stored table.
+
+def _one_file(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def _telemetry_deliveries(data_dir: str) -> str:
+    """The stored telemetry and its later delivery, as one file stream."""
+    return f"{data_dir.rstrip('/')}/host_data*.parquet"
+
+
+def stream_dedup_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobloom.session import new_scratch_dir
+    from jobloom.streaming import jobs as sj
+    work = new_scratch_dir(spark, "stream-dedup")
+    src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA, 1)
+    sj.run_to_end(sj.start_dedup(src, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.schema(HOST_DATA_SCHEMA).parquet(f"{work}/out")
+
+
+def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobloom.session import new_scratch_dir
+    from jobloom.streaming import jobs as sj
+    work = new_scratch_dir(spark, "stream-windows")
+    src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA, 1)
+    sj.run_to_end(sj.start_metric_windows(src, f"{work}/changelog", f"{work}/checkpoint"))
+    return sj.latest_versions(spark.read.parquet(f"{work}/changelog"),
+                              ["window_start", "host", "event"])
+
+
+def stream_job_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from jobloom.session import new_scratch_dir
+    from jobloom.streaming import jobs as sj
+    work = new_scratch_dir(spark, "stream-jobs")
+    base = sj.read_stream(spark, _one_file(data_dir, "job_data"), JOB_DATA_SCHEMA)
+    later = sj.read_stream(spark, _one_file(data_dir, "job_data_delta"), JOB_DATA_SCHEMA)
+    records = base.withColumn("seq", F.lit(0).cast("long")).unionByName(
+        later.withColumn("seq", F.lit(1).cast("long")))
+    for q in sj.start_job_state(records, f"{work}/changelog", f"{work}/nulls",
+                                f"{work}/checkpoint"):
+        sj.run_to_end(q)
+    return sj.current_job_table(spark, f"{work}/changelog", f"{work}/nulls")
+
+
+def stream_high_cpu_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobloom.session import new_scratch_dir
+    from jobloom.streaming import jobs as sj
+    work = new_scratch_dir(spark, "stream-alerts")
+    src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA, 1)
+    sj.run_to_end(sj.start_high_cpu_alerts(src, f"{work}/store", f"{work}/checkpoint"))
+    return sj.current_alerts(spark, f"{work}/store")
+
+
+def stream_restructure(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobloom.session import new_scratch_dir
+    from jobloom.streaming import jobs as sj
+    work = new_scratch_dir(spark, "stream-restructure")
+    src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA, 1)
+    sj.run_to_end(sj.start_restructure(src, read_job_data(spark, data_dir), f"{work}/store",
+                                       f"{work}/checkpoint"))
+    from jobloom.schema import WIDE_COLUMNS
+    return spark.read.parquet(f"{work}/store/wide").select(*WIDE_COLUMNS, "year", "month")

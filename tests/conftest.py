@@ -100,3 +100,13 @@ def assert_same_rows(spark_df, con, sql: str, columns: list[str] | None = None):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
         assert a == b, f"{a} != {b}"
+
+
+def assert_same_frames(got_df, want_df, columns: list[str] | None = None):
+    """Two Spark DataFrames hold the same multiset of rows (floats to 1e-6)."""
+    columns = columns or want_df.columns
+    got = normalized_rows(tuple(r[c] for c in columns) for r in got_df.select(*columns).collect())
+    want = normalized_rows(tuple(r[c] for c in columns) for r in want_df.select(*columns).collect())
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    for a, b in zip(got, want):
+        assert a == b, f"{a} != {b}"
