@@ -398,3 +398,30 @@ def stream_restructure(spark: SparkSession, data_dir: str) -> DataFrame:
                                        f"{work}/checkpoint"))
     from jobloom.schema import WIDE_COLUMNS
     return spark.read.parquet(f"{work}/store/wide").select(*WIDE_COLUMNS, "year", "month")
+
+
+# --- models ------------------------------------------------------------------------------
+
+def job_clustering_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobloom.models.jobs import job_clustering_kmeans as fit
+    return fit(*_hj(spark, data_dir))
+
+
+def job_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobloom.models.jobs import job_failure_classifier as fit
+    return fit(*_hj(spark, data_dir))
+
+
+def job_runtime_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobloom.models.jobs import job_runtime_regression as fit
+    return fit(read_job_data(spark, data_dir))
+
+
+def telemetry_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobloom.models.hosts import telemetry_anomaly_model as fit
+    return fit(read_host_data(spark, data_dir))
+
+
+def host_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from jobloom.models.hosts import host_load_forecast as fit
+    return fit(read_host_data(spark, data_dir))
