@@ -101,7 +101,7 @@ def job_failure_classifier(host: DataFrame, jobs: DataFrame, seed: int = 11) ->
     feats = _job_features(jobs, host).join(labelled, ["jid"])
     feats = (feats.withColumn("runtime_s", seconds_between("end_time", "start_time"))
              .withColumn("wait_s", seconds_between("start_time", "submit_time"))
-             .withColumn("runtime_ratio", F.col("runtime_s") / F.col("timelimit")))
+             .withColumn("runtime_ratio", F.try_divide(F.col("runtime_s"), F.col("timelimit"))))
     numeric = ["ncores", "ngpus", "nhosts", "timelimit", "n_listed_hosts", "submit_hour",
                "submit_dow", "runtime_s", "wait_s", "runtime_ratio", "n_readings",
                *_profile_columns()]

@@ -139,7 +139,12 @@ def host_max_concurrency(jobs: DataFrame) -> DataFrame:
 
 
 def merge_intervals(intervals: DataFrame, keys: list[str]) -> DataFrame:
-    """Union of half-open [start, end) intervals per key, as disjoint intervals."""
+    """Union of half-open [start, end) intervals per key, as disjoint intervals.
+
+    Intervals are made distinct first, so (start, end) orders the rows of a
+    key totally and both window passes see the same order.
+    """
+    intervals = intervals.select(*keys, "start", "end").distinct()
     w = Window.partitionBy(*keys).orderBy("start", "end")
     prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     flagged = intervals.withColumn(
@@ -168,3 +173,110 @@ def host_busy_time_daily(jobs: DataFrame) -> DataFrame:
             .agg(F.sum(micros_between("end", "start")).alias("_us")))
     return (busy.join(jobs_per_day, ["host", "day"])
             .select("host", "day", (F.col("_us") / 1e6).alias("busy_s"), "n_jobs"))
+
+
+# Reference SQL (DuckDB) for the accounting reports.
+_CHOSEN_SQL = """
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, row_number() OVER (PARTITION BY jid ORDER BY end_time DESC NULLS LAST,
+    exitcode ASC NULLS LAST, start_time ASC NULLS LAST, account ASC NULLS LAST,
+    username ASC NULLS LAST, queue ASC NULLS LAST, ncores ASC NULLS LAST,
+    ngpus ASC NULLS LAST) AS rk
+  FROM (SELECT DISTINCT * FROM job_data WHERE jid IS NOT NULL)) WHERE rk = 1
+"""
+
+_HOURS_SQL = f"""
+SELECT *, epoch_us(end_time - start_time) / 3600e6 AS hours FROM ({_CHOSEN_SQL})
+WHERE start_time IS NOT NULL AND end_time IS NOT NULL AND ncores IS NOT NULL
+  AND ngpus IS NOT NULL AND end_time >= start_time
+"""
+
+ACCOUNT_MONTHLY_USAGE_SQL = f"""
+SELECT account, CAST(year(start_time) AS INTEGER) AS year,
+       CAST(month(start_time) AS INTEGER) AS month, count(*) AS n_jobs,
+       sum(ncores * hours) AS core_hours, sum(ngpus * hours) AS gpu_hours
+FROM ({_HOURS_SQL}) GROUP BY ALL
+"""
+
+TOP_USERS_BY_CORE_HOURS_SQL = f"""
+SELECT year, month, CAST(rank AS INTEGER) AS rank, username, core_hours FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY core_hours DESC,
+                               username ASC) AS rank
+  FROM (SELECT username, CAST(year(start_time) AS INTEGER) AS year,
+               CAST(month(start_time) AS INTEGER) AS month, sum(ncores * hours) AS core_hours
+        FROM ({_HOURS_SQL}) WHERE username IS NOT NULL GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+EXITCODE_BREAKDOWN_SQL = f"""
+SELECT queue, exitcode, count(*) AS n_jobs,
+       count(*) / sum(count(*)) OVER (PARTITION BY queue) AS share
+FROM ({_CHOSEN_SQL}) GROUP BY queue, exitcode
+"""
+
+QUEUE_WAIT_TIMES_SQL = """
+SELECT queue, CAST(year(submit_time) AS INTEGER) AS year,
+       CAST(month(submit_time) AS INTEGER) AS month, count(*) AS n_jobs,
+       avg(epoch_us(start_time - submit_time) / 1e6) AS mean_wait_s,
+       max(epoch_us(start_time - submit_time) / 1e6) AS max_wait_s
+FROM (SELECT DISTINCT * FROM job_data)
+WHERE submit_time IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL
+"""
+
+TIMELIMIT_OVERRUNS_SQL = """
+SELECT DISTINCT jid, epoch_us(end_time - start_time) / 1e6 AS runtime_s, timelimit,
+       epoch_us(end_time - start_time) / 1e6 - timelimit AS overrun_s
+FROM job_data
+WHERE jid IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL
+  AND timelimit IS NOT NULL AND epoch_us(end_time - start_time) / 1e6 > timelimit
+"""
+
+JOB_HOST_PAIRS_SQL = """
+SELECT jid, host, count(*) AS n_records FROM (
+  SELECT DISTINCT d.rid, d.jid, u.host FROM
+    (SELECT row_number() OVER () AS rid, * FROM (SELECT DISTINCT * FROM job_data
+                                                 WHERE jid IS NOT NULL)) d,
+    unnest(d.host_list) AS u(host)
+  WHERE u.host IS NOT NULL)
+GROUP BY jid, host
+"""
+
+_INTERVALS_SQL = """
+SELECT DISTINCT jid, u.host AS host, start_time AS s, end_time AS e
+FROM (SELECT DISTINCT * FROM job_data) j, unnest(j.host_list) AS u(host)
+WHERE jid IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL
+  AND end_time > start_time AND u.host IS NOT NULL
+"""
+
+HOST_MAX_CONCURRENCY_SQL = f"""
+WITH iv AS ({_INTERVALS_SQL}),
+pts AS (SELECT DISTINCT host, s AS t FROM iv),
+lv AS (SELECT p.host, p.t, count(DISTINCT iv.jid) AS level
+       FROM pts p JOIN iv ON p.host = iv.host AND iv.s <= p.t AND p.t < iv.e
+       GROUP BY p.host, p.t)
+SELECT host, level AS max_concurrent, t AS first_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY host ORDER BY level DESC, t ASC) AS r FROM lv)
+WHERE r = 1
+"""
+
+HOST_BUSY_TIME_DAILY_SQL = f"""
+WITH iv AS ({_INTERVALS_SQL}),
+seg AS (
+  SELECT iv.jid, iv.host, CAST(d.day AS DATE) AS day,
+         greatest(iv.s, CAST(d.day AS TIMESTAMP)) AS s,
+         least(iv.e, CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY) AS e
+  FROM iv, unnest(generate_series(CAST(iv.s AS DATE),
+                                  CAST(iv.e - INTERVAL 1 MICROSECOND AS DATE),
+                                  INTERVAL 1 DAY)) AS d(day)),
+ord AS (SELECT *, max(e) OVER (PARTITION BY host, day ORDER BY s, e
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe
+        FROM (SELECT DISTINCT host, day, s, e FROM seg)),
+grp AS (SELECT *, sum(CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END)
+                    OVER (PARTITION BY host, day ORDER BY s, e
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS g FROM ord),
+merged AS (SELECT host, day, g, min(s) AS s, max(e) AS e FROM grp GROUP BY host, day, g)
+SELECT m.host, m.day, m.busy_s, j.n_jobs FROM
+  (SELECT host, day, sum(epoch_us(e - s)) / 1e6 AS busy_s FROM merged GROUP BY host, day) m
+  JOIN (SELECT host, day, count(DISTINCT jid) AS n_jobs FROM seg GROUP BY host, day) j
+  USING (host, day)
+"""

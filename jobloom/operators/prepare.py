@@ -106,3 +106,47 @@ def host_list_shape_report(jobs: DataFrame) -> DataFrame:
                  count_if(has_null).alias("n_null_element"),
                  count_if(F.col("nhosts").isNotNull() & n.isNotNull()
                           & (F.col("nhosts") != n)).alias("n_nhosts_mismatch")))
+
+
+# Reference SQL (DuckDB) for the preparation steps.
+DEDUP_TELEMETRY_SQL = "SELECT DISTINCT * FROM host_data"
+
+DEDUP_JOBS_SQL = "SELECT DISTINCT * FROM job_data"
+
+SINGLE_HOST_JOBS_SQL = "SELECT DISTINCT * FROM job_data WHERE len(host_list) = 1"
+
+MONTH_INPUT_COUNTS_SQL = """
+WITH t AS (SELECT year(time) AS y, month(time) AS m, count(*) AS n
+           FROM (SELECT DISTINCT * FROM host_data) WHERE time IS NOT NULL GROUP BY 1, 2),
+j AS (SELECT year(submit_time) AS y, month(submit_time) AS m, count(*) AS n
+      FROM (SELECT DISTINCT * FROM job_data) WHERE submit_time IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(coalesce(t.y, j.y) AS INTEGER) AS year, CAST(coalesce(t.m, j.m) AS INTEGER) AS month,
+       coalesce(t.n, 0) AS telemetry_rows, coalesce(j.n, 0) AS job_rows,
+       coalesce(t.n, 0) > 0 AND coalesce(j.n, 0) > 0 AS runnable
+FROM t FULL JOIN j ON t.y = j.y AND t.m = j.m
+"""
+
+DISCOVER_MONTHS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY y NULLS LAST, m NULLS LAST) AS INTEGER) AS position,
+       CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month
+FROM (SELECT DISTINCT year(time) AS y, month(time) AS m FROM host_data)
+"""
+
+HOST_LIST_SHAPE_REPORT_SQL = """
+SELECT CAST(year(submit_time) AS INTEGER) AS year, CAST(month(submit_time) AS INTEGER) AS month,
+  count(*) FILTER (WHERE len(host_list) = 1) AS n_single,
+  count(*) FILTER (WHERE len(host_list) >= 2
+                   AND len(list_distinct(host_list))
+                       + CASE WHEN len(host_list) > list_count(host_list) THEN 1 ELSE 0 END
+                       = len(host_list)) AS n_multi,
+  count(*) FILTER (WHERE len(host_list) >= 2
+                   AND len(list_distinct(host_list))
+                       + CASE WHEN len(host_list) > list_count(host_list) THEN 1 ELSE 0 END
+                       < len(host_list)) AS n_repeated,
+  count(*) FILTER (WHERE len(host_list) = 0) AS n_empty,
+  count(*) FILTER (WHERE host_list IS NULL) AS n_null,
+  count(*) FILTER (WHERE len(host_list) > list_count(host_list)) AS n_null_element,
+  count(*) FILTER (WHERE nhosts IS NOT NULL AND host_list IS NOT NULL
+                   AND nhosts <> len(host_list)) AS n_nhosts_mismatch
+FROM (SELECT DISTINCT * FROM job_data) WHERE submit_time IS NOT NULL GROUP BY ALL
+"""

@@ -106,3 +106,71 @@ def downsample_series_5min(host: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("n_values"),
                  F.avg(v).alias("mean_value"), F.min(v).alias("min_value"),
                  F.max(v).alias("max_value")))
+
+
+# Reference SQL (DuckDB) for the telemetry rollups.
+_SIX = "('block', 'cpuuser', 'gpu_usage', 'memused', 'memused_minus_diskcache', 'nfs')"
+_VALID = "CASE WHEN NOT isnan(value) THEN value END"
+
+JOB_METRIC_SUMMARY_SQL = f"""
+SELECT jid, event, count(*) AS n_rows,
+       count(*) FILTER (WHERE value IS NULL OR isnan(value)) AS n_null,
+       min({_VALID}) AS min_value, max({_VALID}) AS max_value, avg({_VALID}) AS mean_value,
+       min(time) AS first_time, max(time) AS last_time
+FROM (SELECT DISTINCT * FROM host_data) WHERE jid IS NOT NULL AND event IN {_SIX}
+GROUP BY jid, event
+"""
+
+GPU_IDLE_JOBS_SQL = f"""
+WITH g AS (SELECT jid, max(ngpus) AS ngpus FROM job_data WHERE jid IS NOT NULL GROUP BY jid
+           HAVING max(ngpus) > 0),
+r AS (SELECT jid, count(*) AS n, max({_VALID}) AS mx
+      FROM (SELECT DISTINCT * FROM host_data) WHERE event = 'gpu_usage' AND jid IS NOT NULL
+      GROUP BY jid)
+SELECT g.jid, g.ngpus, coalesce(r.n, 0) AS n_gpu_samples, r.mx AS max_gpu,
+       (r.mx IS NULL OR r.mx <= 5.0) AS idle
+FROM g LEFT JOIN r USING (jid)
+"""
+
+JOB_PEAK_MEMORY_SQL = """
+WITH m AS (SELECT DISTINCT * FROM host_data WHERE event = 'memused' AND jid IS NOT NULL
+           AND time IS NOT NULL AND host IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)),
+p AS (SELECT jid, max(value) AS peak, count(*) AS n FROM m GROUP BY jid)
+SELECT p.jid, p.peak AS peak_memused, min(m.time) AS peak_time,
+       arg_min(m.host, (m.time, m.host)) AS peak_host, p.n AS n_rows
+FROM p JOIN m ON m.jid = p.jid AND m.value = p.peak GROUP BY p.jid, p.peak, p.n
+"""
+
+HOST_DAILY_ROLLUP_SQL = f"""
+SELECT host, CAST(time AS DATE) AS day, event, count(*) AS n_rows,
+       count(DISTINCT jid) AS n_jobs, avg({_VALID}) AS mean_value, max({_VALID}) AS max_value
+FROM (SELECT DISTINCT * FROM host_data)
+WHERE time IS NOT NULL AND host IS NOT NULL AND event IN {_SIX} GROUP BY ALL
+"""
+
+METRIC_HOURLY_ROLLUP_SQL = f"""
+SELECT date_trunc('hour', time) AS hour, event, count(*) AS n_rows,
+       count(DISTINCT host) AS n_hosts, avg({_VALID}) AS mean_value, max({_VALID}) AS max_value
+FROM (SELECT DISTINCT * FROM host_data) WHERE time IS NOT NULL AND event IN {_SIX}
+GROUP BY ALL
+"""
+
+TOP_HOSTS_BY_NFS_MONTHLY_SQL = """
+SELECT year, month, CAST(rank AS INTEGER) AS rank, host, nfs_sum FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY nfs_sum DESC, host) AS rank
+  FROM (SELECT CAST(year(time) AS INTEGER) AS year, CAST(month(time) AS INTEGER) AS month,
+               host, sum(value) AS nfs_sum
+        FROM (SELECT DISTINCT * FROM host_data)
+        WHERE event = 'nfs' AND time IS NOT NULL AND host IS NOT NULL AND value IS NOT NULL
+          AND NOT isnan(value) GROUP BY ALL))
+WHERE rank <= 5
+"""
+
+DOWNSAMPLE_SERIES_5MIN_SQL = f"""
+SELECT jid, host, event, time_bucket(INTERVAL 5 MINUTE, time) AS bucket, count(*) AS n_rows,
+       count({_VALID}) AS n_values, avg({_VALID}) AS mean_value, min({_VALID}) AS min_value,
+       max({_VALID}) AS max_value
+FROM (SELECT DISTINCT * FROM host_data)
+WHERE time IS NOT NULL AND jid IS NOT NULL AND host IS NOT NULL AND event IS NOT NULL
+GROUP BY ALL
+"""

@@ -96,11 +96,14 @@ def metric_pair_correlation_per_job(host: DataFrame, x: str = "cpuuser",
                   F.avg(F.when(F.col("event") == y, v)).alias("y"))
              .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
     agg = pairs.groupBy("jid").agg(F.count(F.lit(1)).alias("n_pairs"),
-                                   F.corr("x", "y").alias("_c"),
+                                   F.covar_pop("x", "y").alias("_cxy"),
                                    F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"))
-    return agg.select("jid", "n_pairs",
-                      F.when((F.col("n_pairs") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0),
-                             F.col("_c")).alias("corr"))
+    # Pearson r = cov / sqrt(var_x var_y), computed only where both variances
+    # are positive (the built-in corr divides by zero on constant series).
+    ok = (F.col("n_pairs") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    r = F.try_divide(F.col("_cxy"), F.sqrt(F.col("_vx") * F.col("_vy")))
+    return agg.select("jid", "n_pairs", F.when(ok, F.least(F.greatest(r, F.lit(-1.0)),
+                                                        F.lit(1.0))).alias("corr"))
 
 
 def high_level_runs(levels: DataFrame, threshold: float = 95.0, min_len: int = 3) -> DataFrame:
@@ -223,3 +226,106 @@ def attribute_samples_by_host_time(host: DataFrame, jobs: DataFrame) -> DataFram
             & (F.col("start_time") <= F.col("time")) & (F.col("time") < F.col("end_time")))
     return (probes.join(iv_day, cond, "left")
             .select("time", "host", "event", "unit", "value", "attributed_jid").distinct())
+
+
+# Reference SQL (DuckDB) for the series operators.
+_POINTS_SQL = """
+SELECT jid, host, event, time, avg(CASE WHEN NOT isnan(value) THEN value END) AS value
+FROM (SELECT DISTINCT * FROM host_data)
+WHERE time IS NOT NULL AND jid IS NOT NULL AND host IS NOT NULL AND event IS NOT NULL
+GROUP BY jid, host, event, time
+"""
+
+ROLLING_MEAN_PER_SERIES_SQL = f"""
+SELECT *, avg(value) OVER w AS rolling_mean, CAST(count(value) OVER w AS INTEGER) AS n_in_window
+FROM ({_POINTS_SQL})
+WINDOW w AS (PARTITION BY jid, host, event ORDER BY time ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)
+"""
+
+VALUE_ANOMALIES_ZSCORE_SQL = f"""
+WITH p AS ({_POINTS_SQL}),
+s AS (SELECT jid, host, event, avg(value) AS mu, stddev_pop(value) AS sd, count(value) AS n
+      FROM p GROUP BY ALL)
+SELECT p.jid, p.host, p.event, p.time, p.value, (p.value - s.mu) / s.sd AS z
+FROM p JOIN s USING (jid, host, event)
+WHERE p.value IS NOT NULL AND s.n >= 3 AND s.sd > 0 AND abs((p.value - s.mu) / s.sd) > 4
+"""
+
+_TIMES_SQL = """
+SELECT DISTINCT jid, host, event, time FROM host_data
+WHERE time IS NOT NULL AND jid IS NOT NULL AND host IS NOT NULL AND event IS NOT NULL
+"""
+
+SAMPLE_GAPS_SQL = f"""
+SELECT jid, host, event, prev AS gap_start, time AS gap_end,
+       epoch_us(time - prev) / 1e6 AS gap_s FROM (
+  SELECT *, lag(time) OVER (PARTITION BY jid, host, event ORDER BY time) AS prev
+  FROM ({_TIMES_SQL}))
+WHERE epoch_us(time - prev) / 1e6 > 1800
+"""
+
+SAMPLING_INTERVAL_PER_SERIES_SQL = f"""
+SELECT jid, host, event, count(*) AS n_times, median(d) AS median_interval_s,
+       max(d) AS max_interval_s FROM (
+  SELECT *, epoch_us(time - lag(time) OVER (PARTITION BY jid, host, event ORDER BY time))
+            / 1e6 AS d
+  FROM ({_TIMES_SQL}))
+GROUP BY ALL
+"""
+
+METRIC_PAIR_CORRELATION_PER_JOB_SQL = f"""
+WITH p AS ({_POINTS_SQL}),
+pr AS (SELECT c.jid, c.value AS x, m.value AS y FROM p c JOIN p m
+       ON c.jid = m.jid AND c.host = m.host AND c.time = m.time
+       WHERE c.event = 'cpuuser' AND m.event = 'memused'
+         AND c.value IS NOT NULL AND m.value IS NOT NULL)
+SELECT jid, count(*) AS n_pairs,
+       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS corr
+FROM pr GROUP BY jid
+"""
+
+ALIGN_METRICS_ASOF_SQL = """
+WITH k AS (SELECT * FROM host_data WHERE time IS NOT NULL AND jid IS NOT NULL
+           AND host IS NOT NULL),
+b AS (SELECT DISTINCT time, jid, host, unit, value FROM k WHERE event = 'block'),
+c AS (SELECT jid, host, event, time AS ct, max(value) AS cv FROM k
+      WHERE event IN ('cpuuser', 'gpu_usage', 'memused', 'memused_minus_diskcache', 'nfs')
+      GROUP BY ALL),
+m AS (SELECT b.time, b.jid, b.host, b.unit, b.value, c.event,
+             first(c.cv ORDER BY c.ct DESC) AS v
+      FROM b JOIN c ON b.jid = c.jid AND b.host = c.host
+       AND c.ct BETWEEN b.time - INTERVAL 60 SECOND AND b.time
+      GROUP BY ALL)
+SELECT b.time, b.jid, b.host, b.value AS value_block,
+  max(m.v) FILTER (WHERE m.event = 'cpuuser') AS value_cpuuser,
+  max(m.v) FILTER (WHERE m.event = 'gpu_usage') AS value_gpu,
+  max(m.v) FILTER (WHERE m.event = 'memused') AS value_memused,
+  max(m.v) FILTER (WHERE m.event = 'memused_minus_diskcache') AS value_memused_minus_diskcache,
+  max(m.v) FILTER (WHERE m.event = 'nfs') AS nfs
+FROM b LEFT JOIN m ON b.time = m.time AND b.jid = m.jid AND b.host = m.host
+  AND b.unit IS NOT DISTINCT FROM m.unit AND b.value IS NOT DISTINCT FROM m.value
+GROUP BY b.time, b.jid, b.host, b.unit, b.value
+"""
+
+NEAR_MISS_ALIGNMENTS_SQL = """
+WITH k AS (SELECT DISTINCT * FROM host_data WHERE time IS NOT NULL AND jid IS NOT NULL
+           AND host IS NOT NULL),
+b AS (SELECT DISTINCT jid, host, time AS bt FROM k WHERE event = 'block'),
+r AS (SELECT DISTINCT time, jid, host, event FROM k
+      WHERE event IN ('cpuuser', 'gpu_usage', 'memused', 'memused_minus_diskcache', 'nfs')),
+j AS (SELECT r.*, b.bt, epoch_us(r.time - b.bt) AS d FROM r JOIN b
+      ON r.jid = b.jid AND r.host = b.host AND abs(epoch_us(r.time - b.bt)) <= 1000000)
+SELECT time, jid, host, event, arg_min(d, (abs(d), bt)) AS offset_us
+FROM j GROUP BY ALL HAVING min(abs(d)) > 0
+"""
+
+ATTRIBUTE_SAMPLES_BY_HOST_TIME_SQL = """
+WITH r AS (SELECT DISTINCT * FROM host_data WHERE jid IS NULL AND time IS NOT NULL
+           AND host IS NOT NULL),
+c AS (SELECT DISTINCT jid, u.host AS host, start_time, end_time
+      FROM job_data j, unnest(j.host_list) AS u(host)
+      WHERE jid IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL
+        AND u.host IS NOT NULL)
+SELECT DISTINCT r.time, r.host, r.event, r.unit, r.value, c.jid AS attributed_jid
+FROM r LEFT JOIN c ON r.host = c.host AND c.start_time <= r.time AND r.time < c.end_time
+"""

@@ -78,3 +78,23 @@ def apply_delivery_and_restructure(spark: SparkSession, store_dir: str, out_dir:
     write_months(spark, wide, out_dir, months)
     lake.mark_applied(spark, jobs_root, delivery_id, jv)
     return sorted(months)
+
+
+def restructure_incremental_months_sql(all_months_sql: str) -> str:
+    """Reference SQL (DuckDB): the all-months SQL over merged inputs, affected months only."""
+    merged = all_months_sql.replace(
+        "FROM host_data WHERE",
+        "FROM (SELECT * FROM host_data UNION ALL SELECT * FROM host_data_delta) WHERE").replace(
+        "FROM job_data WHERE",
+        "FROM (SELECT * FROM job_data WHERE jid IS NULL OR jid NOT IN "
+        "(SELECT jid FROM job_data_delta WHERE jid IS NOT NULL) "
+        "UNION ALL SELECT * FROM job_data_delta) WHERE")
+    return f"""
+WITH am AS (
+  SELECT year(time) AS y, month(time) AS m FROM host_data_delta WHERE time IS NOT NULL
+  UNION SELECT year(submit_time), month(submit_time) FROM job_data_delta
+        WHERE submit_time IS NOT NULL
+  UNION SELECT year(submit_time), month(submit_time) FROM job_data
+        WHERE submit_time IS NOT NULL AND jid IN (SELECT jid FROM job_data_delta))
+SELECT w.* FROM ({merged}) w JOIN am ON w.year = am.y AND w.month = am.m
+"""

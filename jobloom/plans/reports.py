@@ -131,3 +131,25 @@ SELECT account, CAST(year(time) AS INTEGER) AS year, CAST(month(time) AS INTEGER
 FROM ({_ENRICHED_SQL}) WHERE event = 'gpu_usage' AND value IS NOT NULL AND NOT isnan(value)
 GROUP BY ALL
 """
+
+ALIGN_BLOCK_CPU_SQL = f"""
+WITH e AS ({_ENRICHED_SQL} WHERE h.host IS NOT NULL)
+SELECT b.time AS time_block, b.value AS value_block, b.ngpus AS ngpus_block,
+  b.submit_time AS submit_time_block, b.start_time AS start_time_block,
+  b.end_time AS end_time_block, b.timelimit AS timelimit_block, b.nhosts AS nhosts_block,
+  b.ncores AS ncores_block, b.account AS account_block, b.queue AS queue_block,
+  b.host AS host_block, b.jid AS jid_block, b.event AS event_block, b.unit AS unit_block,
+  b.jobname AS jobname_block, b.exitcode AS exitcode_block, b.host_list AS host_list_block,
+  b.username AS username_block,
+  c.time AS time_cpuuser, c.value AS value_cpuuser, c.ngpus AS ngpus_cpuuser,
+  c.submit_time AS submit_time_cpuuser, c.start_time AS start_time_cpuuser,
+  c.end_time AS end_time_cpuuser, c.timelimit AS timelimit_cpuuser, c.nhosts AS nhosts_cpuuser,
+  c.ncores AS ncores_cpuuser, c.account AS account_cpuuser, c.queue AS queue_cpuuser,
+  c.host AS host_cpuuser, c.jid AS jid_cpuuser, c.event AS event_cpuuser,
+  c.unit AS unit_cpuuser, c.jobname AS jobname_cpuuser, c.exitcode AS exitcode_cpuuser,
+  c.host_list AS host_list_cpuuser, c.username AS username_cpuuser
+FROM e b JOIN e c ON b.time = c.time AND b.jid = c.jid AND b.host = c.host
+WHERE b.event = 'block' AND c.event = 'cpuuser'
+"""
+
+SPLIT_BY_METRIC_SQL = f"SELECT *, event AS metric FROM ({_ENRICHED_SQL})"

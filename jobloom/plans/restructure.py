@@ -247,3 +247,26 @@ def restructure_month_sql(year: int, month: int) -> str:
 def _wide_names() -> list[str]:
     from jobloom.schema import WIDE_COLUMNS
     return WIDE_COLUMNS
+
+
+# Reference SQL (DuckDB) for the queries derived from the wide table.
+RESTRUCTURE_MONTH_SUMMARY_SQL = f"""
+SELECT year, month, count(*) AS n_rows, count(*) FILTER (WHERE value_gpu IS NULL) AS n_null_gpu,
+       count(*) FILTER (WHERE value_memused IS NULL) AS n_null_memused,
+       count(DISTINCT jid_block) AS n_jobs, count(DISTINCT host_block) AS n_hosts
+FROM ({RESTRUCTURE_ALL_MONTHS_SQL}) GROUP BY year, month
+"""
+
+WIDE_BACK_TO_LONG_SQL = f"""
+WITH w AS ({RESTRUCTURE_ALL_MONTHS_SQL})
+SELECT DISTINCT * FROM (
+  SELECT time_block AS time, jid_block AS jid, host_block AS host, 'block' AS event,
+         value_block AS value FROM w
+  UNION ALL SELECT time_block, jid_block, host_block, 'cpuuser', value_cpuuser FROM w
+  UNION ALL SELECT time_block, jid_block, host_block, 'gpu_usage', value_gpu FROM w
+            WHERE value_gpu IS NOT NULL
+  UNION ALL SELECT time_block, jid_block, host_block, 'memused', value_memused FROM w
+  UNION ALL SELECT time_block, jid_block, host_block, 'memused_minus_diskcache',
+                   value_memused_minus_diskcache FROM w
+  UNION ALL SELECT time_block, jid_block, host_block, 'nfs', nfs FROM w)
+"""

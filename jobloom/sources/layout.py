@@ -36,3 +36,10 @@ def read_month_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """Read a month-partitioned telemetry layout; ``year``/``month`` filters prune folders."""
     schema = HOST_DATA_SCHEMA.add("year", "int").add("month", "int")
     return spark.read.schema(schema).parquet(path)
+
+
+# Reference SQL (DuckDB): every telemetry row with its month columns.
+LAYOUT_TELEMETRY_BY_MONTH_SQL = """
+SELECT *, CAST(year(time) AS INTEGER) AS year, CAST(month(time) AS INTEGER) AS month
+FROM host_data
+"""

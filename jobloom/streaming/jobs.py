@@ -268,3 +268,41 @@ def start_restructure(telemetry: DataFrame, jobs: DataFrame, store_dir: str, che
 
     return (telemetry.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
+
+
+# Reference SQL (DuckDB) for the final state of each stream, over both deliveries.
+_ALL_TELEMETRY = "(SELECT * FROM host_data UNION ALL SELECT * FROM host_data_delta)"
+
+STREAM_DEDUP_TELEMETRY_SQL = f"SELECT DISTINCT * FROM {_ALL_TELEMETRY}"
+
+STREAM_METRIC_WINDOWS_SQL = f"""
+SELECT time_bucket(INTERVAL 5 MINUTE, time) AS window_start, host, event, count(*) AS n_rows,
+       avg(CASE WHEN NOT isnan(value) THEN value END) AS mean_value,
+       max(CASE WHEN NOT isnan(value) THEN value END) AS max_value
+FROM {_ALL_TELEMETRY} WHERE time IS NOT NULL AND host IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_JOB_STATE_UPSERT_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT * FROM job_data
+  WHERE jid IS NULL OR jid NOT IN (SELECT jid FROM job_data_delta WHERE jid IS NOT NULL)
+  UNION ALL SELECT * FROM job_data_delta)
+"""
+
+STREAM_HIGH_CPU_ALERTS_SQL = f"""
+WITH l AS (SELECT jid, host, time, max(CASE WHEN NOT isnan(value) THEN value END) AS level
+           FROM {_ALL_TELEMETRY}
+           WHERE time IS NOT NULL AND jid IS NOT NULL AND host IS NOT NULL AND event = 'cpuuser'
+           GROUP BY ALL),
+p AS (SELECT *, row_number() OVER (PARTITION BY jid, host ORDER BY time) AS pos,
+             coalesce(level >= 95, false) AS high FROM l),
+h AS (SELECT *, pos - row_number() OVER (PARTITION BY jid, host ORDER BY time) AS g
+      FROM p WHERE high)
+SELECT jid, host, min(time) AS run_start, max(time) AS run_end, count(*) AS n_samples
+FROM h GROUP BY jid, host, g HAVING count(*) >= 3
+"""
+
+
+def stream_restructure_sql(all_months_sql: str) -> str:
+    """The all-months reference SQL with both telemetry deliveries as its input."""
+    return all_months_sql.replace("FROM host_data WHERE", f"FROM {_ALL_TELEMETRY} WHERE")

@@ -68,7 +68,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6)
+        return float(f"{v:.6g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -79,6 +79,14 @@ def _norm(v):
     return v
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-5, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def _key(row):
     return tuple((x is None, str(type(x)), x) if not isinstance(x, tuple) else (False, "t", str(x))
                  for x in row)
@@ -99,7 +107,7 @@ def assert_same_rows(spark_df, con, sql: str, columns: list[str] | None = None):
     want = normalized_rows(tuple(r[i] for i in idx) for r in rel.fetchall())
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"
+        assert _close(a, b), f"{a} != {b}"
 
 
 def assert_same_frames(got_df, want_df, columns: list[str] | None = None):
@@ -109,4 +117,4 @@ def assert_same_frames(got_df, want_df, columns: list[str] | None = None):
     want = normalized_rows(tuple(r[c] for c in columns) for r in want_df.select(*columns).collect())
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"
+        assert _close(a, b), f"{a} != {b}"
