@@ -23,25 +23,39 @@ from jobloom.schema import TELEMETRY_COLUMNS
 
 
 def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str], how: str,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                     broadcast_right: bool = False) -> DataFrame:
+    """Join on null-safe equality of ``cols``; ``broadcast_right`` when its size is proven."""
     r = right.select([F.col(c).alias(f"_r_{c}") for c in cols])
-    if has_at_most(r, max_broadcast_rows):
+    if broadcast_right:
         r = F.broadcast(r)
     cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols])
     return left.join(r, cond, how)
 
 
-def _stored_rows_matching(stored: DataFrame, delivery: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct projections of stored rows that equal some delivered row on ``cols``."""
+def _delivery_keys(delivery: DataFrame, cols: list[str]) -> tuple[DataFrame, bool]:
     keys = delivery.select(*cols).distinct()
-    return _null_safe_match(stored.select(*cols), keys, cols, "left_semi").distinct()
+    return keys, has_at_most(keys, DEFAULT_BROADCAST_ROWS)
+
+
+def _stored_rows_matching(stored: DataFrame, delivery: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct stored rows whose ``cols`` equal those of some delivered row.
+
+    The only pass over the stored table: a semi-join against the delivered
+    keys, broadcast when their count is proven small, so the stored table is
+    filtered map-side and never shuffled. The result is delivery-sized, and
+    joins against it are left to adaptive execution, which broadcasts it at
+    run time once its real size is known.
+    """
+    keys, small = _delivery_keys(delivery, cols)
+    return _null_safe_match(stored.select(*TELEMETRY_COLUMNS), keys, cols, "left_semi",
+                            broadcast_right=small).distinct()
 
 
 def new_delivery_rows(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """Distinct delivered rows that equal no stored row in all columns."""
     cols = TELEMETRY_COLUMNS
     seen = _stored_rows_matching(stored, delivery, cols)
-    return _null_safe_match(delivery.distinct(), seen, cols, "left_anti")
+    return _null_safe_match(delivery.select(*cols).distinct(), seen, cols, "left_anti")
 
 
 def merge_telemetry_delta(stored: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -99,29 +113,33 @@ def affected_months(jobs: DataFrame, host_delta: DataFrame, jobs_delta: DataFram
 
 
 def late_telemetry_report(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Per month and metric of a delivery: rows that are new, resent or a correction."""
+    """Per month and metric of a delivery: rows that are new, resent or a correction.
+
+    One map-side pass selects the stored rows sharing a reading key (time,
+    host, jid, event, null-safe) with some delivered row; every delivered
+    row is then classified against that delivery-sized set.
+    """
     key = ["time", "host", "jid", "event"]
-    d = delivery.distinct()
-    resent = _null_safe_match(d, _stored_rows_matching(stored, d, TELEMETRY_COLUMNS),
-                              TELEMETRY_COLUMNS, "left_semi").withColumn("_kind", F.lit("resent"))
-    rest = _null_safe_match(d, resent.select(*TELEMETRY_COLUMNS), TELEMETRY_COLUMNS, "left_anti")
-    keyed = rest.where(F.col("time").isNotNull() & F.col("host").isNotNull()
-                       & F.col("jid").isNotNull() & F.col("event").isNotNull())
-    stored_keys = _stored_rows_matching(
-        stored.where(F.col("time").isNotNull() & F.col("host").isNotNull()
-                     & F.col("jid").isNotNull() & F.col("event").isNotNull()), keyed, key)
-    conflicting = keyed.join(F.broadcast(stored_keys) if has_at_most(
-        stored_keys, DEFAULT_BROADCAST_ROWS) else stored_keys, key, "left_semi")
-    tagged = (d.withColumn("_kind", F.lit("new"))
-              .unionByName(resent)
-              .unionByName(conflicting.withColumn("_kind", F.lit("conflicting"))))
-    # Each distinct delivered row appears once as "new" and possibly once more
-    # as resent or conflicting; subtract to classify.
-    agg = tagged.groupBy(year_of("time").alias("year"), month_of("time").alias("month"), "event").agg(
-        F.count_if(F.col("_kind") == "new").alias("n_rows"),
-        F.count_if(F.col("_kind") == "resent").alias("n_resent"),
-        F.count_if(F.col("_kind") == "conflicting").alias("n_conflicting"))
-    return agg.withColumn("n_new", F.col("n_rows") - F.col("n_resent") - F.col("n_conflicting"))
+    d = delivery.select(*TELEMETRY_COLUMNS).distinct()
+    near = _stored_rows_matching(stored, d, key)
+    full = near.select([F.col(c).alias(f"_r_{c}") for c in TELEMETRY_COLUMNS]).withColumn(
+        "_m", F.lit(True))
+    same_key = (near.where(F.col("time").isNotNull() & F.col("host").isNotNull()
+                           & F.col("jid").isNotNull() & F.col("event").isNotNull())
+                .select(*[F.col(c).alias(f"_k_{c}") for c in key]).distinct()
+                .withColumn("_keyed", F.lit(True)))
+    # ``near`` is distinct, so each delivered row meets at most one equal row.
+    equal = reduce(lambda a, b: a & b, [d[c].eqNullSafe(full[f"_r_{c}"])
+                                        for c in TELEMETRY_COLUMNS])
+    flagged = d.join(full, equal, "left").select(*TELEMETRY_COLUMNS,
+                                                 F.col("_m").isNotNull().alias("resent"))
+    cond = reduce(lambda a, b: a & b, [flagged[c] == same_key[f"_k_{c}"] for c in key])
+    tagged = flagged.join(same_key, cond, "left")
+    return (tagged.groupBy(year_of("time").alias("year"), month_of("time").alias("month"), "event")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.count_if("resent").alias("n_resent"),
+                 F.count_if(~F.col("resent") & F.col("_keyed").isNotNull()).alias("n_conflicting"))
+            .withColumn("n_new", F.col("n_rows") - F.col("n_resent") - F.col("n_conflicting")))
 
 
 MERGE_TELEMETRY_DELTA_SQL = """
