@@ -9,6 +9,7 @@ in Spark's default partition, so no row is lost.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from jobloom.functions.columns import month_of, year_of
 from jobloom.schema import HOST_DATA_SCHEMA, TELEMETRY_COLUMNS
@@ -34,7 +35,8 @@ def layout_telemetry_by_month(host: DataFrame, out_dir: str) -> None:
 
 def read_month_partitioned(spark: SparkSession, path: str) -> DataFrame:
     """Read a month-partitioned telemetry layout; ``year``/``month`` filters prune folders."""
-    schema = HOST_DATA_SCHEMA.add("year", "int").add("month", "int")
+    schema = T.StructType(HOST_DATA_SCHEMA.fields + [T.StructField("year", T.IntegerType()),
+                                                     T.StructField("month", T.IntegerType())])
     return spark.read.schema(schema).parquet(path)
 
 
@@ -43,3 +45,16 @@ LAYOUT_TELEMETRY_BY_MONTH_SQL = """
 SELECT *, CAST(year(time) AS INTEGER) AS year, CAST(month(time) AS INTEGER) AS month
 FROM host_data
 """
+
+
+def write_split_by_metric(enriched: DataFrame, out_dir: str) -> None:
+    """Store annotated readings as one output per metric name.
+
+    The metric name is data, never code: Spark escapes it into the folder
+    name ``metric=<name>`` (case and spaces kept, a NULL name goes to the
+    default partition), and the rows are clustered by metric first so each
+    task writes few files.
+    """
+    rows = enriched.withColumn("metric", enriched["event"])
+    (rows.repartition("metric", "jid").write.mode("overwrite")
+     .partitionBy("metric").parquet(out_dir))
