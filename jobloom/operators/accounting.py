@@ -16,16 +16,32 @@ from jobloom.functions.columns import micros_between, month_of, seconds_between,
 from jobloom.operators.prepare import dedup_jobs
 
 
+def _nulls_last(c, descending: bool = False):
+    """Sort-key fields for one column: a NULL flag, then the value (negated when descending)."""
+    col = F.col(c)
+    if descending:
+        col = -micros_between(c, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return [col.isNull(), col]
+
+
 def chosen_job_records(jobs: DataFrame) -> DataFrame:
-    """One distinct record per non-null jid, by the ordering described above."""
-    order = Window.partitionBy("jid").orderBy(
-        F.desc_nulls_last("end_time"), F.asc_nulls_last("exitcode"),
-        F.asc_nulls_last("start_time"), F.asc_nulls_last("account"),
-        F.asc_nulls_last("username"), F.asc_nulls_last("queue"),
-        F.asc_nulls_last("ncores"), F.asc_nulls_last("ngpus"))
-    return (dedup_jobs(jobs.where(F.col("jid").isNotNull()))
-            .withColumn("_rank", F.row_number().over(order))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    """One distinct record per non-null jid, by the ordering described above.
+
+    The choice is a ``min`` over a struct whose leading fields encode the
+    ordering (NULL flags first, end time negated for "latest first") and
+    whose last field is the record itself, so it aggregates partially on the
+    map side: a job with very many records never lands whole in one task.
+    """
+    order = ["end_time", "exitcode", "start_time", "account", "username", "queue", "ncores",
+             "ngpus"]
+    fields = []
+    for i, c in enumerate(order):
+        flag, value = _nulls_last(c, descending=(c == "end_time"))
+        fields += [flag.alias(f"k{i}n"), value.alias(f"k{i}v")]
+    rows = jobs.where(F.col("jid").isNotNull())
+    payload = F.struct(*[F.col(c) for c in rows.columns if c != "jid"]).alias("rec")
+    best = rows.groupBy("jid").agg(F.min(F.struct(*fields, payload)).alias("_best"))
+    return best.select("jid", "_best.rec.*").select(*jobs.columns)
 
 
 def _hours(df: DataFrame) -> DataFrame:
@@ -122,20 +138,30 @@ def host_max_concurrency(jobs: DataFrame) -> DataFrame:
 
     Each job's intervals on a host are first merged (a job counts once however
     many of its records overlap), then a sweep adds +1 at each start and -1
-    at each end; ends sort before starts at the same instant because the
-    intervals are half-open.
+    at each end; deltas at one instant are summed first, so ends and starts
+    at the same instant net out (the intervals are half-open).
+
+    The running sum is two-level so that no host is swept by one task: the
+    per-day net changes give each (host, day) its level at midnight, and the
+    sweep within a day runs in a window partitioned by (host, day).
     """
     merged = merge_intervals(host_intervals(jobs), ["host", "jid"])
     events = merged.select("host", F.col("start").alias("t"), F.lit(1).alias("d")).unionByName(
         merged.select("host", F.col("end").alias("t"), F.lit(-1).alias("d")))
-    per_instant = events.groupBy("host", "t").agg(F.sum("d").alias("d"))
-    running = F.sum("d").over(Window.partitionBy("host").orderBy("t")
-                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    levels = per_instant.withColumn("level", running)
-    best = Window.partitionBy("host").orderBy(F.desc("level"), F.asc("t"))
-    return (levels.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
-            .select("host", F.col("level").cast("long").alias("max_concurrent"),
-                    F.col("t").alias("first_at")))
+    per_instant = (events.groupBy("host", "t").agg(F.sum("d").alias("d"))
+                   .withColumn("day", F.to_date("t")))
+    daily = per_instant.groupBy("host", "day").agg(F.sum("d").alias("dd"))
+    carry = daily.withColumn("carry", F.coalesce(F.sum("dd").over(
+        Window.partitionBy("host").orderBy("day")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).select("host", "day", "carry")
+    within = F.sum("d").over(Window.partitionBy("host", "day").orderBy("t")
+                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    levels = (per_instant.join(carry, ["host", "day"])
+              .withColumn("level", F.col("carry") + within))
+    best = levels.groupBy("host").agg(F.min(F.struct((-F.col("level")).alias("neg"), "t"))
+                                      .alias("_b"))
+    return best.select("host", (-F.col("_b.neg")).cast("long").alias("max_concurrent"),
+                       F.col("_b.t").alias("first_at"))
 
 
 def merge_intervals(intervals: DataFrame, keys: list[str]) -> DataFrame:
