@@ -30,12 +30,68 @@ def series_points(host: DataFrame) -> DataFrame:
     return rows.groupBy(*SERIES, "time").agg(F.avg(valid_value("value")).alias("value"))
 
 
-def rolling_mean_per_series(host: DataFrame, n: int = 6) -> DataFrame:
+CHUNK_HOURS = 24
+
+
+def _chunk_of(c: str, hours: int = CHUNK_HOURS) -> Column:
+    return F.floor(micros_of(c) / F.lit(hours * 3_600_000_000)).cast("long")
+
+
+def chunk_positions(points: DataFrame, key: list[str], hours: int = CHUNK_HOURS):
+    """Split each series into time chunks and give every point its global position.
+
+    Returns ``(rows, chunks)``: ``rows`` are the points with chunk id ``_c``,
+    position within the chunk ``_r`` (1-based) and position in the series
+    ``_pos`` (0-based); ``chunks`` has one row per (series, chunk) with its
+    ordinal ``_i``, point count ``_n`` and the number of earlier points
+    ``_cum``. Only the small chunk table is ordered per series; the points
+    are ordered per (series, chunk), so a very long series is spread over
+    many tasks.
+    """
+    rows = points.withColumn("_c", _chunk_of("time", hours))
+    rows = rows.withColumn("_r", F.row_number().over(
+        Window.partitionBy(*key, "_c").orderBy("time")))
+    chunks = rows.groupBy(*key, "_c").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*key).orderBy("_c")
+    chunks = (chunks.withColumn("_i", F.row_number().over(w))
+              .withColumn("_cum", F.coalesce(F.sum("_n").over(
+                  w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    rows = (rows.join(chunks, [*key, "_c"])
+            .withColumn("_pos", F.col("_cum") + F.col("_r") - 1))
+    return rows, chunks
+
+
+def with_preceding_points(points: DataFrame, key: list[str], k: int,
+                          hours: int = CHUNK_HOURS) -> DataFrame:
+    """Points of each chunk plus, as halo rows, the ``k`` points of the series before it.
+
+    A window of at most ``k`` preceding rows evaluated per (series, chunk)
+    over this union gives the same answer as over the whole series; halo rows
+    (``_halo`` true) are dropped after the window.
+    """
+    rows, chunks = chunk_positions(points, key, hours)
+    own = rows.withColumn("_halo", F.lit(False))
+    tails = rows.where(F.col("_r") > F.col("_n") - k)
+    targets = chunks.select(*key, F.col("_i").alias("_ti"), F.col("_c").alias("_tc"),
+                            F.col("_cum").alias("_tcum"))
+    halo = (tails.withColumn("_ti", F.explode(F.sequence(F.col("_i") + 1, F.col("_i") + k)))
+            .join(targets, [*key, "_ti"])
+            .where(F.col("_pos") >= F.col("_tcum") - k)
+            .withColumn("_c", F.col("_tc")).drop("_ti", "_tc", "_tcum")
+            .withColumn("_halo", F.lit(True)))
+    return own.unionByName(halo)
+
+
+def rolling_mean_per_series(host: DataFrame, n: int = 6,
+                            chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Trailing mean over each point and the ``n - 1`` points before it."""
-    w = Window.partitionBy(*SERIES).orderBy("time").rowsBetween(-(n - 1), Window.currentRow)
-    return (series_points(host)
-            .withColumn("rolling_mean", F.avg("value").over(w))
-            .withColumn("n_in_window", F.count("value").over(w).cast("int")))
+    rows = with_preceding_points(series_points(host), SERIES, n - 1, chunk_hours)
+    w = (Window.partitionBy(*SERIES, "_c").orderBy("time")
+         .rowsBetween(-(n - 1), Window.currentRow))
+    return (rows.withColumn("rolling_mean", F.avg("value").over(w))
+            .withColumn("n_in_window", F.count("value").over(w).cast("int"))
+            .where(~F.col("_halo"))
+            .select(*SERIES, "time", "value", "rolling_mean", "n_in_window"))
 
 
 def value_anomalies_zscore(host: DataFrame, z: float = 4.0) -> DataFrame:
@@ -56,12 +112,15 @@ def value_anomalies_zscore(host: DataFrame, z: float = 4.0) -> DataFrame:
 
 
 def _consecutive_times(host: DataFrame) -> DataFrame:
+    """Distinct times of every series with the previous distinct time (``prev``)."""
     times = (dedup_telemetry(host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
                                         & F.col("host").isNotNull()
                                         & F.col("event").isNotNull()))
              .select(*SERIES, "time").distinct())
-    w = Window.partitionBy(*SERIES).orderBy("time")
-    return times.withColumn("prev", F.lag("time").over(w))
+    rows = with_preceding_points(times, SERIES, 1)
+    w = Window.partitionBy(*SERIES, "_c").orderBy("time")
+    return (rows.withColumn("prev", F.lag("time").over(w)).where(~F.col("_halo"))
+            .select(*SERIES, "time", "prev"))
 
 
 def sample_gaps(host: DataFrame, gap_s: float = 1800.0) -> DataFrame:
@@ -106,20 +165,27 @@ def metric_pair_correlation_per_job(host: DataFrame, x: str = "cpuuser",
                                                         F.lit(1.0))).alias("corr"))
 
 
-def high_level_runs(levels: DataFrame, threshold: float = 95.0, min_len: int = 3) -> DataFrame:
+def high_level_runs(levels: DataFrame, threshold: float = 95.0, min_len: int = 3,
+                    chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Maximal runs of consecutive times with ``level >= threshold`` per (jid, host).
 
     ``levels`` holds one row per (jid, host, time). Runs are found with the
-    gaps-and-islands rule: within a series, the difference between a row's
-    position and its position among high rows is constant along a run.
+    gaps-and-islands rule: along a run, a row's position in its series minus
+    its position among the series' high rows is constant. Both positions are
+    computed per time chunk plus a per-series prefix over the chunk table, so
+    no series is ordered as a whole in one task.
     """
-    w = Window.partitionBy("jid", "host").orderBy("time")
-    high = F.coalesce(F.col("level") >= threshold, F.lit(False))
-    marked = (levels.withColumn("_pos", F.row_number().over(w))
-              .withColumn("_high", high))
-    runs = (marked.where("_high")
-            .withColumn("_grp", F.col("_pos") - F.row_number().over(w))
-            .groupBy("jid", "host", "_grp")
+    key = ["jid", "host"]
+    rows, _ = chunk_positions(levels, key, chunk_hours)
+    high = rows.where(F.coalesce(F.col("level") >= threshold, F.lit(False)))
+    hchunks = high.groupBy(*key, "_c").agg(F.count(F.lit(1)).alias("_hn"))
+    hchunks = hchunks.withColumn("_hcum", F.coalesce(F.sum("_hn").over(
+        Window.partitionBy(*key).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)))
+    ranked = (high.join(hchunks, [*key, "_c"])
+              .withColumn("_hpos", F.col("_hcum") + F.row_number().over(
+                  Window.partitionBy(*key, "_c").orderBy("time")) - 1))
+    runs = (ranked.groupBy(*key, (F.col("_pos") - F.col("_hpos")).alias("_grp"))
             .agg(F.min("time").alias("run_start"), F.max("time").alias("run_end"),
                  F.count(F.lit(1)).alias("n_samples")))
     return runs.where(F.col("n_samples") >= min_len).drop("_grp")
