@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import valid_value
-from jobloom.operators.joins import join_dimension
+from jobloom.operators.joins import attach_group_stats
 from jobloom.operators.prepare import dedup_telemetry
 
 ANOMALY_EVENTS = ["block", "cpuuser", "memused", "memused_minus_diskcache", "nfs"]
@@ -41,13 +41,13 @@ def telemetry_anomaly_model(host: DataFrame, min_samples: int = 10) -> DataFrame
     centre = long.groupBy("host", "event").agg(
         F.percentile_approx("v", 0.5, 1000).alias("med"), F.count(F.lit(1)).alias("n"))
     centre = centre.where(F.col("n") >= min_samples)
-    with_c = join_dimension(long, centre, ["host", "event"], "inner", salt_columns=["time"])
+    with_c = attach_group_stats(long, centre, ["host", "event"])
     spread = with_c.groupBy("host", "event").agg(
         F.percentile_approx(F.abs(F.col("v") - F.col("med")), 0.5, 1000).alias("mad"))
     params = centre.join(spread, ["host", "event"]).withColumn(
         "scale", F.greatest(F.col("mad") * 1.4826, F.lit(1e-9)))
-    scored = join_dimension(long, params.select("host", "event", "med", "scale"),
-                            ["host", "event"], "inner", salt_columns=["time"])
+    scored = attach_group_stats(long, params.select("host", "event", "med", "scale"),
+                                ["host", "event"])
     z = F.abs(F.col("v") - F.col("med")) / F.col("scale")
     per_sample = scored.groupBy("time", "jid", "host").agg(
         F.max(z).alias("anomaly_score"),

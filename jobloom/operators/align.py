@@ -61,7 +61,7 @@ def enrich_with_jobs(host: DataFrame, jobs: DataFrame, *, dedup: bool = True) ->
                 .withColumn("year", year_of("time")).withColumn("month", month_of("time")))
     job_rows = dedup_jobs(_jobs_by_month(jobs)).select(*MONTH_KEY, *JOB_PAYLOAD_COLUMNS)
     joined = join_dimension(readings, job_rows, MONTH_KEY, "inner",
-                            salt_columns=["time", "host", "event"])
+                            salt_columns=["time", "host", "event"], size_bound=jobs)
     return joined.select(*ENRICHED_COLUMNS)
 
 
@@ -207,5 +207,5 @@ def reshape_long_to_wide(host: DataFrame, jobs: DataFrame,
     """
     samples = sample_readings(host, metrics)
     joined = join_dimension(samples, job_records_by_month(jobs), MONTH_KEY, "inner",
-                            salt_columns=["time", "host"])
+                            salt_columns=["time", "host"], size_bound=jobs)
     return expand_wide(joined, metrics, extra=("year", "month") if keep_month else ())

@@ -13,6 +13,12 @@ below checks the dimension's row count with a bounded action first:
 
 The salt is a hash of fact columns, never a random number, so a task that is
 re-run after an executor loss puts every row in the same bucket again.
+
+The size check counts rows of ``size_bound``, a table upstream of the
+dimension whose row count bounds the dimension's (filters, dedup and
+grouping only remove rows). Passing the raw accounting scan makes the check
+cheap: an unfiltered Parquet count is answered from file metadata, and the
+dimension itself is computed only once, by the join.
 """
 
 from __future__ import annotations
@@ -22,7 +28,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Row limit for broadcasting a dimension. Job records can carry names of a few
+# thousand characters, so this keeps a broadcast table well under 1 GB.
+DEFAULT_BROADCAST_ROWS = 500_000
 DEFAULT_SALT_BUCKETS = 32
 
 
@@ -33,11 +41,13 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner",
                    *, salt_columns: Sequence[str] | None = None,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                   size_bound: DataFrame | None = None,
+                   max_broadcast_rows: int | None = None,
                    salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Equi-join ``fact`` to ``dim`` on ``on`` (inner, left, left_semi or left_anti)."""
     on = list(on)
-    if has_at_most(dim, max_broadcast_rows):
+    limit = DEFAULT_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    if has_at_most(dim if size_bound is None else size_bound, limit):
         return fact.join(F.broadcast(dim), on, how)
     if not salt_columns:
         return fact.join(dim, on, how)
@@ -45,3 +55,23 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str
     salted_fact = fact.withColumn("_salt", salt.cast("int"))
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_fact.join(salted_dim, on + ["_salt"], how).drop("_salt")
+
+
+def attach_group_stats(fact: DataFrame, stats: DataFrame, group: Sequence[str],
+                       time_col: str = "time", chunk_hours: int = 24) -> DataFrame:
+    """Join per-group statistics back to the rows of each group, skew-free.
+
+    A direct join on ``group`` sends all rows of a hot group to one task.
+    Instead the statistics are first spread over the (group, time chunk)
+    pairs that occur in ``fact`` (a small, partially aggregated table), and
+    the rows are joined on (group, chunk), a key as fine-grained as the
+    chunks.
+    """
+    from jobloom.functions.columns import micros_of
+
+    group = list(group)
+    chunk = F.floor(micros_of(time_col) / F.lit(chunk_hours * 3_600_000_000)).cast("long")
+    keyed = fact.withColumn("_chunk", chunk)
+    pairs = keyed.select(*group, "_chunk").distinct()
+    spread = pairs.join(stats, group)
+    return keyed.join(spread, group + ["_chunk"]).drop("_chunk")

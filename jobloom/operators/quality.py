@@ -106,7 +106,7 @@ def orphan_samples(host: DataFrame, jobs: DataFrame) -> DataFrame:
     known = jobs.where(F.col("jid").isNotNull()).select("jid").distinct()
     readings = dedup_telemetry(host.where(F.col("jid").isNotNull()))
     orphans = join_dimension(readings, known, ["jid"], "left_anti",
-                             salt_columns=["time", "host", "event"])
+                             salt_columns=["time", "host", "event"], size_bound=jobs)
     return (orphans.groupBy("jid")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("host").alias("n_hosts"),
                  F.min("time").alias("first_time"), F.max("time").alias("last_time")))
@@ -154,7 +154,7 @@ def samples_outside_job_window(host: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per job: readings before its start, after its end, or on hosts it was not given."""
     readings = dedup_telemetry(host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()))
     matched = join_dimension(readings, _job_windows(jobs), ["jid"], "inner",
-                             salt_columns=["time", "host", "event"])
+                             salt_columns=["time", "host", "event"], size_bound=jobs)
     foreign = (F.col("host").isNotNull() & F.col("hosts").isNotNull()
                & ~F.array_contains("hosts", F.col("host")))
     return (matched.groupBy("jid")
@@ -242,7 +242,7 @@ def unit_consistency(host: DataFrame, catalog: DataFrame) -> DataFrame:
     """Reported (event, unit) pairs against the catalog's expected unit."""
     pairs = host.groupBy("event", "unit").agg(F.count(F.lit(1)).alias("n_rows"))
     expected = catalog.select("event", F.col("unit").alias("expected_unit"))
-    joined = join_dimension(pairs, expected, ["event"], "left")
+    joined = join_dimension(pairs, expected, ["event"], "left", size_bound=catalog)
     return joined.select("event", "unit", "n_rows", "expected_unit",
                          F.when(F.col("unit").isNotNull() & F.col("expected_unit").isNotNull(),
                                 F.col("unit") == F.col("expected_unit")).alias("matches"))
@@ -259,7 +259,7 @@ LEFT JOIN metric_catalog c ON p.event = c.event
 def validate_telemetry(host: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every reading with a ``reason`` it can never be used, or NULL when accepted."""
     known = catalog.select("event", F.lit(True).alias("_known")).distinct()
-    tagged = join_dimension(host, known, ["event"], "left")
+    tagged = join_dimension(host, known, ["event"], "left", size_bound=catalog)
     reason = (F.when(F.col("time").isNull() | F.col("host").isNull() | F.col("jid").isNull(),
                      F.lit("null_key"))
               .when(F.col("_known").isNull(), F.lit("unknown_event")))

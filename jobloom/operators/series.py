@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import micros_between, micros_of, seconds_between, valid_value
-from jobloom.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most, join_dimension
+from jobloom.operators.joins import DEFAULT_BROADCAST_ROWS, attach_group_stats, has_at_most
 from jobloom.operators.prepare import dedup_jobs, dedup_telemetry
 
 SERIES = ["jid", "host", "event"]
@@ -97,16 +97,15 @@ def rolling_mean_per_series(host: DataFrame, n: int = 6,
 def value_anomalies_zscore(host: DataFrame, z: float = 4.0) -> DataFrame:
     """Points more than ``z`` population standard deviations from their series mean.
 
-    Series statistics are a partial aggregate joined back to the points on
-    the series key, so no series is ever held in one window buffer.
+    Series statistics are a partial aggregate attached back to the points on
+    (series, day), so no series is ever held in one task.
     """
     points = series_points(host)
     stats = points.groupBy(*SERIES).agg(F.avg("value").alias("_mean"),
                                         F.stddev_pop("value").alias("_sd"),
                                         F.count("value").alias("_n"))
     stats = stats.where((F.col("_n") >= 3) & (F.col("_sd") > 0))
-    joined = join_dimension(points.where(F.col("value").isNotNull()), stats, SERIES, "inner",
-                            salt_columns=["time"])
+    joined = attach_group_stats(points.where(F.col("value").isNotNull()), stats, SERIES)
     scored = joined.withColumn("z", (F.col("value") - F.col("_mean")) / F.col("_sd"))
     return scored.where(F.abs("z") > z).select(*SERIES, "time", "value", "z")
 

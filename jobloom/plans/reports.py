@@ -27,7 +27,7 @@ def job_record_counts(jobs: DataFrame) -> DataFrame:
 def wide_row_multiplicity(host: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per sample key with wide rows: readings per metric and the wide row count."""
     keys = join_dimension(sample_readings(host), job_record_counts(jobs), MONTH_KEY, "inner",
-                          salt_columns=["time", "host"])
+                          salt_columns=["time", "host"], size_bound=jobs)
     n = {e: (F.size(e) * F.col("n_jobs")).cast("long") for e in
          ["block", "cpuuser", "gpu_usage", "memused", "memused_minus_diskcache", "nfs"]}
     wide = (n["block"] * n["cpuuser"] * F.greatest(n["gpu_usage"], F.lit(1)) * n["memused"]
@@ -45,7 +45,7 @@ def incomplete_sample_keys(host: DataFrame, jobs: DataFrame) -> DataFrame:
             .groupBy(*SAMPLE_KEY).agg(F.collect_set("event").alias("events"))
             .withColumn("year", year_of("time")).withColumn("month", month_of("time")))
     enriched = join_dimension(keys, job_record_counts(jobs).select(*MONTH_KEY), MONTH_KEY,
-                              "left_semi", salt_columns=["time", "host"])
+                              "left_semi", salt_columns=["time", "host"], size_bound=jobs)
     required = F.array(*[F.lit(e) for e in REQUIRED_EVENTS])
     missing = enriched.select("year", "month", F.explode(
         F.array_except(required, F.coalesce("events", F.array().cast("array<string>"))))
@@ -60,7 +60,7 @@ def discover_metrics(host: DataFrame, jobs: DataFrame) -> DataFrame:
                .select("jid", year_of("time").alias("year"), month_of("time").alias("month"),
                        "event").distinct())
     kept = join_dimension(present, job_record_counts(jobs).select(*MONTH_KEY), MONTH_KEY,
-                          "left_semi", salt_columns=["event"])
+                          "left_semi", salt_columns=["event"], size_bound=jobs)
     return kept.select("year", "month", "event").distinct()
 
 
