@@ -40,58 +40,71 @@ def _chunk_of(c: str, hours: int = CHUNK_HOURS) -> Column:
 def chunk_positions(points: DataFrame, key: list[str], hours: int = CHUNK_HOURS):
     """Split each series into time chunks and give every point its global position.
 
-    Returns ``(rows, chunks)``: ``rows`` are the points with chunk id ``_c``,
-    position within the chunk ``_r`` (1-based) and position in the series
-    ``_pos`` (0-based); ``chunks`` has one row per (series, chunk) with its
-    ordinal ``_i``, point count ``_n`` and the number of earlier points
-    ``_cum``. Only the small chunk table is ordered per series; the points
-    are ordered per (series, chunk), so a very long series is spread over
-    many tasks.
+    Returns the points with chunk id ``_c``, position within the chunk
+    ``_r`` (1-based) and position in the series ``_pos`` (0-based). Only the
+    small chunk table is ordered per series; the points are ordered per
+    (series, chunk), so a very long series is spread over many tasks.
     """
     rows = points.withColumn("_c", _chunk_of("time", hours))
     rows = rows.withColumn("_r", F.row_number().over(
         Window.partitionBy(*key, "_c").orderBy("time")))
-    chunks = rows.groupBy(*key, "_c").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*key).orderBy("_c")
-    chunks = (chunks.withColumn("_i", F.row_number().over(w))
-              .withColumn("_cum", F.coalesce(F.sum("_n").over(
-                  w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    rows = (rows.join(chunks, [*key, "_c"])
+    chunks = _chunk_table(rows, key).select(*key, "_c", "_cum")
+    return (rows.join(chunks, [*key, "_c"])
             .withColumn("_pos", F.col("_cum") + F.col("_r") - 1))
-    return rows, chunks
-
 
-def with_preceding_points(points: DataFrame, key: list[str], k: int,
-                          hours: int = CHUNK_HOURS) -> DataFrame:
-    """Points of each chunk plus, as halo rows, the ``k`` points of the series before it.
 
-    A window of at most ``k`` preceding rows evaluated per (series, chunk)
-    over this union gives the same answer as over the whole series; halo rows
-    (``_halo`` true) are dropped after the window.
-    """
-    rows, chunks = chunk_positions(points, key, hours)
-    own = rows.withColumn("_halo", F.lit(False))
-    tails = rows.where(F.col("_r") > F.col("_n") - k)
-    targets = chunks.select(*key, F.col("_i").alias("_ti"), F.col("_c").alias("_tc"),
-                            F.col("_cum").alias("_tcum"))
-    halo = (tails.withColumn("_ti", F.explode(F.sequence(F.col("_i") + 1, F.col("_i") + k)))
-            .join(targets, [*key, "_ti"])
-            .where(F.col("_pos") >= F.col("_tcum") - k)
-            .withColumn("_c", F.col("_tc")).drop("_ti", "_tc", "_tcum")
-            .withColumn("_halo", F.lit(True)))
-    return own.unionByName(halo)
+def _chunk_table(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One row per (series, chunk): ordinal ``_i``, size ``_n``, earlier points ``_cum``,
+    and last time ``_last``; ordered per series, but only chunks, not points."""
+    chunks = rows.groupBy(*key, "_c").agg(F.count(F.lit(1)).alias("_n"),
+                                          F.max("time").alias("_last"))
+    w = Window.partitionBy(*key).orderBy("_c")
+    return (chunks.withColumn("_i", F.row_number().over(w))
+            .withColumn("_cum", F.coalesce(F.sum("_n").over(
+                w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .withColumn("_prev_last", F.lag("_last").over(w)))
 
 
 def rolling_mean_per_series(host: DataFrame, n: int = 6,
                             chunk_hours: int = CHUNK_HOURS) -> DataFrame:
-    """Trailing mean over each point and the ``n - 1`` points before it."""
-    rows = with_preceding_points(series_points(host), SERIES, n - 1, chunk_hours)
-    w = (Window.partitionBy(*SERIES, "_c").orderBy("time")
-         .rowsBetween(-(n - 1), Window.currentRow))
-    return (rows.withColumn("rolling_mean", F.avg("value").over(w))
-            .withColumn("n_in_window", F.count("value").over(w).cast("int"))
-            .where(~F.col("_halo"))
-            .select(*SERIES, "time", "value", "rolling_mean", "n_in_window"))
+    """Trailing mean over each point and the ``n - 1`` points before it.
+
+    Points are windowed per (series, chunk). A small chunk table carries, for
+    every chunk, the last ``n - 1`` points of the series before it (its
+    halo), built from each chunk's own tail with a window over chunks only.
+    Every point joins its chunk's row once; the first ``n - 1`` points of a
+    chunk add the halo values their window reaches.
+    """
+    k = n - 1
+    pts = series_points(host).withColumn("_c", _chunk_of("time", chunk_hours))
+    chunks = pts.groupBy(*SERIES, "_c").agg(
+        F.array_sort(F.collect_list(F.struct("time", "value"))).alias("_all"))
+    # The last k points (slice with a negative start yields nothing on shorter arrays).
+    chunks = chunks.select(*SERIES, "_c", F.slice(
+        "_all", F.greatest(F.size("_all") - k + 1, F.lit(1)), k).alias("_tail"))
+    over_chunks = Window.partitionBy(*SERIES).orderBy("_c").rowsBetween(-k, -1)
+    prev_tails = F.flatten(F.collect_list("_tail").over(over_chunks))
+    chunks = chunks.select(*SERIES, "_c", F.slice(
+        F.concat(F.array_repeat(F.struct(F.lit(None).cast("timestamp_ntz").alias("time"),
+                                         F.lit(None).cast("double").alias("value")), k),
+                 prev_tails), -k, k).alias("_halo"))
+    part = Window.partitionBy(*SERIES, "_c")
+    frame = part.orderBy("time").rowsBetween(-k, Window.currentRow)
+    rows = (pts.withColumn("_r", F.row_number().over(part.orderBy("time")))
+            .withColumn("_s", F.sum("value").over(frame))
+            .withColumn("_k", F.count("value").over(frame)))
+    joined = rows.join(chunks, [*SERIES, "_c"])
+    # A point at position r (1-based) in its chunk reaches n - r halo points.
+    reach = F.slice("_halo", F.greatest(F.col("_r"), F.lit(1)), k)
+    need = F.when(F.col("_r") <= k, F.filter(reach, lambda p: p["value"].isNotNull()))
+    extra_s = F.aggregate(F.coalesce(need, F.array()), F.lit(0.0),
+                          lambda acc, p: acc + p["value"])
+    extra_k = F.coalesce(F.size(need), F.lit(0))
+    total_k = F.col("_k") + extra_k
+    total_s = F.coalesce(F.col("_s"), F.lit(0.0)) + extra_s
+    return joined.select(*SERIES, "time", "value",
+                         F.when(total_k > 0, total_s / total_k).alias("rolling_mean"),
+                         total_k.cast("int").alias("n_in_window"))
 
 
 def value_anomalies_zscore(host: DataFrame, z: float = 4.0) -> DataFrame:
@@ -110,16 +123,21 @@ def value_anomalies_zscore(host: DataFrame, z: float = 4.0) -> DataFrame:
     return scored.where(F.abs("z") > z).select(*SERIES, "time", "value", "z")
 
 
-def _consecutive_times(host: DataFrame) -> DataFrame:
-    """Distinct times of every series with the previous distinct time (``prev``)."""
-    times = (dedup_telemetry(host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
-                                        & F.col("host").isNotNull()
-                                        & F.col("event").isNotNull()))
-             .select(*SERIES, "time").distinct())
-    rows = with_preceding_points(times, SERIES, 1)
-    w = Window.partitionBy(*SERIES, "_c").orderBy("time")
-    return (rows.withColumn("prev", F.lag("time").over(w)).where(~F.col("_halo"))
-            .select(*SERIES, "time", "prev"))
+def _consecutive_times(host: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
+    """Distinct times of every series with the previous distinct time (``prev``).
+
+    ``lag`` runs per (series, chunk); the first time of a chunk takes the last
+    time of the series' previous chunk from the small chunk table.
+    """
+    times = (host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
+                        & F.col("host").isNotNull() & F.col("event").isNotNull())
+             .select(*SERIES, "time").distinct()
+             .withColumn("_c", _chunk_of("time", chunk_hours)))
+    rows = times.withColumn("prev", F.lag("time").over(
+        Window.partitionBy(*SERIES, "_c").orderBy("time")))
+    chunks = _chunk_table(times, SERIES).select(*SERIES, "_c", "_prev_last")
+    return (rows.join(chunks, [*SERIES, "_c"])
+            .select(*SERIES, "time", F.coalesce("prev", "_prev_last").alias("prev")))
 
 
 def sample_gaps(host: DataFrame, gap_s: float = 1800.0) -> DataFrame:
@@ -175,7 +193,7 @@ def high_level_runs(levels: DataFrame, threshold: float = 95.0, min_len: int = 3
     no series is ordered as a whole in one task.
     """
     key = ["jid", "host"]
-    rows, _ = chunk_positions(levels, key, chunk_hours)
+    rows = chunk_positions(levels, key, chunk_hours)
     high = rows.where(F.coalesce(F.col("level") >= threshold, F.lit(False)))
     hchunks = high.groupBy(*key, "_c").agg(F.count(F.lit(1)).alias("_hn"))
     hchunks = hchunks.withColumn("_hcum", F.coalesce(F.sum("_hn").over(
