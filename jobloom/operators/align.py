@@ -13,7 +13,7 @@ Two equivalent formulations are provided:
   and chain one equi-join per metric. It is kept as a cross-check of the
   grouped plan and as the building block of the block/cpuuser pairing.
 
-Row multiplication is part of the contract: a key with ``n`` readings of a
+Row multiplication is part of the definition: a key with ``n`` readings of a
 metric, or ``J`` job records for its job and month, yields the product of
 all those choices (an absent optional metric counts as one choice).
 """
