@@ -65,6 +65,22 @@ def _chunk_table(rows: DataFrame, key: list[str]) -> DataFrame:
             .withColumn("_prev_last", F.lag("_last").over(w)))
 
 
+def chunked_series_points(host: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
+    """Series points with their time chunk ``_c``, hash-partitioned by (series, chunk).
+
+    One shuffle places every row of a (series, chunk) in one task; the
+    dedup, the point aggregate, the per-chunk table and the per-chunk
+    windows that follow all reuse that partitioning, so the bulk of the data
+    is not shuffled again.
+    """
+    rows = (host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
+                       & F.col("host").isNotNull() & F.col("event").isNotNull())
+            .withColumn("_c", _chunk_of("time", chunk_hours))
+            .repartition(*SERIES, "_c"))
+    return (rows.distinct()
+            .groupBy(*SERIES, "_c", "time").agg(F.avg(valid_value("value")).alias("value")))
+
+
 def rolling_mean_per_series(host: DataFrame, n: int = 6,
                             chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Trailing mean over each point and the ``n - 1`` points before it.
@@ -76,7 +92,7 @@ def rolling_mean_per_series(host: DataFrame, n: int = 6,
     chunk add the halo values their window reaches.
     """
     k = n - 1
-    pts = series_points(host).withColumn("_c", _chunk_of("time", chunk_hours))
+    pts = chunked_series_points(host, chunk_hours)
     chunks = pts.groupBy(*SERIES, "_c").agg(
         F.array_sort(F.collect_list(F.struct("time", "value"))).alias("_all"))
     # The last k points (slice with a negative start yields nothing on shorter arrays).
@@ -131,8 +147,8 @@ def _consecutive_times(host: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataF
     """
     times = (host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
                         & F.col("host").isNotNull() & F.col("event").isNotNull())
-             .select(*SERIES, "time").distinct()
-             .withColumn("_c", _chunk_of("time", chunk_hours)))
+             .select(*SERIES, "time", _chunk_of("time", chunk_hours).alias("_c"))
+             .repartition(*SERIES, "_c").distinct())
     rows = times.withColumn("prev", F.lag("time").over(
         Window.partitionBy(*SERIES, "_c").orderBy("time")))
     chunks = _chunk_table(times, SERIES).select(*SERIES, "_c", "_prev_last")
