@@ -153,3 +153,35 @@ WHERE b.event = 'block' AND c.event = 'cpuuser'
 """
 
 SPLIT_BY_METRIC_SQL = f"SELECT *, event AS metric FROM ({_ENRICHED_SQL})"
+
+
+def host_metric_coverage(host: DataFrame) -> DataFrame:
+    """Per host and month: sample keys seen and the share carrying all required metrics.
+
+    A sample key (time, jid, host) is complete when it has a reading of each
+    of block, cpuuser, memused, memused_minus_diskcache and nfs (exact names,
+    a NULL value counts). Low coverage on a host points at a collector that
+    drops metrics, which the restructure then silently loses.
+    """
+    keys = (host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
+                       & F.col("host").isNotNull())
+            .groupBy(*SAMPLE_KEY).agg(F.collect_set("event").alias("events")))
+    required = F.array(*[F.lit(e) for e in REQUIRED_EVENTS])
+    complete = F.size(F.array_except(required, F.coalesce(
+        "events", F.array().cast("array<string>")))) == 0
+    return (keys.groupBy("host", year_of("time").alias("year"), month_of("time").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_keys"), F.count_if(complete).alias("n_complete"))
+            .withColumn("coverage", F.col("n_complete") / F.col("n_keys")))
+
+
+HOST_METRIC_COVERAGE_SQL = """
+WITH k AS (SELECT time, jid, host,
+             count(DISTINCT event) FILTER (WHERE event IN ('block', 'cpuuser', 'memused',
+               'memused_minus_diskcache', 'nfs')) AS n_required
+           FROM host_data WHERE time IS NOT NULL AND jid IS NOT NULL AND host IS NOT NULL
+           GROUP BY time, jid, host)
+SELECT host, CAST(year(time) AS INTEGER) AS year, CAST(month(time) AS INTEGER) AS month,
+       count(*) AS n_keys, count(*) FILTER (WHERE n_required = 5) AS n_complete,
+       (count(*) FILTER (WHERE n_required = 5)) / count(*) AS coverage
+FROM k GROUP BY ALL
+"""

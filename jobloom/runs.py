@@ -122,6 +122,10 @@ def gpu_utilization_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.gpu_utilization_by_account(*_hj(spark, data_dir))
 
 
+def host_metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.host_metric_coverage(read_host_data(spark, data_dir))
+
+
 def layout_telemetry_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     from jobloom.sources.layout import with_month_columns
     return with_month_columns(read_host_data(spark, data_dir))
