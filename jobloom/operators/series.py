@@ -68,17 +68,17 @@ def _chunk_table(rows: DataFrame, key: list[str]) -> DataFrame:
 def chunked_series_points(host: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Series points with their time chunk ``_c``, hash-partitioned by (series, chunk).
 
-    One shuffle places every row of a (series, chunk) in one task; the
-    dedup, the point aggregate, the per-chunk table and the per-chunk
-    windows that follow all reuse that partitioning, so the bulk of the data
-    is not shuffled again.
+    Whole-row copies are removed first by ``distinct``, whose partial
+    aggregation collapses them map-side (so even a flood of copies of one row
+    never reaches a single task). One more shuffle then places every row of
+    a (series, chunk) in one task; the point aggregate, the per-chunk table
+    and the per-chunk windows that follow all reuse that partitioning.
     """
     rows = (host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
                        & F.col("host").isNotNull() & F.col("event").isNotNull())
             .withColumn("_c", _chunk_of("time", chunk_hours))
-            .repartition(*SERIES, "_c"))
-    return (rows.distinct()
-            .groupBy(*SERIES, "_c", "time").agg(F.avg(valid_value("value")).alias("value")))
+            .distinct().repartition(*SERIES, "_c"))
+    return rows.groupBy(*SERIES, "_c", "time").agg(F.avg(valid_value("value")).alias("value"))
 
 
 def rolling_mean_per_series(host: DataFrame, n: int = 6,
@@ -148,7 +148,7 @@ def _consecutive_times(host: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataF
     times = (host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
                         & F.col("host").isNotNull() & F.col("event").isNotNull())
              .select(*SERIES, "time", _chunk_of("time", chunk_hours).alias("_c"))
-             .repartition(*SERIES, "_c").distinct())
+             .distinct().repartition(*SERIES, "_c"))
     rows = times.withColumn("prev", F.lag("time").over(
         Window.partitionBy(*SERIES, "_c").orderBy("time")))
     chunks = _chunk_table(times, SERIES).select(*SERIES, "_c", "_prev_last")

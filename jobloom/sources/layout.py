@@ -9,6 +9,7 @@ in Spark's default partition, so no row is lost.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobloom.functions.columns import month_of, year_of
@@ -21,14 +22,26 @@ def with_month_columns(host: DataFrame) -> DataFrame:
                        month_of("time").alias("month"))
 
 
-def layout_telemetry_by_month(host: DataFrame, out_dir: str) -> None:
+def spread_key(buckets: int):
+    """A deterministic bucket in [0, buckets) per row, spreading even identical rows.
+
+    The row's position from ``monotonically_increasing_id`` is fixed by the
+    input split and the order within it, so a re-run task computes the same
+    bucket for every row; hashing it spreads rows evenly.
+    """
+    return F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets))
+
+
+def layout_telemetry_by_month(host: DataFrame, out_dir: str, spread: int = 32) -> None:
     """Write telemetry partitioned by year and month, replacing the months written.
 
     Rows are clustered by month before the write so that each task writes
-    few files per month instead of one file per (task, month).
+    few files per month instead of one file per (task, month); each month is
+    spread over ``spread`` tasks (see :func:`spread_key`), so a hot host or a
+    flood of copies never lands in one task.
     """
     rows = with_month_columns(host)
-    (rows.repartition("year", "month", "host").write.mode("overwrite")
+    (rows.repartition("year", "month", spread_key(spread)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(out_dir))
 
@@ -47,14 +60,15 @@ FROM host_data
 """
 
 
-def write_split_by_metric(enriched: DataFrame, out_dir: str) -> None:
+def write_split_by_metric(enriched: DataFrame, out_dir: str, spread: int = 32) -> None:
     """Store annotated readings as one output per metric name.
 
     The metric name is data, never code: Spark escapes it into the folder
     name ``metric=<name>`` (case and spaces kept, a NULL name goes to the
     default partition), and the rows are clustered by metric first so each
-    task writes few files.
+    task writes few files; each metric is spread over ``spread`` tasks, so a
+    hot job does not land in one task.
     """
     rows = enriched.withColumn("metric", enriched["event"])
-    (rows.repartition("metric", "jid").write.mode("overwrite")
+    (rows.repartition("metric", spread_key(spread)).write.mode("overwrite")
      .partitionBy("metric").parquet(out_dir))
