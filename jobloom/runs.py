@@ -83,9 +83,11 @@ def discover_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.discover_metrics(*_hj(spark, data_dir))
 
 
-def restructure_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def restructure_month(spark: SparkSession, data_dir: str, year: int = restructure.DEFAULT_YEAR,
+                      month: int = restructure.DEFAULT_MONTH) -> DataFrame:
+    """Wide rows of one calendar month (September 2022 unless given)."""
     h, j = _hj(spark, data_dir)
-    return restructure.restructure_month(h, j, restructure.DEFAULT_YEAR, restructure.DEFAULT_MONTH)
+    return restructure.restructure_month(h, j, year, month)
 
 
 def restructure_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +99,11 @@ def restructure_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFra
     return restructure.restructure_all_months(*_hj(spark, data_dir))
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_export(spark: SparkSession, data_dir: str, year: int = restructure.DEFAULT_YEAR,
+               month: int = restructure.DEFAULT_MONTH) -> DataFrame:
+    """One month's wide rows rendered as the text the CSV export writes."""
     from jobloom.functions.render import render_text
-    return render_text(restructure_month(spark, data_dir))
+    return render_text(restructure_month(spark, data_dir, year, month))
 
 
 def restructure_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,3 +27,12 @@ def test_one_month_matches_join_form(spark, sf_mid):
 def test_all_months_on_odd_rows(spark, odd_dir):
     h, j = read_host_data(spark, odd_dir), read_job_data(spark, odd_dir)
     assert_same_rows(restructure_all_months(h, j), duck(odd_dir), RESTRUCTURE_ALL_MONTHS_SQL)
+
+
+def test_month_runner_takes_any_month(spark, sf_mid):
+    from jobloom import runs
+    wide = runs.restructure_month(spark, sf_mid, 2023, 3)
+    assert_same_rows(wide, duck(sf_mid), restructure_month_sql(2023, 3))
+    text = runs.csv_export(spark, sf_mid, 2023, 3)
+    assert text.count() == wide.count()
+    assert all(t == "string" for _, t in text.dtypes)
