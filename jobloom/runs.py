@@ -10,14 +10,22 @@ the result as a DataFrame; nothing is collected. Jobs that also write
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobloom.functions.render import render_text
+from jobloom.models import hosts as host_models
+from jobloom.models import jobs as job_models
 from jobloom.operators import accounting, approx, delta, prepare, quality, rollups, series
 from jobloom.operators.align import align_block_cpu as _align_block_cpu
 from jobloom.operators.align import enrich_with_jobs as _enrich
 from jobloom.operators.align import split_by_metric as _split
 from jobloom.operators.graph import host_components as _host_components
 from jobloom.plans import reports, restructure
-from jobloom.schema import HOST_DATA_SCHEMA, JOB_DATA_SCHEMA
+from jobloom.plans.incremental import incremental_rows
+from jobloom.schema import HOST_DATA_SCHEMA, JOB_DATA_SCHEMA, WIDE_COLUMNS
+from jobloom.session import new_scratch_dir
+from jobloom.sources.layout import with_month_columns
+from jobloom.streaming import jobs as sj
 from jobloom.sources.tables import (
     read_host_data,
     read_host_data_delta,
@@ -102,7 +110,6 @@ def restructure_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFra
 def csv_export(spark: SparkSession, data_dir: str, year: int = restructure.DEFAULT_YEAR,
                month: int = restructure.DEFAULT_MONTH) -> DataFrame:
     """One month's wide rows rendered as the text the CSV export writes."""
-    from jobloom.functions.render import render_text
     return render_text(restructure_month(spark, data_dir, year, month))
 
 
@@ -131,7 +138,6 @@ def host_metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layout_telemetry_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    from jobloom.sources.layout import with_month_columns
     return with_month_columns(read_host_data(spark, data_dir))
 
 
@@ -212,7 +218,6 @@ def late_telemetry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restructure_incremental_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    from jobloom.plans.incremental import incremental_rows
     return incremental_rows(read_host_data(spark, data_dir), read_job_data(spark, data_dir),
                             read_host_data_delta(spark, data_dir),
                             read_job_data_delta(spark, data_dir))
@@ -354,8 +359,6 @@ def _telemetry_deliveries(data_dir: str) -> str:
 
 
 def stream_dedup_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    from jobloom.session import new_scratch_dir
-    from jobloom.streaming import jobs as sj
     work = new_scratch_dir(spark, "stream-dedup")
     src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA, 1)
     sj.run_to_end(sj.start_dedup(src, f"{work}/out", f"{work}/checkpoint"))
@@ -363,8 +366,6 @@ def stream_dedup_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from jobloom.session import new_scratch_dir
-    from jobloom.streaming import jobs as sj
     work = new_scratch_dir(spark, "stream-windows")
     src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA, 1)
     sj.run_to_end(sj.start_metric_windows(src, f"{work}/changelog", f"{work}/checkpoint"))
@@ -373,10 +374,6 @@ def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_job_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from jobloom.session import new_scratch_dir
-    from jobloom.streaming import jobs as sj
     work = new_scratch_dir(spark, "stream-jobs")
     base = sj.read_stream(spark, _one_file(data_dir, "job_data"), JOB_DATA_SCHEMA)
     later = sj.read_stream(spark, _one_file(data_dir, "job_data_delta"), JOB_DATA_SCHEMA)
@@ -389,8 +386,6 @@ def stream_job_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_high_cpu_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from jobloom.session import new_scratch_dir
-    from jobloom.streaming import jobs as sj
     work = new_scratch_dir(spark, "stream-alerts")
     src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA, 1)
     sj.run_to_end(sj.start_high_cpu_alerts(src, f"{work}/store", f"{work}/checkpoint"))
@@ -398,38 +393,30 @@ def stream_high_cpu_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_restructure(spark: SparkSession, data_dir: str) -> DataFrame:
-    from jobloom.session import new_scratch_dir
-    from jobloom.streaming import jobs as sj
     work = new_scratch_dir(spark, "stream-restructure")
     src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA, 1)
     sj.run_to_end(sj.start_restructure(src, read_job_data(spark, data_dir), f"{work}/store",
                                        f"{work}/checkpoint"))
-    from jobloom.schema import WIDE_COLUMNS
     return spark.read.parquet(f"{work}/store/wide").select(*WIDE_COLUMNS, "year", "month")
 
 
 # --- models ------------------------------------------------------------------------------
 
 def job_clustering_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-    from jobloom.models.jobs import job_clustering_kmeans as fit
-    return fit(*_hj(spark, data_dir))
+    return job_models.job_clustering_kmeans(*_hj(spark, data_dir))
 
 
 def job_failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    from jobloom.models.jobs import job_failure_classifier as fit
-    return fit(*_hj(spark, data_dir))
+    return job_models.job_failure_classifier(*_hj(spark, data_dir))
 
 
 def job_runtime_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    from jobloom.models.jobs import job_runtime_regression as fit
-    return fit(read_job_data(spark, data_dir))
+    return job_models.job_runtime_regression(read_job_data(spark, data_dir))
 
 
 def telemetry_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    from jobloom.models.hosts import telemetry_anomaly_model as fit
-    return fit(read_host_data(spark, data_dir))
+    return host_models.telemetry_anomaly_model(read_host_data(spark, data_dir))
 
 
 def host_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    from jobloom.models.hosts import host_load_forecast as fit
-    return fit(read_host_data(spark, data_dir))
+    return host_models.host_load_forecast(read_host_data(spark, data_dir))
