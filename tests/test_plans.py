@@ -61,3 +61,21 @@ def test_salted_join_when_accounting_is_large(spark, sf_mid, monkeypatch):
         assert_same_rows(enrich_with_jobs(h, j), duck(sf_mid), ENRICH_WITH_JOBS_SQL)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_salted_fallback_keeps_anti_semi_and_left_joins_exact(spark, odd_dir, monkeypatch):
+    from jobloom import runs
+    from jobloom.operators.quality import ORPHAN_SAMPLES_SQL, UNIT_CONSISTENCY_SQL
+    from jobloom.plans.reports import DISCOVER_METRICS_SQL, INCOMPLETE_SAMPLE_KEYS_SQL
+
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        con = duck(odd_dir)
+        assert_same_rows(runs.orphan_samples(spark, odd_dir), con, ORPHAN_SAMPLES_SQL)
+        assert_same_rows(runs.discover_metrics(spark, odd_dir), con, DISCOVER_METRICS_SQL)
+        assert_same_rows(runs.incomplete_sample_keys(spark, odd_dir), con,
+                         INCOMPLETE_SAMPLE_KEYS_SQL)
+        assert_same_rows(runs.unit_consistency(spark, odd_dir), con, UNIT_CONSISTENCY_SQL)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
