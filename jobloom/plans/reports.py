@@ -73,12 +73,6 @@ def gpu_utilization_by_account(host: DataFrame, jobs: DataFrame) -> DataFrame:
                  F.avg("value").alias("mean_gpu")))
 
 
-def month_row_counts(host: DataFrame) -> DataFrame:
-    """Distinct telemetry rows per month (helper for reconciliations)."""
-    return (dedup_telemetry(host.where(F.col("time").isNotNull()))
-            .groupBy(year_of("time").alias("year"), month_of("time").alias("month")).count())
-
-
 _ENRICHED_SQL = """
 WITH h AS (SELECT DISTINCT * FROM host_data WHERE time IS NOT NULL AND jid IS NOT NULL),
 s AS (SELECT * FROM (SELECT DISTINCT * FROM job_data WHERE submit_time IS NOT NULL)
