@@ -36,6 +36,16 @@ def next_month_start(year: int, month: int) -> dt.datetime:
     return dt.datetime(year + (month == 12), month % 12 + 1, 1)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal.
+
+    Built from its text, so it does not depend on the Python process's local
+    time zone (a ``datetime`` literal would be read in it) or on the
+    session's.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def in_month(c, year: int, month: int) -> Column:
     """Half-open range test for one calendar month.
 
@@ -43,8 +53,8 @@ def in_month(c, year: int, month: int) -> Column:
     predicate reaches the Parquet scan as a pushed filter.
     """
     c = col_or_name(c)
-    lo = F.lit(month_start(year, month)).cast("timestamp_ntz")
-    hi = F.lit(next_month_start(year, month)).cast("timestamp_ntz")
+    lo = ntz_literal(month_start(year, month))
+    hi = ntz_literal(next_month_start(year, month))
     return (c >= lo) & (c < hi)
 
 
@@ -88,7 +98,7 @@ def seconds_between(later, earlier) -> Column:
 
 def micros_of(c) -> Column:
     """Microseconds since the epoch of a timestamp without time zone."""
-    return micros_between(c, F.lit(EPOCH).cast("timestamp_ntz"))
+    return micros_between(c, ntz_literal(EPOCH))
 
 
 def series_key_not_null() -> Column:

@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import seconds_between
+from jobloom.functions.columns import ntz_literal, seconds_between
 from jobloom.models.jobs import SPLIT_AT, _job_features
 
 
@@ -23,9 +23,9 @@ def runtime_errors(predicted: DataFrame, jobs: DataFrame) -> dict[str, float]:
     feats = _job_features(jobs, None).where(F.col("start_time").isNotNull()
                                             & F.col("end_time").isNotNull())
     feats = feats.withColumn("runtime_s", seconds_between("end_time", "start_time"))
-    medians = (feats.where(F.col("submit_time") < F.lit(SPLIT_AT)).groupBy("queue")
+    medians = (feats.where(F.col("submit_time") < ntz_literal(SPLIT_AT)).groupBy("queue")
                .agg(F.median("runtime_s").alias("queue_median")))
-    overall = feats.where(F.col("submit_time") < F.lit(SPLIT_AT)).agg(
+    overall = feats.where(F.col("submit_time") < ntz_literal(SPLIT_AT)).agg(
         F.median("runtime_s")).first()[0]
     test = (predicted.join(feats.select("jid", "queue"), ["jid"])
             .join(medians, ["queue"], "left")

@@ -26,7 +26,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import seconds_between, valid_value
+from jobloom.functions.columns import ntz_literal, seconds_between, valid_value
 from jobloom.operators.accounting import chosen_job_records
 from jobloom.operators.prepare import dedup_jobs, dedup_telemetry
 
@@ -117,8 +117,8 @@ def job_failure_classifier(host: DataFrame, jobs: DataFrame, seed: int = 11) ->
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=5,
                       seed=seed),
     ])
-    train = feats.where(F.col("submit_time") < F.lit(SPLIT_AT))
-    test = feats.where(F.col("submit_time") >= F.lit(SPLIT_AT))
+    train = feats.where(F.col("submit_time") < ntz_literal(SPLIT_AT))
+    test = feats.where(F.col("submit_time") >= ntz_literal(SPLIT_AT))
     model = pipe.fit(train)
     scored = model.transform(test)
     return scored.select("jid", F.col("label").cast("int"),
@@ -151,8 +151,8 @@ def job_runtime_regression(jobs: DataFrame, seed: int = 13) -> DataFrame:
         GBTRegressor(labelCol="log_runtime", featuresCol="features", maxIter=80, maxDepth=6,
                      maxBins=64, seed=seed),
     ])
-    train = feats.where(F.col("submit_time") < F.lit(SPLIT_AT))
-    test = feats.where(F.col("submit_time") >= F.lit(SPLIT_AT))
+    train = feats.where(F.col("submit_time") < ntz_literal(SPLIT_AT))
+    test = feats.where(F.col("submit_time") >= ntz_literal(SPLIT_AT))
     model = pipe.fit(train)
     return model.transform(test).select(
         "jid", "runtime_s", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_s"))

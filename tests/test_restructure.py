@@ -36,3 +36,20 @@ def test_month_runner_takes_any_month(spark, sf_mid):
     text = runs.csv_export(spark, sf_mid, 2023, 3)
     assert text.count() == wide.count()
     assert all(t == "string" for _, t in text.dtypes)
+
+
+def test_month_bounds_ignore_time_zones(spark, sf_mid, monkeypatch):
+    import time
+
+    h, j = read_host_data(spark, sf_mid), read_job_data(spark, sf_mid)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    monkeypatch.setenv("TZ", "America/Denver")
+    time.tzset()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        wide = restructure_month(h, j, 2022, 9)
+        assert_same_rows(wide, duck(sf_mid), restructure_month_sql(2022, 9))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+        monkeypatch.undo()
+        time.tzset()
