@@ -1,14 +1,17 @@
-"""Connected components of the host graph linked by shared jobs.
+"""Connected components, and the islands of hosts linked by shared jobs.
 
-Each job record links the hosts it lists. Rather than emitting every pair
-of hosts of a record, each host is linked to the record's smallest host (a
-star), which gives the same components with one edge per host.
+Components are found by alternating two steps on the edge table until it no
+longer changes (the large-star and small-star method of Kiveris et al.,
+"Connected Components in MapReduce and Beyond", 2014):
 
-Components are found by min-label propagation: every host starts with its
-own name as label and repeatedly takes the smallest label among itself and
-its neighbours until nothing changes. Each round is a join and an
-aggregate; the label table is checkpointed every few rounds to keep the
-lineage short, so a lost executor recomputes at most those rounds.
+* large star: every node links its larger neighbours to its smallest one;
+* small star: every node links itself and its smaller neighbours to the
+  smallest of them.
+
+Both keep the components and shorten all paths at once, so the number of
+rounds grows with the logarithm of the longest path. There is no limit on
+rounds. Each round is stored in the shared scratch folder, so a lost
+executor never costs more than one round.
 """
 
 from __future__ import annotations
@@ -16,38 +19,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.session import scratch_root
+from jobloom.session import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    smallest = both.groupBy("u").agg(F.min("v").alias("v")).select(
+        "u", F.least("u", "v").alias("m"))
+    return (both.where(F.col("v") > F.col("u")).join(smallest, "u")
+            .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    return (edges.join(smallest, "a").where(F.col("b") != F.col("m"))
+            .select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .unionByName(smallest.select("a", F.col("m").alias("b"))).distinct())
 
-CHECKPOINT_EVERY = 4
-MAX_ROUNDS = 200
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The component of every linked node, named by its smallest member.
+
+    ``edges`` has two columns of one orderable type; direction, copies, loops
+    and NULL ends don't matter. Returns ``node`` and ``component``, one row
+    per node that has a link to another node.
+    """
+    a, b = edges.columns
+    links = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
+    current = stored(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+                     .distinct(), "components")
+    before = None
+    while True:
+        state = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state[0] == 0 or state == before:
+            break
+        before = state
+        current = stored(_small_star(_large_star(current)), "components")
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
 def host_edges(jobs: DataFrame) -> DataFrame:
-    """Undirected star edges (src, dst) between hosts listed on the same record."""
+    """Links between each record's smallest host and its other hosts (a star).
+
+    A star connects the same hosts as all pairs would, with one link per host.
+    A record with a single host gives a loop, which names the host.
+    """
     hosts = jobs.select(F.filter("host_list", lambda e: e.isNotNull()).alias("hl")).where(
         F.size("hl") > 0)
-    star = hosts.select(F.array_min("hl").alias("hub"), F.explode("hl").alias("h"))
-    return (star.select(F.col("hub").alias("src"), F.col("h").alias("dst"))
-            .unionByName(star.select(F.col("h").alias("src"), F.col("hub").alias("dst")))
-            .distinct())
+    return hosts.select(F.array_min("hl").alias("src"), F.explode("hl").alias("dst")).distinct()
 
 
 def host_components(jobs: DataFrame) -> DataFrame:
     """One row per host: its component (smallest host name in it) and component size."""
-    spark = jobs.sparkSession
-    scratch_root(spark)
-    edges = host_edges(jobs).checkpoint()
-    labels = edges.select(F.col("src").alias("host")).distinct().withColumn("label", F.col("host"))
-    for i in range(MAX_ROUNDS):
-        offers = (edges.join(labels, edges["src"] == labels["host"])
-                  .select(F.col("dst").alias("host"), F.col("label")))
-        new = (labels.unionByName(offers).groupBy("host").agg(F.min("label").alias("label")))
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            new = new.checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "host")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("host", F.col("label").alias("component"), "size")
+    edges = host_edges(jobs)
+    linked = connected_components(edges).withColumnRenamed("node", "host")
+    labels = (edges.select(F.col("dst").alias("host")).distinct().join(linked, "host", "left")
+              .select("host", F.coalesce("component", "host").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("host", "component", "size")

@@ -2,8 +2,8 @@
 
 Jobs that must cut lineage, stage output or keep streaming checkpoints use
 the folder the cluster names in ``spark.checkpoint.dir``. Only when that
-setting is absent (a laptop or a test run) does the library pick a local
-folder and record it in the session, so every later step agrees on it.
+setting is absent and the master is local (a laptop or a test run) does the
+library pick a temporary folder, the same one for the whole application.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +25,11 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Temporary scratch folder of each local application that names none.
+_LOCAL_SCRATCH: dict[str, str] = {}
+# Applications whose executors already have this package.
+_SHIPPED: set[str] = set()
+
 
 def build_session(app_name: str = "jobloom", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -38,15 +43,24 @@ def build_session(app_name: str = "jobloom", master: str | None = None,
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, staging and stream state."""
+    """The shared folder for checkpoints, staging and stream state.
+
+    A session without ``spark.checkpoint.dir`` gets a temporary folder, which
+    is remembered per application. Only a local master may use one: the
+    executors of a cluster would not see it, so there the setting is required.
+    """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        root = tempfile.mkdtemp(prefix="jobloom-scratch-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all "
+                             "executors share")
+        root = _LOCAL_SCRATCH.get(context.applicationId)
+        if root is None:
+            root = tempfile.mkdtemp(prefix="jobloom-scratch-")
+            _LOCAL_SCRATCH[context.applicationId] = root
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -55,14 +69,27 @@ def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the scratch folder and return it read back.
+
+    This cuts the lineage: later steps reread the files instead of computing
+    ``df`` again, also after executors are lost, and the planner knows the
+    table's real size.
+    """
+    path = new_scratch_dir(df.sparkSession, purpose)
+    df.write.option("partitionOverwriteMode", "static").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (like ``--py-files``).
 
     Needed by the jobs that run Python code on executors (grouped pandas
-    state, pandas UDFs). The package is zipped once per session and handed
+    state, pandas UDFs). The package is zipped once per application and handed
     to Spark, which distributes it to every executor.
     """
-    if spark.conf.get("jobloom.package.shipped", "false") == "true":
+    application = spark.sparkContext.applicationId
+    if application in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="jobloom-pkg-"), "jobloom.zip")
@@ -73,4 +100,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     spark.sparkContext.addPyFile(archive)
-    spark.conf.set("jobloom.package.shipped", "true")
+    _SHIPPED.add(application)
