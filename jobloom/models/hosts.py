@@ -6,7 +6,7 @@ pass and their parameters are ordinary tables that can be stored and joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import valid_value
@@ -31,13 +31,15 @@ def telemetry_anomaly_model(host: DataFrame, min_samples: int = 10) -> DataFrame
     The model is, per host and metric, a robust centre and spread: the
     median and the median absolute deviation scaled to a standard deviation
     (both approximate, from quantile sketches). A sample's score is the
-    largest absolute robust z-score over its metrics; hosts with fewer than
-    ``min_samples`` values of a metric give no score for it.
+    largest absolute robust z-score over its metrics. Hosts with fewer than
+    ``min_samples`` values of a metric give no score for it; a sample without
+    any score keeps its row with a NULL.
     """
     samples = sample_matrix(host)
-    long = samples.select("time", "jid", "host", F.explode(F.array(*[
+    every = samples.select("time", "jid", "host", F.explode(F.array(*[
         F.struct(F.lit(e).alias("event"), F.col(e).alias("v")) for e in ANOMALY_EVENTS]))
-        .alias("m")).select("time", "jid", "host", "m.event", "m.v").where(F.col("v").isNotNull())
+        .alias("m")).select("time", "jid", "host", "m.event", "m.v")
+    long = every.where(F.col("v").isNotNull())
     centre = long.groupBy("host", "event").agg(
         F.percentile_approx("v", 0.5, 1000).alias("med"), F.count(F.lit(1)).alias("n"))
     centre = centre.where(F.col("n") >= min_samples)
@@ -46,23 +48,24 @@ def telemetry_anomaly_model(host: DataFrame, min_samples: int = 10) -> DataFrame
         F.percentile_approx(F.abs(F.col("v") - F.col("med")), 0.5, 1000).alias("mad"))
     params = centre.join(spread, ["host", "event"]).withColumn(
         "scale", F.greatest(F.col("mad") * 1.4826, F.lit(1e-9)))
-    scored = attach_group_stats(long, params.select("host", "event", "med", "scale"),
-                                ["host", "event"])
+    scored = attach_group_stats(every, params.select("host", "event", "med", "scale"),
+                                ["host", "event"], how="left")
     z = F.abs(F.col("v") - F.col("med")) / F.col("scale")
     per_sample = scored.groupBy("time", "jid", "host").agg(
         F.max(z).alias("anomaly_score"),
         F.max_by("event", z).alias("worst_metric"),
-        F.count(F.lit(1)).alias("n_metrics"))
-    return per_sample.withColumn("is_anomaly", F.col("anomaly_score") > 6.0)
+        F.count("v").alias("n_metrics"))
+    return per_sample.withColumn("is_anomaly", F.coalesce(F.col("anomaly_score") > 6.0, F.lit(False)))
 
 
 def host_load_forecast(host: DataFrame, horizon_days: int = 7,
-                       history_days: int = 28) -> DataFrame:
+                       half_life_days: float = 14.0) -> DataFrame:
     """Daily CPU and memory load per host for the ``horizon_days`` after its last day.
 
-    Per host and metric, the daily mean over the last ``history_days`` days
-    with data is fitted with a least-squares line (closed form from grouped
-    sums); the forecast extends it and is clipped at zero. ``fitted_days`` and
+    Per host and metric, all daily means are fitted with a least-squares line
+    (closed form from grouped sums). A day's weight halves with every
+    ``half_life_days`` before the last one. The forecast extends the line and is
+    clipped at zero. ``fitted_days`` and
     ``slope_per_day`` let a reader judge the fit.
     """
     rows = dedup_telemetry(host.where(F.col("time").isNotNull() & F.col("host").isNotNull()
@@ -71,14 +74,20 @@ def host_load_forecast(host: DataFrame, horizon_days: int = 7,
              .agg(F.avg(valid_value("value")).alias("load")).where(F.col("load").isNotNull()))
     last = daily.groupBy("host", "event").agg(F.max("day").alias("last_day"))
     recent = (daily.join(last, ["host", "event"])
-              .where(F.datediff("last_day", "day") < history_days)
-              .withColumn("x", F.datediff("day", "last_day").cast("double")))
+              .withColumn("x", F.datediff("day", "last_day").cast("double"))
+              .withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life_days)))
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("w") * value) / F.sum("w")
+
     fit = recent.groupBy("host", "event", "last_day").agg(
-        F.count(F.lit(1)).alias("fitted_days"), F.avg("x").alias("mx"),
-        F.avg("load").alias("my"), F.covar_pop("x", "load").alias("cxy"),
-        F.var_pop("x").alias("vx"))
+        F.count(F.lit(1)).alias("fitted_days"), mean(F.col("x")).alias("mx"),
+        mean(F.col("load")).alias("my"), mean(F.col("x") * F.col("load")).alias("mxy"),
+        mean(F.col("x") * F.col("x")).alias("mxx"))
+    fit = fit.withColumn("cxy", F.col("mxy") - F.col("mx") * F.col("my")).withColumn(
+        "vx", F.col("mxx") - F.col("mx") * F.col("mx"))
     fit = fit.withColumn("slope_per_day",
-                         F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx")).otherwise(0.0))
+                         F.when((F.col("fitted_days") > 1) & (F.col("vx") > 0), F.col("cxy") / F.col("vx")).otherwise(0.0))
     fit = fit.withColumn("intercept", F.col("my") - F.col("slope_per_day") * F.col("mx"))
     ahead = fit.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
     return ahead.select(

@@ -18,7 +18,6 @@ from pyspark.ml.feature import (
     FeatureHasher,
     Imputer,
     StandardScaler,
-    StringIndexer,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -143,13 +142,12 @@ def job_runtime_regression(jobs: DataFrame, seed: int = 13) -> DataFrame:
     imputed = [f"{c}_i" for c in numeric]
     pipe = Pipeline(stages=[
         Imputer(inputCols=numeric, outputCols=imputed, strategy="median"),
-        StringIndexer(inputCols=["queue", "job_family"], outputCols=["queue_ix", "family_ix"],
-                      handleInvalid="keep"),
-        FeatureHasher(inputCols=["account", "username"], outputCol="who", numFeatures=256),
-        VectorAssembler(inputCols=imputed + ["queue_ix", "family_ix", "who"],
-                        outputCol="features", handleInvalid="keep"),
+        FeatureHasher(inputCols=["queue", "job_family", "account", "username"],
+                      outputCol="names", numFeatures=512),
+        VectorAssembler(inputCols=imputed + ["names"], outputCol="features",
+                        handleInvalid="keep"),
         GBTRegressor(labelCol="log_runtime", featuresCol="features", maxIter=80, maxDepth=6,
-                     maxBins=64, seed=seed),
+                     seed=seed),
     ])
     train = feats.where(F.col("submit_time") < ntz_literal(SPLIT_AT))
     test = feats.where(F.col("submit_time") >= ntz_literal(SPLIT_AT))

@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import canonical_double, month_of, year_of
-from jobloom.operators.joins import join_dimension
 from jobloom.operators.prepare import dedup_jobs, dedup_telemetry, single_host_jobs
 from jobloom.schema import (
     DEFAULT_METRICS,
@@ -60,8 +59,7 @@ def enrich_with_jobs(host: DataFrame, jobs: DataFrame, *, dedup: bool = True) ->
     readings = (readings.where(F.col("jid").isNotNull() & F.col("time").isNotNull())
                 .withColumn("year", year_of("time")).withColumn("month", month_of("time")))
     job_rows = dedup_jobs(_jobs_by_month(jobs)).select(*MONTH_KEY, *JOB_PAYLOAD_COLUMNS)
-    joined = join_dimension(readings, job_rows, MONTH_KEY, "inner",
-                            salt_columns=["time", "host", "event"], size_bound=jobs)
+    joined = readings.join(job_rows, MONTH_KEY, "inner")
     return joined.select(*ENRICHED_COLUMNS)
 
 
@@ -206,6 +204,5 @@ def reshape_long_to_wide(host: DataFrame, jobs: DataFrame,
     With ``keep_month`` the result carries integer ``year`` and ``month``.
     """
     samples = sample_readings(host, metrics)
-    joined = join_dimension(samples, job_records_by_month(jobs), MONTH_KEY, "inner",
-                            salt_columns=["time", "host"], size_bound=jobs)
+    joined = samples.join(job_records_by_month(jobs), MONTH_KEY, "inner")
     return expand_wide(joined, metrics, extra=("year", "month") if keep_month else ())

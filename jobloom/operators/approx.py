@@ -6,9 +6,8 @@
   per job and task, so it stays small even when one job owns a third of
   all rows;
 * metric quantiles: Greenwald-Khanna sketches (``percentile_approx``);
-* stratified sampling: an independent Bernoulli draw per row with a fixed
-  seed, so reruns (and task retries after an executor loss) keep exactly
-  the same rows.
+* stratified sampling: an independent draw per row, hashed from the row's
+  place in its file, so reruns keep exactly the same rows.
 """
 
 from __future__ import annotations
@@ -54,11 +53,13 @@ def approx_metric_quantiles(host: DataFrame, accuracy: int = 10000) -> DataFrame
 
 def sample_telemetry_stratified(host: DataFrame, fraction: float = 0.01,
                                 seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction``, repeatably.
+    """Keep each row with probability ``fraction``, repeatably.
 
-    Spark's Bernoulli sampler draws per row from a generator seeded by the
-    seed and the partition index, so the same input files and seed give the
-    same sample on every run and after any task retry, and every metric keeps
-    the same expected fraction (copies of a row are drawn independently).
+    ``host`` must be read from files. The draw is a hash of the seed, the file's
+    name and the row's place in it. So it doesn't depend on how Spark splits
+    the files, every metric keeps the same expected fraction, and copies of a
+    row are drawn independently.
     """
-    return host.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"),
+                             F.lit(seed)), F.lit(1 << 32))
+    return host.where(draw < int(fraction * (1 << 32)))

@@ -18,37 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import month_of, year_of
-from jobloom.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from jobloom.schema import TELEMETRY_COLUMNS
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str], how: str,
-                     broadcast_right: bool = False) -> DataFrame:
-    """Join on null-safe equality of ``cols``; ``broadcast_right`` when its size is proven."""
+def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Join on null-safe equality of ``cols``."""
     r = right.select([F.col(c).alias(f"_r_{c}") for c in cols])
-    if broadcast_right:
-        r = F.broadcast(r)
     cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[f"_r_{c}"]) for c in cols])
     return left.join(r, cond, how)
 
 
-def _delivery_keys(delivery: DataFrame, cols: list[str]) -> tuple[DataFrame, bool]:
-    keys = delivery.select(*cols).distinct()
-    return keys, has_at_most(keys, DEFAULT_BROADCAST_ROWS)
-
-
 def _stored_rows_matching(stored: DataFrame, delivery: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct stored rows whose ``cols`` equal those of some delivered row.
 
     The only pass over the stored table: a semi-join against the delivered
-    keys, broadcast when their count is proven small, so the stored table is
-    filtered map-side and never shuffled. The result is delivery-sized, and
-    joins against it are left to adaptive execution, which broadcasts it at
-    run time once its real size is known.
+    keys. The planner broadcasts them while they are few bytes, and then the
+    stored table isn't shuffled.
     """
-    keys, small = _delivery_keys(delivery, cols)
-    return _null_safe_match(stored.select(*TELEMETRY_COLUMNS), keys, cols, "left_semi",
-                            broadcast_right=small).distinct()
+    keys = delivery.select(*cols).distinct()
+    return _null_safe_match(stored.select(*TELEMETRY_COLUMNS), keys, cols, "left_semi").distinct()
 
 
 def new_delivery_rows(stored: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -75,8 +63,6 @@ def upsert_job_records(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     same table.
     """
     delivered = delivery.where(F.col("jid").isNotNull()).select("jid").distinct()
-    if has_at_most(delivered, DEFAULT_BROADCAST_ROWS):
-        delivered = F.broadcast(delivered)
     kept = stored.join(delivered, ["jid"], "left_anti")
     return kept.unionByName(delivery.distinct())
 
@@ -94,8 +80,6 @@ def months_affected_by_delta(jobs: DataFrame, host_delta: DataFrame,
                 .agg(F.count(F.lit(1)).alias(name)))
 
     delivered = jobs_delta.where(F.col("jid").isNotNull()).select("jid").distinct()
-    if has_at_most(delivered, DEFAULT_BROADCAST_ROWS):
-        delivered = F.broadcast(delivered)
     replaced = jobs.join(delivered, ["jid"], "left_semi")
     out = (per_month(host_delta, "time", "n_delta_readings")
            .join(per_month(jobs_delta, "submit_time", "n_delta_jobs"), ["year", "month"], "full")

@@ -1,24 +1,8 @@
-"""Joins of a large fact side to a dimension side of unknown size.
+"""Joining per-group statistics back to the rows of their groups.
 
-Accounting grows with telemetry (roughly 1 job row per 200 readings), so the
-job side of a join cannot be assumed to fit in executor memory. The helper
-below checks the dimension's row count with a bounded action first:
-
-* when it is proven small, the dimension is broadcast and the fact side is
-  joined map-side, with no shuffle of the fact side at all;
-* otherwise both sides are shuffled, and the fact side is salted so that one
-  hot key (a long-running job can own a large share of all readings) is
-  spread over ``salt_buckets`` tasks. The dimension rows are replicated once
-  per bucket, which costs ``salt_buckets`` copies of the small side only.
-
-The salt is a hash of fact columns, never a random number, so a task that is
-re-run after an executor loss puts every row in the same bucket again.
-
-The size check counts rows of ``size_bound``, a table upstream of the
-dimension whose row count bounds the dimension's (filters, dedup and
-grouping only remove rows). Passing the raw accounting scan makes the check
-cheap: an unfiltered Parquet count is answered from file metadata, and the
-dimension itself is computed only once, by the join.
+Other joins in this library are plain equi-joins. The planner broadcasts a
+side by its size in bytes, and adaptive execution splits the partitions of a
+hot key.
 """
 
 from __future__ import annotations
@@ -28,50 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row limit for broadcasting a dimension. Job records can carry names of a few
-# thousand characters, so this keeps a broadcast table well under 1 GB.
-DEFAULT_BROADCAST_ROWS = 500_000
-DEFAULT_SALT_BUCKETS = 32
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most one more."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner",
-                   *, salt_columns: Sequence[str] | None = None,
-                   size_bound: DataFrame | None = None,
-                   max_broadcast_rows: int | None = None,
-                   salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
-    """Equi-join ``fact`` to ``dim`` on ``on`` (inner, left, left_semi or left_anti)."""
-    on = list(on)
-    limit = DEFAULT_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    if has_at_most(dim if size_bound is None else size_bound, limit):
-        return fact.join(F.broadcast(dim), on, how)
-    if not salt_columns:
-        return fact.join(dim, on, how)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_columns]), F.lit(salt_buckets))
-    salted_fact = fact.withColumn("_salt", salt.cast("int"))
-    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_fact.join(salted_dim, on + ["_salt"], how).drop("_salt")
+from jobloom.functions.columns import micros_of
 
 
 def attach_group_stats(fact: DataFrame, stats: DataFrame, group: Sequence[str],
-                       time_col: str = "time", chunk_hours: int = 24) -> DataFrame:
+                       time_col: str = "time", chunk_hours: int = 24,
+                       how: str = "inner") -> DataFrame:
     """Join per-group statistics back to the rows of each group, skew-free.
 
     A direct join on ``group`` sends all rows of a hot group to one task.
     Instead the statistics are first spread over the (group, time chunk)
     pairs that occur in ``fact`` (a small, partially aggregated table), and
     the rows are joined on (group, chunk), a key as fine-grained as the
-    chunks.
+    chunks. With ``how="left"``, rows of groups without statistics stay.
     """
-    from jobloom.functions.columns import micros_of
-
     group = list(group)
     chunk = F.floor(micros_of(time_col) / F.lit(chunk_hours * 3_600_000_000)).cast("long")
     keyed = fact.withColumn("_chunk", chunk)
     pairs = keyed.select(*group, "_chunk").distinct()
     spread = pairs.join(stats, group)
-    return keyed.join(spread, group + ["_chunk"]).drop("_chunk")
+    return keyed.join(spread, group + ["_chunk"], how).drop("_chunk")

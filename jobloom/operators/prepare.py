@@ -14,14 +14,26 @@ from pyspark.sql import functions as F
 from jobloom.functions.columns import host_list_length, in_month, month_of, year_of
 
 
+def _of_month(rows: DataFrame, time_col: str, year: int, month: int) -> DataFrame:
+    """The month's rows. Of a table in month folders, only that month's are read.
+
+    Its folder columns ``year`` and ``month`` are dropped.
+    """
+    chosen = rows.where(in_month(time_col, year, month))
+    if {"year", "month"} <= set(rows.columns):
+        chosen = chosen.where((F.col("year") == year) & (F.col("month") == month)).drop(
+            "year", "month")
+    return chosen
+
+
 def filter_telemetry_month(host: DataFrame, year: int, month: int) -> DataFrame:
     """Readings whose ``time`` falls in the calendar month; NULL times drop out."""
-    return host.where(in_month("time", year, month))
+    return _of_month(host, "time", year, month)
 
 
 def filter_jobs_month(jobs: DataFrame, year: int, month: int) -> DataFrame:
     """Job records *submitted* in the month, whenever they ran."""
-    return jobs.where(in_month("submit_time", year, month))
+    return _of_month(jobs, "submit_time", year, month)
 
 
 def dedup_telemetry(host: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import canonical_double, month_of, year_of
-from jobloom.operators.joins import join_dimension
 from jobloom.operators.prepare import dedup_jobs, dedup_telemetry, single_host_jobs
 from jobloom.schema import JOB_COLUMNS, RESHAPED_EVENTS, TELEMETRY_COLUMNS
 
@@ -105,8 +104,7 @@ def orphan_samples(host: DataFrame, jobs: DataFrame) -> DataFrame:
     """Jobs that report telemetry but have no accounting record in any month."""
     known = jobs.where(F.col("jid").isNotNull()).select("jid").distinct()
     readings = dedup_telemetry(host.where(F.col("jid").isNotNull()))
-    orphans = join_dimension(readings, known, ["jid"], "left_anti",
-                             salt_columns=["time", "host", "event"], size_bound=jobs)
+    orphans = readings.join(known, ["jid"], "left_anti")
     return (orphans.groupBy("jid")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("host").alias("n_hosts"),
                  F.min("time").alias("first_time"), F.max("time").alias("last_time")))
@@ -139,24 +137,20 @@ GROUP BY event
 
 
 def _job_windows(jobs: DataFrame) -> DataFrame:
-    """Per jid: earliest start, latest end and the union of allocated hosts."""
-    per_row = jobs.where(F.col("jid").isNotNull()).select(
-        "jid", "start_time", "end_time",
-        F.filter(F.coalesce("host_list", F.array().cast("array<string>")),
-                 lambda e: e.isNotNull()).alias("hl"))
-    agg = per_row.groupBy("jid").agg(
+    """Per jid: earliest start, latest end and whether any record lists a host."""
+    return jobs.where(F.col("jid").isNotNull()).groupBy("jid").agg(
         F.min("start_time").alias("start"), F.max("end_time").alias("end"),
-        F.array_distinct(F.flatten(F.collect_set("hl"))).alias("hosts"))
-    return agg.withColumn("hosts", F.when(F.size("hosts") > 0, F.col("hosts")))
+        F.bool_or(F.exists("host_list", lambda e: e.isNotNull())).alias("has_hosts"))
 
 
 def samples_outside_job_window(host: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per job: readings before its start, after its end, or on hosts it was not given."""
     readings = dedup_telemetry(host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()))
-    matched = join_dimension(readings, _job_windows(jobs), ["jid"], "inner",
-                             salt_columns=["time", "host", "event"], size_bound=jobs)
-    foreign = (F.col("host").isNotNull() & F.col("hosts").isNotNull()
-               & ~F.array_contains("hosts", F.col("host")))
+    matched = readings.join(_job_windows(jobs), ["jid"], "inner")
+    allocated = jobs.select("jid", F.explode("host_list").alias("host")).distinct().withColumn(
+        "listed", F.lit(True))
+    matched = matched.join(allocated, ["jid", "host"], "left")
+    foreign = F.col("host").isNotNull() & F.col("has_hosts") & F.col("listed").isNull()
     return (matched.groupBy("jid")
             .agg(F.count(F.lit(1)).alias("n_samples"),
                  F.count_if(F.col("time") < F.col("start")).alias("n_before_start"),
@@ -181,8 +175,11 @@ GROUP BY d.jid
 
 
 def cross_month_samples(host: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Per single-host job month: its readings that fall outside the submit month."""
-    keys = (single_host_jobs(dedup_jobs(jobs)).where(F.col("jid").isNotNull())
+    """Per single-host job month: its readings that fall outside the submit month.
+
+    Records without a jid count as one job; no reading belongs to it.
+    """
+    keys = (single_host_jobs(dedup_jobs(jobs))
             .select("jid", year_of("submit_time").alias("submit_year"),
                     month_of("submit_time").alias("submit_month")).distinct())
     per_month = (dedup_telemetry(host.where(F.col("jid").isNotNull() & F.col("time").isNotNull()))
@@ -206,7 +203,7 @@ def cross_month_samples(host: DataFrame, jobs: DataFrame) -> DataFrame:
 
 CROSS_MONTH_SAMPLES_SQL = """
 WITH k AS (SELECT DISTINCT jid, year(submit_time) AS submit_year, month(submit_time) AS submit_month
-           FROM (SELECT DISTINCT * FROM job_data) WHERE len(host_list) = 1 AND jid IS NOT NULL),
+           FROM (SELECT DISTINCT * FROM job_data) WHERE len(host_list) = 1),
 d AS (SELECT DISTINCT * FROM host_data WHERE jid IS NOT NULL AND time IS NOT NULL)
 SELECT k.jid, k.submit_year, k.submit_month, count(d.jid) AS n_samples,
        count(d.jid) FILTER (WHERE k.submit_year IS NULL OR year(d.time) <> k.submit_year
@@ -242,7 +239,7 @@ def unit_consistency(host: DataFrame, catalog: DataFrame) -> DataFrame:
     """Reported (event, unit) pairs against the catalog's expected unit."""
     pairs = host.groupBy("event", "unit").agg(F.count(F.lit(1)).alias("n_rows"))
     expected = catalog.select("event", F.col("unit").alias("expected_unit"))
-    joined = join_dimension(pairs, expected, ["event"], "left", size_bound=catalog)
+    joined = pairs.join(expected, ["event"], "left")
     return joined.select("event", "unit", "n_rows", "expected_unit",
                          F.when(F.col("unit").isNotNull() & F.col("expected_unit").isNotNull(),
                                 F.col("unit") == F.col("expected_unit")).alias("matches"))
@@ -259,7 +256,7 @@ LEFT JOIN metric_catalog c ON p.event = c.event
 def validate_telemetry(host: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every reading with a ``reason`` it can never be used, or NULL when accepted."""
     known = catalog.select("event", F.lit(True).alias("_known")).distinct()
-    tagged = join_dimension(host, known, ["event"], "left", size_bound=catalog)
+    tagged = host.join(known, ["event"], "left")
     reason = (F.when(F.col("time").isNull() | F.col("host").isNull() | F.col("jid").isNull(),
                      F.lit("null_key"))
               .when(F.col("_known").isNull(), F.lit("unknown_event")))
@@ -292,8 +289,9 @@ def write_validated(checked: DataFrame, out_dir: str) -> None:
     """Write accepted rows and quarantined rows as two tables in one pass.
 
     ``<out_dir>/status=accepted`` holds the clean rows, ``status=quarantined``
-    the rows with a reason; the input is scanned once.
+    the rows with a reason; the input is scanned once. Earlier rows of both are
+    replaced.
     """
     status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
     (checked.withColumn("status", status).write.mode("overwrite")
-     .partitionBy("status").parquet(out_dir))
+     .option("partitionOverwriteMode", "static").partitionBy("status").parquet(out_dir))

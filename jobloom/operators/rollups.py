@@ -8,7 +8,7 @@ are rewritten by Spark into a two-level aggregate with the same property.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import month_of, valid_value, year_of
@@ -74,11 +74,17 @@ def host_daily_rollup(host: DataFrame) -> DataFrame:
                  F.avg(v).alias("mean_value"), F.max(v).alias("max_value")))
 
 
+def _floor_minutes(time: str, minutes: int) -> Column:
+    """The time cut to a multiple of ``minutes`` within its hour, free of time zones."""
+    return F.col(time) - F.make_dt_interval(mins=F.minute(time) % minutes,
+                                            secs=F.extract(F.lit("SECOND"), F.col(time)))
+
+
 def metric_hourly_rollup(host: DataFrame) -> DataFrame:
     """Cluster-wide hourly profile of each reshaped metric."""
     v = valid_value("value")
     return (dedup_telemetry(_reshaped(host).where(F.col("time").isNotNull()))
-            .groupBy(F.date_trunc("hour", "time").cast("timestamp_ntz").alias("hour"), "event")
+            .groupBy(_floor_minutes("time", 60).alias("hour"), "event")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("host").alias("n_hosts"),
                  F.avg(v).alias("mean_value"), F.max(v).alias("max_value")))
 
@@ -98,11 +104,9 @@ def top_hosts_by_nfs_monthly(host: DataFrame, k: int = 5) -> DataFrame:
 def downsample_series_5min(host: DataFrame) -> DataFrame:
     """Five-minute buckets of every (jid, host, event) series."""
     v = valid_value("value")
-    bucket = F.date_trunc("hour", "time") + F.make_dt_interval(
-        mins=(F.minute("time") - F.minute("time") % 5))
     return (dedup_telemetry(host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
                                        & F.col("host").isNotNull() & F.col("event").isNotNull()))
-            .groupBy("jid", "host", "event", bucket.cast("timestamp_ntz").alias("bucket"))
+            .groupBy("jid", "host", "event", _floor_minutes("time", 5).alias("bucket"))
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("n_values"),
                  F.avg(v).alias("mean_value"), F.min(v).alias("min_value"),
                  F.max(v).alias("max_value")))

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import month_of, valid_value, year_of
 from jobloom.operators.align import MONTH_KEY, _jobs_by_month, enrich_with_jobs, sample_readings
-from jobloom.operators.joins import join_dimension
-from jobloom.operators.prepare import dedup_jobs, dedup_telemetry
+from jobloom.operators.prepare import dedup_jobs
 from jobloom.schema import REQUIRED_EVENTS, SAMPLE_KEY
 
 
@@ -26,8 +25,7 @@ def job_record_counts(jobs: DataFrame) -> DataFrame:
 
 def wide_row_multiplicity(host: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per sample key with wide rows: readings per metric and the wide row count."""
-    keys = join_dimension(sample_readings(host), job_record_counts(jobs), MONTH_KEY, "inner",
-                          salt_columns=["time", "host"], size_bound=jobs)
+    keys = sample_readings(host).join(job_record_counts(jobs), MONTH_KEY, "inner")
     n = {e: (F.size(e) * F.col("n_jobs")).cast("long") for e in
          ["block", "cpuuser", "gpu_usage", "memused", "memused_minus_diskcache", "nfs"]}
     wide = (n["block"] * n["cpuuser"] * F.greatest(n["gpu_usage"], F.lit(1)) * n["memused"]
@@ -44,8 +42,7 @@ def incomplete_sample_keys(host: DataFrame, jobs: DataFrame) -> DataFrame:
                        & F.col("host").isNotNull())
             .groupBy(*SAMPLE_KEY).agg(F.collect_set("event").alias("events"))
             .withColumn("year", year_of("time")).withColumn("month", month_of("time")))
-    enriched = join_dimension(keys, job_record_counts(jobs).select(*MONTH_KEY), MONTH_KEY,
-                              "left_semi", salt_columns=["time", "host"], size_bound=jobs)
+    enriched = keys.join(job_record_counts(jobs).select(*MONTH_KEY), MONTH_KEY, "left_semi")
     required = F.array(*[F.lit(e) for e in REQUIRED_EVENTS])
     missing = enriched.select("year", "month", F.explode(
         F.array_except(required, F.coalesce("events", F.array().cast("array<string>"))))
@@ -59,8 +56,7 @@ def discover_metrics(host: DataFrame, jobs: DataFrame) -> DataFrame:
     present = (host.where(F.col("time").isNotNull() & F.col("jid").isNotNull())
                .select("jid", year_of("time").alias("year"), month_of("time").alias("month"),
                        "event").distinct())
-    kept = join_dimension(present, job_record_counts(jobs).select(*MONTH_KEY), MONTH_KEY,
-                          "left_semi", salt_columns=["event"], size_bound=jobs)
+    kept = present.join(job_record_counts(jobs).select(*MONTH_KEY), MONTH_KEY, "left_semi")
     return kept.select("year", "month", "event").distinct()
 
 

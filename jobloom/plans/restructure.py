@@ -22,8 +22,7 @@ from jobloom.operators.prepare import filter_jobs_month, filter_telemetry_month
 from jobloom.schema import DEFAULT_METRICS, MetricSpec
 from jobloom.session import new_scratch_dir
 from jobloom.sources import fs
-from jobloom.functions.render import render_text
-from jobloom.sources.csv_export import CSV_WRITE_OPTIONS, month_file_name, write_csv
+from jobloom.sources.csv_export import month_file_name, write_csv
 
 # The month the one-month job runs by default.
 DEFAULT_YEAR, DEFAULT_MONTH = 2022, 9
@@ -135,13 +134,10 @@ def export_all_months_resumable(spark: SparkSession, host: DataFrame, jobs: Data
                                 out_dir: str) -> list[tuple[int, int]]:
     """All-months export that survives being stopped and restarted.
 
-    Each month's output is produced in a fresh staging folder under the
-    scratch root and then moved into ``out_dir`` with one atomic rename, so
-    a month is either completely present or absent. The renamed folder
-    itself is the durable record that the month is finished: a restart
-    recomputes only the months not yet present. A stopped attempt leaves
-    its partial files in its own staging folder, never in ``out_dir``.
-    Returns the months published by this call.
+    Every month's output is complete once its folder holds ``_SUCCESS``, which
+    Spark writes last. A restart computes only the months without it, and
+    replaces what a stopped write left of them. Returns the months written by
+    this call.
     """
     fs.make_dirs(spark, out_dir)
     done = finished_months(spark, out_dir)
@@ -154,16 +150,7 @@ def export_all_months_resumable(spark: SparkSession, host: DataFrame, jobs: Data
         return []
     h = host.where(month_filter("time", pending))
     j = jobs.where(month_filter("submit_time", pending))
-    staged = new_scratch_dir(spark, "wide-resumable")
-    (render_text(restructure_all_months(h, j))
-     .write.partitionBy("year", "month").options(**CSV_WRITE_OPTIONS).csv(staged))
-    published = []
-    for y, m in _staged_months(spark, staged):
-        src = f"{staged}/year={y}/month={m}"
-        fs.write_text(spark, f"{src}/_SUCCESS", "")
-        if fs.rename(spark, src, f"{out_dir.rstrip('/')}/{month_file_name(y, m)}"):
-            published.append((y, m))
-    return published
+    return write_months(spark, restructure_all_months(h, j), out_dir)
 
 
 def restructure_month_summary(wide: DataFrame) -> DataFrame:

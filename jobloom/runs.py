@@ -24,6 +24,7 @@ from jobloom.plans import reports, restructure
 from jobloom.plans.incremental import incremental_rows
 from jobloom.schema import HOST_DATA_SCHEMA, JOB_DATA_SCHEMA, WIDE_COLUMNS
 from jobloom.session import new_scratch_dir
+from jobloom.sources.fs import make_dirs
 from jobloom.sources.layout import with_month_columns
 from jobloom.streaming import jobs as sj
 from jobloom.sources.tables import (
@@ -360,14 +361,14 @@ def _telemetry_deliveries(data_dir: str) -> str:
 
 def stream_dedup_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_scratch_dir(spark, "stream-dedup")
-    src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA, 1)
+    src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA)
     sj.run_to_end(sj.start_dedup(src, f"{work}/out", f"{work}/checkpoint"))
     return spark.read.schema(HOST_DATA_SCHEMA).parquet(f"{work}/out")
 
 
 def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_scratch_dir(spark, "stream-windows")
-    src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA, 1)
+    src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA)
     sj.run_to_end(sj.start_metric_windows(src, f"{work}/changelog", f"{work}/checkpoint"))
     return sj.latest_versions(spark.read.parquet(f"{work}/changelog"),
                               ["window_start", "host", "event"])
@@ -387,17 +388,20 @@ def stream_job_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_high_cpu_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_scratch_dir(spark, "stream-alerts")
-    src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA, 1)
+    src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA)
     sj.run_to_end(sj.start_high_cpu_alerts(src, f"{work}/store", f"{work}/checkpoint"))
     return sj.current_alerts(spark, f"{work}/store")
 
 
 def stream_restructure(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_scratch_dir(spark, "stream-restructure")
-    src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA, 1)
+    src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA)
     sj.run_to_end(sj.start_restructure(src, read_job_data(spark, data_dir), f"{work}/store",
                                        f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/store/wide").select(*WIDE_COLUMNS, "year", "month")
+    wide = restructure.restructure_all_months(*_hj(spark, data_dir)).schema
+    make_dirs(spark, f"{work}/store/wide")  # absent while no sample is complete
+    return spark.read.schema(wide).parquet(f"{work}/store/wide").select(
+        *WIDE_COLUMNS, "year", "month")
 
 
 # --- models ------------------------------------------------------------------------------

@@ -50,7 +50,8 @@ def read_table_parallel(spark: SparkSession, url: str, table: str, split_column:
     """
     opts = _options(url, user, password, driver, fetch_size)
     lo, hi = split_bounds(spark, table, split_column, opts)
-    reader = spark.read.format("jdbc").options(**opts).option("dbtable", table)
+    reader = spark.read.format("jdbc").options(**opts).option("dbtable", table)\
+        .option("preferTimestampNTZ", "true")
     if lo is None or hi is None or lo == hi:
         df = reader.load()
     else:

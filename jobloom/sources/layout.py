@@ -22,26 +22,14 @@ def with_month_columns(host: DataFrame) -> DataFrame:
                        month_of("time").alias("month"))
 
 
-def spread_key(buckets: int):
-    """A deterministic bucket in [0, buckets) per row, spreading even identical rows.
-
-    The row's position from ``monotonically_increasing_id`` is fixed by the
-    input split and the order within it, so a re-run task computes the same
-    bucket for every row; hashing it spreads rows evenly.
-    """
-    return F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets))
-
-
-def layout_telemetry_by_month(host: DataFrame, out_dir: str, spread: int = 32) -> None:
+def layout_telemetry_by_month(host: DataFrame, out_dir: str) -> None:
     """Write telemetry partitioned by year and month, replacing the months written.
 
-    Rows are clustered by month before the write so that each task writes
-    few files per month instead of one file per (task, month); each month is
-    spread over ``spread`` tasks (see :func:`spread_key`), so a hot host or a
-    flood of copies never lands in one task.
+    Rows are clustered by month before the write, so that months get few
+    files; adaptive execution splits a large month over many tasks by size.
     """
     rows = with_month_columns(host)
-    (rows.repartition("year", "month", spread_key(spread)).write.mode("overwrite")
+    (rows.hint("rebalance", "year", "month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(out_dir))
 
@@ -60,15 +48,29 @@ FROM host_data
 """
 
 
-def write_split_by_metric(enriched: DataFrame, out_dir: str, spread: int = 32) -> None:
-    """Store annotated readings as one output per metric name.
+def write_split_by_metric(enriched: DataFrame, out_dir: str) -> None:
+    """Store annotated readings as one output per metric name, replacing earlier ones.
+
+    The folder ``metric=<name>`` has the exact name, escaped by Spark. A NULL
+    name goes to the default partition. An empty name, which Spark would put
+    there too, and names that start with a quote are written in quotes. Large
+    metrics are split over many tasks by size.
+    """
+    quoted = (F.col("event") == "") | F.col("event").startswith('"')
+    rows = enriched.withColumn("metric", F.when(quoted, F.concat(F.lit('"'), "event", F.lit('"')))
+                               .otherwise(F.col("event")))
+    (rows.hint("rebalance", "metric").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("metric").parquet(out_dir))
+
+
+def read_split_by_metric(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read what :func:`write_split_by_metric` stored, ``metric`` being the exact name.
 
-    The metric name is data, never code: Spark escapes it into the folder
-    name ``metric=<name>`` (case and spaces kept, a NULL name goes to the
-    default partition), and the rows are clustered by metric first so each
-    task writes few files; each metric is spread over ``spread`` tasks, so a
-    hot job does not land in one task.
+    ``schema`` is that of the readings. Declaring the name a string keeps
+    names such as ``007`` from turning into numbers.
     """
-    rows = enriched.withColumn("metric", enriched["event"])
-    (rows.repartition("metric", spread_key(spread)).write.mode("overwrite")
-     .partitionBy("metric").parquet(out_dir))
+    stored = spark.read.schema(T.StructType([
+        *schema.fields, T.StructField("metric", T.StringType())])).parquet(path)
+    name = F.col("metric")
+    return stored.withColumn("metric", F.when(
+        name.startswith('"'), F.expr("substring(metric, 2, length(metric) - 2)")).otherwise(name))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from jobloom import runs
 from jobloom.functions.columns import month_of, year_of
+from jobloom.operators.approx import sample_telemetry_stratified
+from jobloom.operators.graph import host_components
 from jobloom.sources.tables import read_host_data, read_job_data
 
 
@@ -112,3 +114,23 @@ def test_host_components_match_union_find(spark, sf_mid):
     want = {h: (min(m), len(m)) for m in members.values() for h in m}
     got = {r["host"]: (r["component"], r["size"]) for r in runs.host_components(spark, sf_mid).collect()}
     assert got == want
+
+
+def test_long_chain_of_hosts_is_one_island(spark):
+    jobs = spark.createDataFrame([([f"h{i:03}", f"h{i + 1:03}"],) for i in range(300)]
+                                 + [(["alone"],), ([None],), (None,)], "host_list array<string>")
+    found = {(r["component"], r["size"]) for r in host_components(jobs).collect()}
+    assert found == {("h000", 301), ("alone", 1)}
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf_small):
+    def sample():
+        return sorted(map(str, sample_telemetry_stratified(read_host_data(spark, sf_small), 0.05)
+                          .collect()))
+
+    whole = sample()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert whole and sample() == whole
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -26,9 +26,11 @@ from jobloom.sources.csv_export import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, writ
 from jobloom.sources.layout import (
     layout_telemetry_by_month,
     read_month_partitioned,
+    read_split_by_metric,
     write_split_by_metric,
 )
 from jobloom.operators.align import enrich_with_jobs
+from jobloom.operators.quality import write_validated
 from jobloom.sources.tables import (
     read_host_data,
     read_host_data_delta,
@@ -175,12 +177,48 @@ def test_month_layout_round_trip(spark, odd_dir):
 
 def test_split_by_metric_keeps_odd_names_apart(spark, odd_dir):
     enriched = enrich_with_jobs(read_host_data(spark, odd_dir), read_job_data(spark, odd_dir))
+    first = enriched.limit(1)
+    # Made-up names that a folder name could confuse.
+    for name in ["", None, "007", "nfs ", '"nfs"', '""']:
+        enriched = enriched.unionByName(first.withColumn("event", F.lit(name).cast("string")))
     out = _tmp() + "/split"
     write_split_by_metric(enriched, out)
-    back = spark.read.parquet(out)
+    back = read_split_by_metric(spark, out, enriched.schema)
     assert back.count() == enriched.count()
+    assert back.where(~F.col("metric").eqNullSafe(F.col("event"))).isEmpty()
     names = {r["metric"] for r in back.select("metric").distinct().collect()}
     assert names == {r["event"] for r in enriched.select("event").distinct().collect()}
+    assert len([n for n in os.listdir(out) if n.startswith("metric=")]) == len(names)
+
+
+def test_clean_rerun_leaves_no_earlier_rows(spark):
+    rows = spark.createDataFrame([(1, None), (2, "null_key")], "id long, reason string")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        out = _tmp() + "/checked"
+        write_validated(rows, out)
+        write_validated(rows.where("id = 1"), out)
+        assert [r["id"] for r in spark.read.parquet(out).collect()] == [1]
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_restart_replaces_an_unfinished_month(spark, sf_small):
+    h, j = read_host_data(spark, sf_small), read_job_data(spark, sf_small)
+    out = _tmp()
+    months = export_all_months_resumable(spark, h, j, out)
+    y, m = months[len(months) // 2]
+    unfinished = f"{out}/{m}_{y}_full_merged.csv"
+    os.remove(f"{unfinished}/_SUCCESS")  # as a stopped write leaves it
+    with open(f"{unfinished}/part-stopped.csv", "w") as f:
+        f.write("half a line")
+    assert export_all_months_resumable(spark, h, j, out) == [(y, m)]
+    back = spark.read.options(**CSV_READ_OPTIONS).csv(unfinished)
+    want = restructure_month(h, j, y, m)
+    assert "part-stopped.csv" not in os.listdir(unfinished)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(
+        map(tuple, render_text(want).select([F.col(c).cast("string") for c in want.columns])
+            .collect()), key=str)
 
 
 def test_csv_write_options_are_database_like():

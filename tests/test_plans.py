@@ -1,13 +1,12 @@
 """Physical plans: one telemetry shuffle, pushed month filters, no Python or cartesian steps,
-and the salted fallback when the accounting side is too large to broadcast."""
+one month read from month folders, and shuffled joins when accounting is too large to broadcast."""
 
 import contextlib
 import io
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_frames, assert_same_rows, duck
 from pyspark.sql import functions as F
 
-from jobloom.operators import joins
 from jobloom.operators.align import enrich_with_jobs
 from jobloom.plans.restructure import (
     RESTRUCTURE_ALL_MONTHS_SQL,
@@ -15,6 +14,8 @@ from jobloom.plans.restructure import (
     restructure_month,
 )
 from jobloom.plans.reports import ENRICH_WITH_JOBS_SQL
+from jobloom.operators.prepare import filter_telemetry_month
+from jobloom.sources.layout import layout_telemetry_by_month, read_month_partitioned
 from jobloom.sources.tables import read_host_data, read_job_data
 
 
@@ -49,26 +50,24 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<host:string,event:string>" in _plan(q)
 
 
-def test_salted_join_when_accounting_is_large(spark, sf_mid, monkeypatch):
-    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)
+def test_shuffled_join_when_accounting_is_large(spark, sf_mid):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         h, j = read_host_data(spark, sf_mid), read_job_data(spark, sf_mid)
         wide = restructure_all_months(h, j)
         plan = _plan(wide)
-        assert "_salt" in plan and "SortMergeJoin" in plan
+        assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
         assert_same_rows(wide, duck(sf_mid), RESTRUCTURE_ALL_MONTHS_SQL)
         assert_same_rows(enrich_with_jobs(h, j), duck(sf_mid), ENRICH_WITH_JOBS_SQL)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_salted_fallback_keeps_anti_semi_and_left_joins_exact(spark, odd_dir, monkeypatch):
+def test_shuffled_joins_keep_anti_semi_and_left_joins_exact(spark, odd_dir):
     from jobloom import runs
     from jobloom.operators.quality import ORPHAN_SAMPLES_SQL, UNIT_CONSISTENCY_SQL
     from jobloom.plans.reports import DISCOVER_METRICS_SQL, INCOMPLETE_SAMPLE_KEYS_SQL
 
-    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         con = duck(odd_dir)
@@ -79,3 +78,13 @@ def test_salted_fallback_keeps_anti_semi_and_left_joins_exact(spark, odd_dir, mo
         assert_same_rows(runs.unit_consistency(spark, odd_dir), con, UNIT_CONSISTENCY_SQL)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_one_month_reads_one_month_folder(spark, sf_small, tmp_path):
+    host, jobs = read_host_data(spark, sf_small), read_job_data(spark, sf_small)
+    layout_telemetry_by_month(host, f"{tmp_path}/months")
+    stored = read_month_partitioned(spark, f"{tmp_path}/months")
+    one = filter_telemetry_month(stored, 2022, 9)
+    assert "PartitionFilters: [isnotnull(year" in _plan(one)
+    assert_same_frames(restructure_month(stored, jobs, 2022, 9),
+                       restructure_month(host, jobs, 2022, 9))
