@@ -92,12 +92,12 @@ def stretches(text: str) -> Iterator[tuple[int, int]]:
     if "dot" in text or "DOT" in text:
         cues = sorted(cues + [m.span() for m in _SPELLED.finditer(text)])
     for first, last in cues:
-        if first - reach > end:
-            if end > 0:
+        if end < 0 or first - reach > end:
+            if end >= 0:
                 yield start, end
             start = max(0, first - reach)
         end = min(len(text), last + reach)
-    if end > 0:
+    if end >= 0:
         yield start, end
 
 
@@ -190,18 +190,27 @@ def rewritten(kind: str, value: str) -> list[str]:
     return [value.lstrip("+"), "00" + value.lstrip("+"), value.replace("+", "+ ")]
 
 
+def _replaced(text: str, spans: list[Span], start: int, end: int, new: str,
+              kind: str = "") -> tuple[str, list[Span]]:
+    """A stretch with one part rewritten, and its spans; no ``kind``: that part is no data."""
+    moved = len(new) - (end - start)
+    others = [(k, a + moved * (a >= end), b + moved * (a >= end)) for k, a, b in spans
+              if b <= start or a >= end]
+    return (text[:start] + new + text[end:],
+            others + ([(kind, start, start + len(new))] if kind else []))
+
+
 def train(examples: Iterable[tuple[str, list[Span]]]) -> dict[str, dict[str, float]]:
     """Weights from stretches with known spans, by an averaged structured perceptron."""
     field, total, steps = SegmentField(), {k: defaultdict(float) for k in KINDS}, 1
     cases = []
     for i, (text, spans) in enumerate(examples):
         cases.append((text, spans))
-        if len(spans) == 1:
-            kind, start, end = spans[0]
+        for kind, start, end in spans:
             forms = rewritten(kind, text[start:end])
             new, other = forms[i % len(forms)], _OTHER_NUMBERS[i % len(_OTHER_NUMBERS)]
-            cases.append((text[:start] + new + text[end:], [(kind, start, start + len(new))]))
-            cases.append((text[:start] + other + text[end:], []))
+            cases.append(_replaced(text, spans, start, end, new, kind))
+            cases.append(_replaced(text, spans, start, end, other))
     for _ in range(ROUNDS):
         for text, spans in cases:
             words = words_of(text, 0, len(text))
