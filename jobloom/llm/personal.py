@@ -31,6 +31,9 @@ LONGEST = 8
 # Stretches of text that train the field, at most.
 TRAINING_STRETCHES = 1000
 ROUNDS = 6
+TRUST = 3.0
+# What each further word of a segment adds to its score.
+PER_WORD = 0.5
 
 Span = tuple[str, int, int]
 
@@ -120,8 +123,8 @@ def reads_as(span: str) -> str:
     if _EMAIL.fullmatch(usual):
         return "email"
     digits = _NOT_DIGIT.sub("", usual)
-    if _IP.fullmatch(usual):
-        return "ip" if all(int(p) < 256 for p in usual.split(".") if len(p) < 9) else "-"
+    if _IP.fullmatch(usual) and all(len(p) < 4 and int(p) < 256 for p in usual.split(".")):
+        return "ip"
     if not _NUMBER.fullmatch(usual):
         return "-"
     if 16 <= len(digits) <= 19:
@@ -130,13 +133,13 @@ def reads_as(span: str) -> str:
 
 
 @lru_cache(maxsize=100_000)
-def features(span: str, n_words: int) -> tuple[str, ...]:
+def features(span: str) -> tuple[str, ...]:
     """What a whole span looks like."""
     digits = _NOT_DIGIT.sub("", span)
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: str(min(len(m.group()), 5)),
                                              span[:60]))
     kind = reads_as(span)
-    return (f"reads={kind}", f"reads={kind},words={n_words}", f"digits={len(digits)}",
+    return (f"reads={kind}", f"digits={len(digits)}",
             f"shape={shape}", f"{kind},{_NOT_DIGIT.sub(' ', span[:60]).strip().count(' ')}",
             f"first={span[0] if not span[0].isalnum() else '-'},{kind}")
 
@@ -145,7 +148,8 @@ class SegmentField:
     """A semi-Markov random field over words; plain words score zero."""
 
     def __init__(self, weights: dict[str, dict[str, float]] | None = None) -> None:
-        self.weights = weights or {k: defaultdict(float) for k in KINDS}
+        # Training starts from trust in what a span reads like.
+        self.weights = weights or {k: defaultdict(float, {f"reads={k}": TRUST}) for k in KINDS}
 
     def best(self, text: str, words: list[tuple[int, int]]) -> list[Span]:
         """The best segments, by dynamic programming over their ends."""
@@ -158,10 +162,10 @@ class SegmentField:
                     break
                 if reads_as(span) == "-":
                     continue
-                seen = features(span, n)
+                seen = features(span)
                 for kind in KINDS:
                     weight = self.weights[kind]
-                    value = score[end - n] + sum(weight.get(f, 0.0) for f in seen)
+                    value = score[end - n] + n * PER_WORD + sum(weight.get(f, 0.0) for f in seen)
                     if value > top:
                         top, choice = value, (end - n, kind)
             score.append(top)
@@ -217,8 +221,7 @@ def train(examples: Iterable[tuple[str, list[Span]]]) -> dict[str, dict[str, flo
             guess = field.best(text, words)
             for sign, chosen in ((1.0, set(spans) - set(guess)), (-1.0, set(guess) - set(spans))):
                 for kind, start, end in chosen:
-                    n = sum(start <= a and b <= end for a, b in words)
-                    for f in features(text[start:end], n):
+                    for f in features(text[start:end]):
                         field.weights[kind][f] += sign
                         total[kind][f] += sign * steps
             steps += 1
