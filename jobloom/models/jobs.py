@@ -143,7 +143,7 @@ def job_runtime_regression(jobs: DataFrame, seed: int = 13) -> DataFrame:
     pipe = Pipeline(stages=[
         Imputer(inputCols=numeric, outputCols=imputed, strategy="median"),
         FeatureHasher(inputCols=["queue", "job_family", "account", "username"],
-                      outputCol="names", numFeatures=512),
+                      outputCol="names", numFeatures=64),
         VectorAssembler(inputCols=imputed + ["names"], outputCol="features",
                         handleInvalid="keep"),
         GBTRegressor(labelCol="log_runtime", featuresCol="features", maxIter=80, maxDepth=6,
