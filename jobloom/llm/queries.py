@@ -85,8 +85,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("usual", lambda s, k=kind: s["kind"] == k)).cast("long")
-              .alias(f"n_{kind}") for kind in personal.KINDS]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("usual", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{kind}") for kind in personal.KINDS]
     return personal.find_personal_data(_table(spark, data_dir, "documents")).select(
         "doc_id", *counts, F.sha2(listed("usual"), 256).alias("base_sha256"),
         listed("spans").alias("spans"))

@@ -1,5 +1,6 @@
 """Operators on document texts against brute-force versions, on small made-up texts."""
 
+import hashlib
 import random
 import re
 from collections import defaultdict
@@ -7,7 +8,8 @@ from collections import defaultdict
 import xxhash
 from pyspark.sql import functions as F
 
-from jobloom.llm import boilerplate, contamination, language, passages, personal, simhash
+from jobloom.llm import (boilerplate, contamination, language, passages, personal, queries,
+                         simhash)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -160,6 +162,21 @@ def test_personal_data_in_other_forms(spark):
     assert not found[901]["spans"] and not found[902]["spans"] and not found[903]["spans"]
 
 
+def test_personal_data_report(spark, tmp_path):
+    # All addresses and numbers are made up for the test.
+    rows = [(1, "é a.b@mail.example.org and c@d.example, 10.0.0.1"), (2, None), (3, ""),
+            (4, "card 4111 1111 1111 1111, call +1 555 010 9999"), (None, "x@y.example")]
+    _docs(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    want = []
+    for i, text in rows:
+        spans = _plain_patterns(text or "")
+        listed = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+        want.append((i, *(sum(s[0] == k for s in spans) for k in personal.KINDS),
+                     hashlib.sha256(listed.encode()).hexdigest()))
+    got = [tuple(r)[:6] for r in queries.personal_data(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def _least_edits(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
