@@ -380,10 +380,8 @@ def stream_job_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     later = sj.read_stream(spark, _one_file(data_dir, "job_data_delta"), JOB_DATA_SCHEMA)
     records = base.withColumn("seq", F.lit(0).cast("long")).unionByName(
         later.withColumn("seq", F.lit(1).cast("long")))
-    for q in sj.start_job_state(records, f"{work}/changelog", f"{work}/nulls",
-                                f"{work}/checkpoint"):
-        sj.run_to_end(q)
-    return sj.current_job_table(spark, f"{work}/changelog", f"{work}/nulls")
+    sj.run_to_end(sj.start_job_state(records, f"{work}/log", f"{work}/checkpoint"))
+    return sj.current_job_table(spark, f"{work}/log")
 
 
 def stream_high_cpu_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ that makes replays harmless:
   update mode; each micro-batch's changed windows are written to a
   changelog folder named by batch id, so a replayed batch overwrites
   itself, and the current table is the latest version of every window;
-* ``job_state_stream`` — a per-job state machine (``applyInPandasWithState``)
-  that keeps the records of the latest export seen for each job;
+* ``start_job_state`` — a log of accounting exports, one folder per batch id;
+  the current table holds each job's records from its latest export;
 * ``high_cpu_alert_stream`` and ``restructure_stream`` — ``foreachBatch``
   jobs that append the batch to a stored table (one folder per batch id,
   overwritten on replay) and recompute only what the batch touched: the
@@ -25,9 +25,6 @@ and windows seen; on a cluster run them with the RocksDB state store
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +33,6 @@ from jobloom.functions.columns import canonical_double, month_of, valid_value, y
 from jobloom.operators.series import high_level_runs
 from jobloom.plans.restructure import month_filter, restructure_all_months
 from jobloom.schema import JOB_COLUMNS, JOB_DATA_SCHEMA, TELEMETRY_COLUMNS
-from jobloom.session import ship_package
 
 
 def read_stream(spark: SparkSession, pattern: str, schema: T.StructType,
@@ -106,93 +102,32 @@ def latest_versions(changelog: DataFrame, key: list[str]) -> DataFrame:
 
 # --- job records: latest export wins --------------------------------------------------
 
-_JOB_STATE_SCHEMA = T.StructType([T.StructField("seq", T.LongType()),
-                                  T.StructField("rows", T.StringType())])
-_JOB_OUT_SCHEMA = T.StructType(JOB_DATA_SCHEMA.fields + [T.StructField("seq", T.LongType())])
-
-
-def _row_key(r: dict) -> str:
-    return json.dumps(r, sort_keys=True, default=str)
-
-
-def _clean_record(rec: dict) -> dict:
-    out = {}
-    for k, v in rec.items():
-        if k == "host_list":
-            out[k] = None if v is None else [None if x is None else str(x) for x in list(v)]
-        elif v is None or (not isinstance(v, str) and pd.isna(v)):
-            out[k] = None
-        elif k in ("submit_time", "start_time", "end_time"):
-            out[k] = pd.Timestamp(v).isoformat()
-        elif k in ("nhosts", "ncores", "ngpus"):
-            out[k] = int(v)
-        elif k == "timelimit":
-            out[k] = float(v)
-        else:
-            out[k] = v
-    return out
-
-
-def _upsert_job_state(key, batches, state):
-    """Keep the distinct records of the highest export sequence seen for one job."""
-    if state.exists:
-        seq, stored = state.get
-        rows = {_row_key(r): r for r in json.loads(stored)}
-    else:
-        seq, rows = -1, {}
-    for pdf in batches:
-        for rec in pdf.to_dict("records"):
-            s = int(rec.pop("seq"))
-            rec = _clean_record(rec)
-            if s > seq:
-                seq, rows = s, {}
-            if s == seq:
-                rows[_row_key(rec)] = rec
-    state.update((seq, json.dumps(list(rows.values()))))
-    out = pd.DataFrame(list(rows.values()), columns=JOB_COLUMNS)
-    for c in ("submit_time", "start_time", "end_time"):
-        out[c] = pd.to_datetime(out[c])
-    for c in ("nhosts", "ncores", "ngpus"):
-        out[c] = out[c].astype("Int64")
-    out["timelimit"] = out["timelimit"].astype("float64")
-    out["seq"] = seq
-    yield out
-
-
-def job_state_stream(records: DataFrame) -> DataFrame:
-    """Current records per job from a stream of exports tagged with ``seq``.
-
-    Records of a job from an export with a higher ``seq`` replace all of its
-    earlier records; records of the same export accumulate (distinct).
-    Every change emits the job's full current record set.
+_JOB_LOG_SCHEMA = T.StructType([*JOB_DATA_SCHEMA.fields, T.StructField("seq", T.LongType())])
+
+
+def start_job_state(records: DataFrame, log_dir: str, checkpoint: str):
+    """Log a stream of accounting exports, each record tagged with its export's ``seq``.
+
+    Each batch keeps its distinct records in a folder named by batch id, so a
+    replayed batch overwrites itself. :func:`current_job_table` reads the
+    current records from the log.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.distinct().write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+
+    return (records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def current_job_table(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Job table after the stream: the distinct records of each job's latest export.
+
+    Exports may arrive in any order. Records without a job id are all kept.
     """
-    ship_package(records.sparkSession)
-    return (records.where(F.col("jid").isNotNull()).groupBy("jid")
-            .applyInPandasWithState(_upsert_job_state, _JOB_OUT_SCHEMA, _JOB_STATE_SCHEMA,
-                                    "update", "NoTimeout"))
-
-
-def start_job_state(records: DataFrame, changelog_dir: str, null_jid_dir: str, checkpoint: str):
-    """Start the keyed upsert and the NULL-jid pass-through (distinct) as two queries."""
-    keyed = (job_state_stream(records).writeStream.outputMode("update")
-             .foreachBatch(_changelog_writer(changelog_dir))
-             .option("checkpointLocation", f"{checkpoint}/keyed").trigger(availableNow=True)
-             .start())
-    nulls = (records.where(F.col("jid").isNull()).drop("seq")
-             .withColumn("timelimit", canonical_double("timelimit"))
-             .dropDuplicates(JOB_COLUMNS).writeStream.format("parquet")
-             .option("path", null_jid_dir).option("checkpointLocation", f"{checkpoint}/nulls")
-             .trigger(availableNow=True).start())
-    return keyed, nulls
-
-
-def current_job_table(spark: SparkSession, changelog_dir: str, null_jid_dir: str) -> DataFrame:
-    """Job table after the stream: each job's record set from its latest batch."""
-    log = spark.read.parquet(changelog_dir)
-    latest = log.groupBy("jid").agg(F.max("batch_id").alias("batch_id"))
-    keyed = log.join(latest, ["jid", "batch_id"]).select(*JOB_COLUMNS)
-    nulls = spark.read.schema(JOB_DATA_SCHEMA).parquet(null_jid_dir)
-    return keyed.unionByName(nulls)
+    log = spark.read.schema(_JOB_LOG_SCHEMA).parquet(log_dir)
+    latest = log.where(F.col("jid").isNotNull()).groupBy("jid").agg(F.max("seq").alias("seq"))
+    return (log.join(latest, ["jid", "seq"], "left_semi")
+            .unionByName(log.where(F.col("jid").isNull())).select(*JOB_COLUMNS).distinct())
 
 
 # --- high CPU alerts --------------------------------------------------------------------
@@ -217,7 +152,7 @@ def start_high_cpu_alerts(telemetry: DataFrame, store_dir: str, checkpoint: str,
         touched.write.mode("overwrite").parquet(f"{store_dir}/touched/batch_id={batch_id}")
         levels = (spark.read.parquet(f"{store_dir}/levels")
                   .where(F.col("batch_id") <= batch_id)
-                  .join(F.broadcast(spark.read.parquet(f"{store_dir}/touched/batch_id={batch_id}")),
+                  .join(spark.read.parquet(f"{store_dir}/touched/batch_id={batch_id}"),
                         ["jid", "host"], "left_semi")
                   .groupBy("jid", "host", "time").agg(F.max(valid_value("value")).alias("level")))
         (high_level_runs(levels, threshold, min_len).write.mode("overwrite")

@@ -19,7 +19,10 @@ from jobloom.sources.tables import (
     read_job_data,
     read_job_data_delta,
 )
+from jobloom.schema import JOB_DATA_SCHEMA
+from jobloom.streaming import jobs
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _all_telemetry(spark, d):
@@ -53,6 +56,25 @@ def test_stream_job_upsert_equals_batch_upsert(spark, data_dir):
     assert_same_frames(runs.stream_job_state_upsert(spark, data_dir), want)
 
 
+def test_job_records_of_later_exports_win_in_any_order(spark, tmp_path):
+    # Job records made up for the test; the later export's file arrives first.
+    def export(name, seq, records):
+        rows = [(jid, limit, seq) for jid, limit in records]
+        spark.createDataFrame(rows, "jid string, timelimit double, seq long").coalesce(1) \
+            .write.parquet(f"{tmp_path}/in/{name}")
+
+    schema = T.StructType([*JOB_DATA_SCHEMA.fields, T.StructField("seq", T.LongType())])
+    nan = float("nan")
+    for name, seq, records in (("a", 1, [("x", nan), ("x", nan), ("x", 2.0), (None, 5.0)]),
+                               ("b", 0, [("x", 9.0), ("y", 1.0), (None, 5.0), (None, 6.0)])):
+        export(name, seq, records)
+        stream = jobs.read_stream(spark, f"{tmp_path}/in/*", schema, max_files_per_trigger=1)
+        jobs.run_to_end(jobs.start_job_state(stream, f"{tmp_path}/log", f"{tmp_path}/checkpoint"))
+    table = jobs.current_job_table(spark, f"{tmp_path}/log")
+    assert sorted(str((r["jid"], r["timelimit"])) for r in table.collect()) == sorted(
+        map(str, [("x", nan), ("x", 2.0), ("y", 1.0), (None, 5.0), (None, 6.0)]))
+
+
 def test_stream_alerts_equal_batch_runs(spark, data_dir):
     assert_same_frames(runs.stream_high_cpu_alerts(spark, data_dir),
                        high_cpu_runs(_all_telemetry(spark, data_dir)))
