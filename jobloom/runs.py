@@ -9,19 +9,22 @@ the result as a DataFrame; nothing is collected. Jobs that also write
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.render import render_text
 from jobloom.models import hosts as host_models
 from jobloom.models import jobs as job_models
-from jobloom.operators import accounting, approx, delta, prepare, quality, rollups, series
+from jobloom.operators import (accounting, approx, capacity, delta, prepare, quality, repair,
+                               rollups, series)
 from jobloom.operators.align import align_block_cpu as _align_block_cpu
 from jobloom.operators.align import enrich_with_jobs as _enrich
 from jobloom.operators.align import split_by_metric as _split
 from jobloom.operators.graph import host_components as _host_components
-from jobloom.plans import reports, restructure
-from jobloom.plans.incremental import incremental_rows
+from jobloom.plans import compare, release, reports, restructure
+from jobloom.plans.incremental import incremental_rows, merged_inputs
 from jobloom.schema import HOST_DATA_SCHEMA, JOB_DATA_SCHEMA, WIDE_COLUMNS
 from jobloom.session import new_scratch_dir
 from jobloom.sources.fs import make_dirs
@@ -30,6 +33,7 @@ from jobloom.streaming import jobs as sj
 from jobloom.sources.tables import (
     read_host_data,
     read_host_data_delta,
+    read_host_inventory,
     read_job_data,
     read_job_data_delta,
     read_metric_catalog,
@@ -147,6 +151,27 @@ def ingest_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_host_data(spark, data_dir)
 
 
+def publish_anonymized_release(spark: SparkSession, data_dir: str,
+                               secret: bytes | None = None) -> DataFrame:
+    """All wide rows under pseudonyms. Without a secret, no other release shares them."""
+    return release.with_pseudonyms(restructure_all_months(spark, data_dir),
+                                   secret or secrets.token_bytes(32))
+
+
+def restructure_month_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide rows that the later deliveries add to and remove from each month."""
+    h, j = _hj(spark, data_dir)
+    later = merged_inputs(h, j, read_host_data_delta(spark, data_dir),
+                          read_job_data_delta(spark, data_dir))
+    return compare.export_diff(restructure.restructure_all_months(h, j),
+                               restructure.restructure_all_months(*later))
+
+
+def repair_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair.repair_telemetry(read_host_data(spark, data_dir),
+                                   read_metric_catalog(spark, data_dir))
+
+
 # --- quality ---------------------------------------------------------------------
 
 def conflicting_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,6 +291,22 @@ def host_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return _host_components(read_job_data(spark, data_dir))
 
 
+def host_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity.host_failure_rates(read_job_data(spark, data_dir))
+
+
+def queue_backlog_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity.queue_backlog_hourly(read_job_data(spark, data_dir))
+
+
+def job_cpu_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity.job_cpu_efficiency(*_hj(spark, data_dir), read_host_inventory(spark, data_dir))
+
+
+def multi_host_job_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity.multi_host_job_balance(*_hj(spark, data_dir))
+
+
 # --- telemetry rollups and series ---------------------------------------------------------
 
 def job_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,12 +46,20 @@ METRIC_CATALOG_SCHEMA = T.StructType(
     ]
 )
 
+HOST_INVENTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("host", T.StringType()),
+        T.StructField("cores", T.LongType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "host_data": HOST_DATA_SCHEMA,
     "host_data_delta": HOST_DATA_SCHEMA,
     "job_data": JOB_DATA_SCHEMA,
     "job_data_delta": JOB_DATA_SCHEMA,
     "metric_catalog": METRIC_CATALOG_SCHEMA,
+    "host_inventory": HOST_INVENTORY_SCHEMA,
 }
 
 TELEMETRY_COLUMNS = [f.name for f in HOST_DATA_SCHEMA.fields]

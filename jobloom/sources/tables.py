@@ -42,11 +42,5 @@ def read_metric_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_catalog")
 
 
-def scan_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All telemetry rows and columns, duplicates included."""
-    return read_host_data(spark, data_dir)
-
-
-def scan_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All accounting rows and columns, including the host list array."""
-    return read_job_data(spark, data_dir)
+def read_host_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "host_inventory")

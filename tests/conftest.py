@@ -14,7 +14,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["host_data", "job_data", "host_data_delta", "job_data_delta", "metric_catalog"]
+TABLES = ["host_data", "job_data", "host_data_delta", "job_data_delta", "metric_catalog",
+          "host_inventory"]
 
 
 def data_root() -> str:
