@@ -48,13 +48,15 @@ def triples(text: str | None) -> np.ndarray:
 def train_text_model(labelled: DataFrame, text: str, label: str) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each triple (rows) in each of them (columns).
 
-    It learns from the ``TRAINING_DOCS`` labelled documents with the smallest
-    hashes. One more column stands for no language: every triple equally likely.
+    It learns from at most ``TRAINING_DOCS`` different labelled documents, chosen
+    by their hashes. One more column stands for no language: every triple equally likely.
     """
-    chosen = (labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-              .select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
-              .withColumn("mark", F.xxhash64("text")).orderBy("mark", "label")
-              .limit(TRAINING_DOCS))
+    usable = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
+    # One hash in so many leaves about four times the documents needed, at any corpus size.
+    one_in = max(1, usable.count() // (4 * TRAINING_DOCS))
+    chosen = (usable.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
+              .withColumn("mark", F.xxhash64("text")).where(F.pmod("mark", F.lit(one_in)) == 0)
+              .dropDuplicates(["mark", "label"]).orderBy("mark", "label").limit(TRAINING_DOCS))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
