@@ -30,6 +30,8 @@ KINDS = ("email", "ip", "card", "phone")
 LONGEST = 8
 # Stretches of text that train the field, at most.
 TRAINING_STRETCHES = 1000
+# Documents that these stretches are chosen from, about.
+TRAINING_DOCS = 300_000
 ROUNDS = 6
 TRUST = 3.0
 # What each further word of a segment adds to its score.
@@ -229,14 +231,16 @@ def train(examples: Iterable[tuple[str, list[Span]]]) -> dict[str, dict[str, flo
 
 
 def _sample(docs: DataFrame, text: str) -> list[str]:
-    """The training stretches: those with the smallest hashes, so reruns agree."""
+    """The training stretches, chosen by their hashes, so reruns agree."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = {t[a:b] for t in (x.as_py() or "" for x in batch[0]) for a, b in stretches(t)
                      if b - a <= 40 * LONGEST}
             yield pa.RecordBatch.from_arrays([pa.array(sorted(parts), pa.string())], ["part"])
 
-    parts = docs.select(F.col(text).cast("string")).mapInArrow(cut, "part string")
+    one_in = max(1, docs.count() // TRAINING_DOCS)
+    parts = (docs.where(F.pmod(F.xxhash64(text), F.lit(one_in)) == 0)
+             .select(F.col(text).cast("string")).mapInArrow(cut, "part string"))
     chosen = parts.orderBy(F.xxhash64("part"), "part").limit(TRAINING_STRETCHES)
     return [r["part"] for r in chosen.collect()]
 
