@@ -15,17 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.common import row_key
 from jobloom.session import ship_package, stored
 
-# Labelled documents that train the text model, at most.
-TRAINING_DOCS = 4000
-# Languages with the most labelled documents that the model tells apart.
-MOST_LANGUAGES = 64
+# Labelled documents of each language that train the text model, at most.
+TRAINING_DOCS = 1000
 BUCKETS = 1 << 15
+# What ``triples`` takes for a letter.
+LETTER = r"[A-Za-z\x{AA}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{10FFFF}]"
 # Letter triples aren't independent. A text counts as this many at most.
 MOST_TRIPLES = 60
 # Documents' worth of the wider prior that each count is mixed with.
@@ -48,15 +48,22 @@ def triples(text: str | None) -> np.ndarray:
 def train_text_model(labelled: DataFrame, text: str, label: str) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each triple (rows) in each of them (columns).
 
-    It learns from at most ``TRAINING_DOCS`` different labelled documents, chosen
-    by their hashes. One more column stands for no language: every triple equally likely.
+    Every label that stands on a text with letters is a language, however rare. Each
+    is learned from at most ``TRAINING_DOCS`` different documents, chosen by their
+    hashes; the model takes 128 KB a language. One more column stands for no
+    language: every triple equally likely.
     """
-    usable = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
+    usable = (labelled.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
+              .where(F.col("label").isNotNull() & F.col("text").rlike(LETTER))
+              .withColumn("mark", F.xxhash64("text")))
     # One hash in so many leaves about four times the documents needed, at any corpus size.
-    one_in = max(1, usable.count() // (4 * TRAINING_DOCS))
-    chosen = (usable.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
-              .withColumn("mark", F.xxhash64("text")).where(F.pmod("mark", F.lit(one_in)) == 0)
-              .dropDuplicates(["mark", "label"]).orderBy("mark", "label").limit(TRAINING_DOCS))
+    # Copies of a text share a hash, so only different texts count.
+    thinned = stored(usable.groupBy("label").agg(F.greatest(F.lit(1), F.floor(
+        F.approx_count_distinct("mark") / (4 * TRAINING_DOCS))).alias("one_in")), "labels")
+    by_hash = Window.partitionBy("label").orderBy("mark")
+    chosen = (usable.join(thinned, "label").where(F.pmod("mark", "one_in") == 0)
+              .dropDuplicates(["mark", "label"]).withColumn("nth", F.row_number().over(by_hash))
+              .where(F.col("nth") <= TRAINING_DOCS).select("label", "text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,25 +75,29 @@ def train_text_model(labelled: DataFrame, text: str, label: str) -> tuple[list[s
                     ["label", "bucket", "n"])
 
     counts = stored(chosen.mapInArrow(count, "label string, bucket int, n long")
-                    .groupBy("label", "bucket").agg(F.sum("n").alias("n")), "triples")
-    languages = sorted(r["label"] for r in counts.groupBy("label").agg(F.sum("n").alias("n"))
-                       .orderBy(F.desc("n"), "label").limit(MOST_LANGUAGES).collect())
+                    .groupBy("label", "bucket").agg(F.sum("n").alias("n"))
+                    .groupBy("label").agg(F.collect_list(F.struct("bucket", "n")).alias("seen"))
+                    .select("label", "seen.bucket", "seen.n"), "triples")
+    languages = sorted(r["label"] for r in counts.select("label").collect())
+    column = {language: i for i, language in enumerate(languages)}
     seen = np.full((BUCKETS, len(languages) + 1), 0.5, np.float64)
-    for row in counts.where(F.col("label").isin(languages)).toLocalIterator():
-        seen[row["bucket"], languages.index(row["label"])] += row["n"]
+    for row in counts.toLocalIterator():
+        seen[row["bucket"], column[row["label"]]] += row["n"]
     seen[:, -1] = 1.0
     return languages, np.log(seen / seen.sum(axis=0)).astype(np.float32)
 
 
 def text_evidence(text: Column, model: np.ndarray) -> Column:
     """Log-likelihoods of a text, one per column of the model; NULL without letters."""
+    step = max(1, 6_400_000 // model.shape[1])  # triples looked up at once
+
     @F.arrow_udf("array<float>")
     def likelihoods(texts: pa.Array) -> pa.Array:
         rows = []
         for value in texts:
             found = triples(value.as_py())
-            total = sum((model[found[i:i + 100_000]].sum(axis=0, dtype=np.float64)
-                         for i in range(0, len(found), 100_000)), np.zeros(model.shape[1]))
+            total = sum((model[found[i:i + step]].sum(axis=0, dtype=np.float64)
+                         for i in range(0, len(found), step)), np.zeros(model.shape[1]))
             rows.append(total * (min(len(found), MOST_TRIPLES) / len(found)) if len(found) else None)
         return pa.array(rows, pa.list_(pa.float32()))
 
@@ -120,18 +131,26 @@ def identify_language(docs: DataFrame, model: tuple[list[str], np.ndarray], key:
         *[(nothing if c is None else F.lower(c.cast("string"))).alias(n)
           for n, c in (("declared", declared), ("suffix", suffix), ("host", host))])
         .withColumn("best", F.array_position("says", F.array_max("says"))), "text-evidence")
-    votes = F.array(*[F.count_if(F.col("best") == i + 1).cast("double")
-                      for i in range(len(names))])
-    overall = np.array(scored.agg(votes).first()[0]) + 1.0
+    overall = np.ones(len(names))
+    for row in scored.where(F.col("best") > 0).groupBy("best").count().collect():
+        overall[row["best"] - 1] += row["count"]
     everywhere = F.array(*[F.lit(float(x)) for x in overall / overall.sum()])
 
+    def votes(name: str) -> DataFrame:
+        """Documents by the language that their text suggests, for each value of a witness."""
+        each = F.map_from_entries(F.collect_list(F.struct("best", "n")))
+        return (scored.where(F.col(name).isNotNull() & (F.col("best") > 0)).groupBy(name, "best")
+                .agg(F.count("*").cast("double").alias("n"), F.max("suffix").alias("_suffix"))
+                .groupBy(name).agg(each.alias("each"), F.max("_suffix").alias("_suffix"))
+                .withColumn("votes", F.transform(
+                    F.sequence(F.lit(1), F.lit(len(names))),
+                    lambda i: F.coalesce(F.try_element_at("each", i), F.lit(0.0)))))
+
     def witness(name: str) -> DataFrame:
-        return scored.where(F.col(name).isNotNull()).groupBy(name).agg(votes.alias("votes")).select(
-            name, _prior(F.col("votes"), everywhere).alias(f"{name}_prior"))
+        return votes(name).select(name, _prior(F.col("votes"), everywhere).alias(f"{name}_prior"))
 
     suffixes = witness("suffix")
-    hosts = (scored.where(F.col("host").isNotNull()).groupBy("host").agg(
-        F.max("suffix").alias("suffix"), votes.alias("votes")).join(suffixes, "suffix", "left")
+    hosts = (votes("host").withColumnRenamed("_suffix", "suffix").join(suffixes, "suffix", "left")
         .select("host", _prior(F.col("votes"), F.coalesce("suffix_prior", everywhere))
                 .alias("host_prior")))
     # A host's prior already holds its suffix; the suffix speaks alone without a host.

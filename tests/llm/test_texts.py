@@ -227,3 +227,20 @@ def test_languages_of_held_out_documents(spark):
     assert sum(found[i]["language"] == lang for i, _, lang, _, _ in rows[200:]) >= 196
     kept = language.keep_known_languages(spark.createDataFrame(rows + odd, DOCS))
     assert kept.count() >= 398 and kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def test_rare_languages_are_kept(spark):
+    # Made-up languages, each with its own letters: one common, 80 rare.
+    rng = random.Random(9)
+    letters = {f"l{n:02}": [chr(0x4E00 + 40 * n + i) for i in range(12)] for n in range(81)}
+    prose = lambda lang: " ".join("".join(rng.choices(letters[lang], k=4)) for _ in range(30))
+    langs = ["l00"] * 9000 + [lang for lang in letters if lang != "l00" for _ in range(3)]
+    rows = [(i, prose(lang), lang, "one.example", 0) for i, lang in enumerate(langs)]
+    rows += [(i, "the same text", "copied", "one.example", 0) for i in range(10000, 19000)]
+    docs = spark.createDataFrame(rows, DOCS)
+    model = language.train_text_model(docs, "text", "lang")
+    assert model[0] == ["copied", *letters]
+    found = language.identify_language(docs, model, "doc_id", declared=F.col("lang"))
+    wrong = found.join(docs, F.col("key") == F.col("doc_id")).where(
+        ~F.col("language").eqNullSafe(F.col("lang")))
+    assert wrong.isEmpty() and language.keep_known_languages(docs).count() == len(rows)
