@@ -32,6 +32,8 @@ PROBES = 48
 COVERED = 0.97
 # Vectors that a query is compared with in one call, at least and at most.
 LEAST_BLOCK, MOST_BLOCK = 4096, 32768
+# Queries that one call answers, about.
+MOST_QUERIES = 16384
 SEED = 7
 
 
@@ -147,6 +149,21 @@ def _exact(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         compare, "query_id long, found array<struct<score: double, vec_id: long>>"), k)
 
 
+def _groups(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Both tables together, with the ``part`` of its block that each row belongs to.
+
+    The windows of very many queries may touch one block. Its queries are dealt
+    over as many parts as they need, and each part gets all of its candidates.
+    """
+    parts = stored(queries.groupBy("curve", "block").agg(
+        F.ceil(F.count("*") / MOST_QUERIES).cast("int").alias("parts")), "parts")
+    own = F.pmod(F.xxhash64("vec_id", "vector"), "parts").cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    return (queries.join(parts, ["curve", "block"]).withColumn("part", own).unionByName(
+        candidates.join(parts, ["curve", "block"]).withColumn("part", every))
+        .select("curve", "block", "part", "vec_id", "is_query", "vector"))
+
+
 def find_neighbours(table: DataFrame, is_query: Column, id_column: str = "vec_id",
                     vector: str = "embedding", k: int = 20) -> DataFrame:
     """The ``k`` nearest vectors of every query row, by largest inner product.
@@ -193,14 +210,13 @@ def find_neighbours(table: DataFrame, is_query: Column, id_column: str = "vec_id
     last = places.agg(F.max("before")).first()[0] // block
     reach = F.sequence(F.greatest(F.lit(0), F.floor((F.col("before") - window) / block)),
                        F.least(F.lit(last), F.floor((F.col("before") + window) / block)))
-    met = queries.withColumn("block", F.explode(reach)).unionByName(
-        candidates.withColumn("block", F.floor(F.col("before") / block)))
+    met = _groups(queries.withColumn("block", F.explode(reach)),
+                  candidates.withColumn("block", F.floor(F.col("before") / block)))
 
     def compare(table: pa.Table) -> pa.Table:
         asks = table["is_query"].to_numpy()
         ids, values = table["vec_id"].to_numpy(), _matrix(table["vector"])
         return _answers(ids[asks], nearest(values[asks], ids[asks], values[~asks], ids[~asks], k))
 
-    return _merge(met.select("curve", "block", "vec_id", "is_query", "vector").groupBy(
-        "curve", "block").applyInArrow(
+    return _merge(met.groupBy("curve", "block", "part").applyInArrow(
         compare, "query_id long, found array<struct<score: double, vec_id: long>>"), k)

@@ -116,3 +116,15 @@ def test_neighbours_against_brute_force(spark, monkeypatch):
     few = neighbours.find_neighbours(table.where("vec_id < 4"), F.col("vec_id") == 0).collect()
     assert [r["rank"] for r in few] == [1, 2, 3]
     assert neighbours.find_neighbours(table.limit(0), F.col("vec_id") == 0).isEmpty()
+
+
+def test_queries_of_a_block_are_dealt_over_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MOST_QUERIES", 50)
+    columns = "curve int, block long, vec_id long, is_query boolean, vector array<double>"
+    asks = [(0, 0, i, True, [float(i)]) for i in range(1000)] + [(0, 1, 5, True, [5.0])]
+    rows = [(0, b, i, False, [float(i)]) for b in (0, 1, 2) for i in range(30)]
+    groups = neighbours._groups(spark.createDataFrame(asks, columns),
+                                spark.createDataFrame(rows, columns)).groupBy("block", "part").agg(
+        F.count_if("is_query").alias("asks"), F.count_if(~F.col("is_query")).alias("rows")).collect()
+    assert sum(g["asks"] for g in groups) == len(asks)
+    assert max(g["asks"] for g in groups) <= 100 and {g["rows"] for g in groups} == {30}
