@@ -46,7 +46,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _CUE = re.compile(r"[0-9@]+")
-_SPELLED = re.compile(r"[\[({ ]dot[\])} ]", re.IGNORECASE)
+_BRACKETED = re.compile(r"[\[({]\s*(?:at|dot|\.)\s*[\])}]", re.IGNORECASE)
+_SPELLED = re.compile(r"\sdot\s", re.IGNORECASE)
 _WORD = re.compile(r"\S+")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _SPELLED_AT = re.compile(r"\s*[\[({]\s*at\s*[\])}]\s*|\s+at\s+", re.IGNORECASE)
@@ -89,13 +90,23 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def spelled_signs(text: str) -> list[tuple[int, int]]:
+    """At signs and dots in brackets, and dots written as a word."""
+    found = [m.span() for m in _BRACKETED.finditer(text)]
+    if "dot" in text or "DOT" in text or "Dot" in text:
+        found += [m.span() for m in _SPELLED.finditer(text)]
+    return found
+
+
 def stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Parts of a text that may hold data: words around digits, ``@`` or a spelled-out dot."""
+    """Parts of a text that may hold data: words around digits, ``@``, a spelled-out dot or
+    an at sign or dot in brackets.
+    """
     reach = 8 * LONGEST
     start = end = -1
     cues = [m.span() for m in _CUE.finditer(text)]
-    if "dot" in text or "DOT" in text:
-        cues = sorted(cues + [m.span() for m in _SPELLED.finditer(text)])
+    if spelled := spelled_signs(text):
+        cues = sorted(cues + spelled)
     for first, last in cues:
         if end < 0 or first - reach > end:
             if end >= 0:
@@ -119,7 +130,7 @@ def words_of(text: str, start: int, end: int) -> list[tuple[int, int]]:
 @lru_cache(maxsize=100_000)
 def reads_as(span: str) -> str:
     """The kind that a span would be if its at signs, dots and gaps were written as usual."""
-    if not _CUE.search(span) and not _SPELLED.search(span):
+    if not _CUE.search(span) and not spelled_signs(span):
         return "-"
     usual = _SPELLED_AT.sub("@", _SPELLED_DOT.sub(".", span))
     if _EMAIL.fullmatch(usual):
@@ -231,11 +242,15 @@ def train(examples: Iterable[tuple[str, list[Span]]]) -> dict[str, dict[str, flo
 
 
 def _sample(docs: DataFrame, text: str) -> list[str]:
-    """The training stretches, chosen by their hashes, so reruns agree."""
+    """The training stretches, chosen by their hashes, so reruns agree.
+
+    Stretches with spelled-out signs are left out: the patterns don't see the data
+    in them, so the field would learn that it is none.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = {t[a:b] for t in (x.as_py() or "" for x in batch[0]) for a, b in stretches(t)
-                     if b - a <= 40 * LONGEST}
+                     if b - a <= 40 * LONGEST and not spelled_signs(t[a:b])}
             yield pa.RecordBatch.from_arrays([pa.array(sorted(parts), pa.string())], ["part"])
 
     one_in = max(1, docs.count() // TRAINING_DOCS)

@@ -162,6 +162,25 @@ def test_personal_data_in_other_forms(spark):
     assert not found[901]["spans"] and not found[902]["spans"] and not found[903]["spans"]
 
 
+def test_every_rewritten_form_is_found(spark):
+    # All addresses and numbers are made up for the test.
+    usual = {"email": "ann.lee@example.org", "ip": "10.0.20.7", "card": "4111 1111 1111 1111",
+             "phone": "+1 (555) 010-9999"}
+    forms = [(kind, form) for kind, value in usual.items() for form in personal.rewritten(kind, value)]
+    forms += [("email", "ann (at) example.org"), ("email", "ann at example[.]org")]
+    for kind, form in forms:
+        text = f"so {form} it is"
+        assert personal.reads_as(form) == kind, form
+        assert any(a <= 3 and b >= 3 + len(form) for a, b in personal.stretches(text)), form
+    rows = [(i, f"please write to {'abcd'[i % 4]}{i}.lee@mail{i % 9}.example.com today")
+            for i in range(200)]
+    hidden = [form for kind, form in forms if kind == "email"]
+    rows += [(900 + i, f"please write to {form} today") for i, form in enumerate(hidden)]
+    found = {r["doc_id"]: r["spans"] for r in personal.find_personal_data(_docs(spark, rows)).collect()}
+    for i, form in enumerate(hidden):
+        assert [tuple(s) for s in found[900 + i]] == [("email", 16, 16 + len(form))], form
+
+
 def test_personal_data_report(spark, tmp_path):
     # All addresses and numbers are made up for the test.
     rows = [(1, "é a.b@mail.example.org and c@d.example, 10.0.0.1"), (2, None), (3, ""),
