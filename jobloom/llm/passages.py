@@ -1,7 +1,7 @@
-"""Removing passages that repeat an earlier document, by relative Lempel-Ziv parsing.
+"""Removing passages that repeat an earlier document, by content-defined blocks.
 
-Documents are parsed against the text of all earlier documents (those with a
-smaller id). The reference is indexed in blocks. A block is a run of windows
+Documents are compared with all earlier documents (those with a smaller id),
+block by block, by joining on equal hashes. A block is a run of windows
 (``window`` words each) whose rarest-looking word group, the one with the
 least hash, is the same; so equal text falls into equal blocks wherever it
 stands.
