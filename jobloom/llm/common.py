@@ -18,7 +18,7 @@ def n_words(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def row_key(*columns: str) -> Column:
+def row_key(*columns: str | Column) -> Column:
     """A 96-bit key of a row's values; rows that agree in all of them share it.
 
     Joining on this key takes a decision back to the rows it was made for,

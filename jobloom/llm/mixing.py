@@ -84,9 +84,14 @@ def mix_sources(docs: DataFrame, id_column: str | Column = "doc_id", text: str =
 
 def take_mix(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
              source: str = "source", **options) -> DataFrame:
-    """The mixed corpus: each document as many times as the mix takes it."""
+    """The mixed corpus: each document as many times as the mix takes it.
+
+    Rows that differ in any column are documents of their own.
+    """
     key, copies = free_name(docs, "row"), free_name(docs, "copies")
-    identity = row_key(id_column, text, source)
+    # Maps have no hash, but their JSON has.
+    identity = row_key(*[F.to_json(F.struct(f.name)) if "map<" in f.dataType.simpleString()
+                         else f.name for f in docs.schema])
     wanted = (mix_sources(docs, identity, text, source, **options).where(F.col("copies") > 0)
               .groupBy(F.col("doc_id").alias(key)).agg(F.sum("copies").cast("int").alias(copies)))
     return (docs.withColumn(key, identity).join(wanted, key).dropDuplicates([key])

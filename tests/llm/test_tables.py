@@ -37,6 +37,15 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).isEmpty()
 
 
+def test_mix_keeps_rows_that_differ_in_one_column(spark):
+    rows = [(1, "a b c", "x", lang, {"n": n}) for lang in ("en", "de", None) for n in range(4)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, source string, lang string, notes map<string, int>")
+    taken = [(r["lang"], r["notes"]["n"]) for r in mixing.take_mix(docs).collect()]
+    # One source gets one and a half times its words, so each row comes once or twice.
+    assert len(taken) == 18 and {taken.count((r[3], r[4]["n"])) for r in rows} == {1, 2}
+
+
 def test_no_shard_exceeds_the_limit(spark):
     rng = random.Random(2)
     rows = [(i, "é" * rng.randrange(60)) for i in range(500)]
