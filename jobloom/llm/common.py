@@ -35,6 +35,17 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def whole_components(vector: str, scale: int, largest: int) -> Column:
+    """A vector's components as integers ``floor(scale * x)``.
+
+    NULL for a NULL vector, and if a component is NULL, not finite or, once scaled, as large as
+    ``largest``.
+    """
+    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
+    fits = F.forall(scaled, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < largest))
+    return F.when(fits, F.transform(scaled, lambda x: F.floor(x)))
+
+
 def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column],
                   value: Column, name: str = "before") -> DataFrame:
     """Add the total of ``value`` over the rows of the same group that sort earlier.

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm import (boilerplate, contamination, language, mixing, neighbours, passages,
-                         personal, shards, simhash, warc)
+from jobloom.llm import (boilerplate, centroids, contamination, language, mixing, neighbours,
+                         passages, personal, quality, shards, simhash, warc)
 from jobloom.session import new_scratch_dir
 
 
@@ -98,3 +98,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item."""
     return contamination.find_contamination(_table(spark, data_dir, "documents"),
                                             _table(spark, data_dir, "benchmark"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well tokenizer vocabularies fit every document, and which ones to keep."""
+    return quality.rate_documents(_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, with a digest of its final centroid."""
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return centroids.cluster_vectors(_table(spark, data_dir, "embeddings")).withColumn(
+        "centroid_sha256", digest).drop("centroid")
