@@ -11,9 +11,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RESHAPED = ["block", "cpuuser", "gpu_usage", "memused", "memused_minus_diskcache", "nfs"]
-
-
 def col_or_name(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

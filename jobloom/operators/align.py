@@ -1,17 +1,10 @@
 """Annotating readings with jobs and lining metrics up into wide rows.
 
-Two equivalent formulations are provided:
-
-* ``reshape_long_to_wide`` — the production plan. Readings are grouped by
-  sample key first (one shuffle, with map-side set aggregation that also
-  removes duplicate rows), incomplete keys are dropped, and only then are
-  job records attached, once per key instead of once per reading. The
-  cartesian combination of readings and job records that the wide table
-  requires is generated per key with array functions and ``explode``, which
-  run inside the same stage.
-* ``align_metrics_by_joins`` — the relational form: enrich, split by metric,
-  and chain one equi-join per metric. It is kept as a cross-check of the
-  grouped plan and as the building block of the block/cpuuser pairing.
+Readings are grouped by sample key first (one shuffle, with map-side set
+aggregation that also removes duplicate rows), incomplete keys are dropped, and
+only then are job records attached, once per key instead of once per reading. The
+combinations of readings and job records that the wide table requires are
+generated per key with array functions and ``explode``, in the same stage.
 
 Row multiplication is part of the definition: a key with ``n`` readings of a
 metric, or ``J`` job records for its job and month, yields the product of
@@ -26,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import canonical_double, month_of, year_of
+from jobloom.operators.joins import group_apart
 from jobloom.operators.prepare import dedup_jobs, dedup_telemetry, single_host_jobs
 from jobloom.schema import (
     DEFAULT_METRICS,
@@ -68,55 +62,6 @@ def split_by_metric(enriched: DataFrame) -> DataFrame:
     return enriched.withColumn("metric", F.col("event"))
 
 
-def suffix_metric_columns(rows: DataFrame, metric: str) -> DataFrame:
-    """Reorder the 19 enriched columns and suffix them with ``_<metric>``."""
-    return rows.select([F.col(c).alias(f"{c}_{metric}") for c in WIDE_PER_METRIC_ORDER])
-
-
-def metric_rows(enriched: DataFrame, event: str) -> DataFrame:
-    """Annotated readings of one metric with a complete sample key."""
-    return enriched.where((F.col("event") == F.lit(event)) & F.col("time").isNotNull()
-                          & F.col("jid").isNotNull() & F.col("host").isNotNull())
-
-
-def _suffixed_key(metric: str) -> list[str]:
-    return [f"{c}_{metric}" for c in SAMPLE_KEY]
-
-
-def align_block_cpu(enriched: DataFrame) -> DataFrame:
-    """Pair every block reading with every cpuuser reading of the same sample key."""
-    block = suffix_metric_columns(metric_rows(enriched, "block"), "block")
-    cpu = suffix_metric_columns(metric_rows(enriched, "cpuuser"), "cpuuser")
-    cond = [block[a] == cpu[b] for a, b in zip(_suffixed_key("block"), _suffixed_key("cpuuser"))]
-    return block.join(cpu, cond, "inner")
-
-
-def append_metric_value(wide: DataFrame, enriched: DataFrame, spec: MetricSpec,
-                        anchor: str = "block") -> DataFrame:
-    """Attach one value-only metric to wide rows by the anchor's sample key.
-
-    Required metrics use an inner join (keys lacking the metric vanish),
-    optional ones a left join (their value is NULL when absent).
-    """
-    side = metric_rows(enriched, spec.event).select(
-        *[F.col(c).alias(f"_{c}") for c in SAMPLE_KEY], F.col("value").alias(spec.out_column))
-    cond = [wide[f"{c}_{anchor}"] == side[f"_{c}"] for c in SAMPLE_KEY]
-    out = wide.join(side, cond, "inner" if spec.required else "left")
-    return out.drop(*[f"_{c}" for c in SAMPLE_KEY])
-
-
-def align_metrics_by_joins(enriched: DataFrame,
-                           metrics: Sequence[MetricSpec] = DEFAULT_METRICS) -> DataFrame:
-    """The wide table as a chain of per-metric equi-joins (cross-check form)."""
-    wide = align_block_cpu(enriched)
-    for spec in metrics:
-        if not spec.full_columns:
-            wide = append_metric_value(wide, enriched, spec)
-    return wide.select(*wide_columns(metrics))
-
-
-# --- grouped reshape ---------------------------------------------------------
-
 def _pairs_with_jobs(readings: Column, jobs: Column) -> Column:
     """Every (reading, job record) combination of two arrays, as one array."""
     return F.flatten(F.transform(readings, lambda r: F.transform(jobs, lambda j: F.struct(
@@ -163,7 +108,7 @@ def job_records_by_month(jobs: DataFrame) -> DataFrame:
     """Distinct single-host records, collected per (jid, submit year, month)."""
     payload = F.struct(*[canonical_double(c).alias(c) if c == "timelimit" else F.col(c)
                          for c in JOB_PAYLOAD_COLUMNS])
-    return _jobs_by_month(jobs).groupBy(*MONTH_KEY).agg(F.collect_set(payload).alias("jobs"))
+    return group_apart(_jobs_by_month(jobs), MONTH_KEY, F.collect_set(payload).alias("jobs"))
 
 
 def expand_wide(samples: DataFrame, metrics: Sequence[MetricSpec] = DEFAULT_METRICS,
@@ -194,6 +139,11 @@ def expand_wide(samples: DataFrame, metrics: Sequence[MetricSpec] = DEFAULT_METR
     return rows.select(*out, *extra)
 
 
+def align_block_cpu(host: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Every annotated block reading with every annotated cpuuser reading of its sample key."""
+    return reshape_long_to_wide(host, jobs, [m for m in DEFAULT_METRICS if m.full_columns])
+
+
 def reshape_long_to_wide(host: DataFrame, jobs: DataFrame,
                          metrics: Sequence[MetricSpec] = DEFAULT_METRICS,
                          *, keep_month: bool = False) -> DataFrame:

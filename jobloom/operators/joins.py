@@ -1,20 +1,31 @@
-"""Joining per-group statistics back to the rows of their groups.
+"""Joining per-group results to the rows of their groups, hot groups included.
 
-Other joins in this library are plain equi-joins. The planner broadcasts a
-side by its size in bytes, and adaptive execution splits the partitions of a
-hot key.
+The planner broadcasts a side by its size in bytes. Where it is too large for that, adaptive
+execution splits the partitions of a hot key, but only if both sides are shuffled for the
+join itself. A side that was aggregated by the join keys isn't shuffled again, so such
+sides are built with :func:`group_apart`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import micros_of
 
 
+def group_apart(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``rows`` aggregated by ``keys``, so that a join on the keys can split a hot one.
+
+    The rows are grouped by one struct of all keys. A join on the keys then has to shuffle the
+    (small) result for itself, which lets adaptive execution split the other side.
+    """
+    grouped = rows.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    return grouped.select("_keys.*", *[c for c in grouped.columns if c != "_keys"])
+
+
 def attach_group_stats(fact: DataFrame, stats: DataFrame, group: Sequence[str],
                        time_col: str = "time", chunk_hours: int = 24,
                        how: str = "inner") -> DataFrame:

@@ -94,11 +94,6 @@ def discover_months(host: DataFrame) -> DataFrame:
     return months.select(F.row_number().over(order).cast("int").alias("position"), "year", "month")
 
 
-def order_months(months: DataFrame) -> DataFrame:
-    """Sort (year, month) rows by year then month, NULLs last."""
-    return months.orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"))
-
-
 def host_list_shape_report(jobs: DataFrame) -> DataFrame:
     """Per submit month, why distinct job records pass or fail the single-host rule."""
     n = F.array_size("host_list")

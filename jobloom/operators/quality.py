@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import canonical_double, month_of, year_of
+from jobloom.operators.joins import group_apart
 from jobloom.operators.prepare import dedup_jobs, dedup_telemetry, single_host_jobs
 from jobloom.schema import JOB_COLUMNS, RESHAPED_EVENTS, TELEMETRY_COLUMNS
 
@@ -103,11 +104,10 @@ FROM (SELECT *, count(*) AS n FROM job_data GROUP BY ALL) GROUP BY 1, 2, 3
 def orphan_samples(host: DataFrame, jobs: DataFrame) -> DataFrame:
     """Jobs that report telemetry but have no accounting record in any month."""
     known = jobs.where(F.col("jid").isNotNull()).select("jid").distinct()
-    readings = dedup_telemetry(host.where(F.col("jid").isNotNull()))
-    orphans = readings.join(known, ["jid"], "left_anti")
-    return (orphans.groupBy("jid")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("host").alias("n_hosts"),
-                 F.min("time").alias("first_time"), F.max("time").alias("last_time")))
+    per_job = (dedup_telemetry(host.where(F.col("jid").isNotNull())).groupBy("jid")
+               .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("host").alias("n_hosts"),
+                    F.min("time").alias("first_time"), F.max("time").alias("last_time")))
+    return per_job.join(known, ["jid"], "left_anti")
 
 
 ORPHAN_SAMPLES_SQL = """
@@ -138,8 +138,8 @@ GROUP BY event
 
 def _job_windows(jobs: DataFrame) -> DataFrame:
     """Per jid: earliest start, latest end and whether any record lists a host."""
-    return jobs.where(F.col("jid").isNotNull()).groupBy("jid").agg(
-        F.min("start_time").alias("start"), F.max("end_time").alias("end"),
+    return group_apart(
+        jobs.where(F.col("jid").isNotNull()), ["jid"], F.min("start_time").alias("start"), F.max("end_time").alias("end"),
         F.bool_or(F.exists("host_list", lambda e: e.isNotNull())).alias("has_hosts"))
 
 
@@ -147,8 +147,8 @@ def samples_outside_job_window(host: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per job: readings before its start, after its end, or on hosts it was not given."""
     readings = dedup_telemetry(host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()))
     matched = readings.join(_job_windows(jobs), ["jid"], "inner")
-    allocated = jobs.select("jid", F.explode("host_list").alias("host")).distinct().withColumn(
-        "listed", F.lit(True))
+    allocated = group_apart(jobs.select("jid", F.explode("host_list").alias("host")), ["jid", "host"],
+                            F.max(F.lit(True)).alias("listed"))
     matched = matched.join(allocated, ["jid", "host"], "left")
     foreign = F.col("host").isNotNull() & F.col("has_hosts") & F.col("listed").isNull()
     return (matched.groupBy("jid")

@@ -4,21 +4,26 @@ A delivery of telemetry and accounting changes only some calendar months:
 those of the delivered readings, of the delivered job records' submit
 times, and of the submit times of the stored records it replaces. Only
 those months are recomputed, from the merged inputs, and only their
-exported outputs are replaced; the other months are neither read nor
-written. The stored inputs are replaced by new versions atomically, and the
-delivery id is recorded so that applying it again changes nothing.
+exported outputs are replaced. The telemetry and the outputs of other months are
+neither read nor written.
 """
 
 from __future__ import annotations
 
-import json
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobloom.operators.delta import affected_months, upsert_job_records
-from jobloom.plans.restructure import month_filter, restructure_all_months, write_months
+from jobloom.plans.exports import finished_months, write_months
+from jobloom.plans.restructure import month_filter, restructure_all_months
 from jobloom.schema import HOST_DATA_SCHEMA, JOB_DATA_SCHEMA, TELEMETRY_COLUMNS
-from jobloom.sources import fs, lake
+from jobloom.sources import lake
+from jobloom.sources.layout import with_month_columns
+
+MONTH = ["year", "month"]
 
 
 def merged_inputs(host: DataFrame, jobs: DataFrame, host_delta: DataFrame,
@@ -38,46 +43,42 @@ def incremental_rows(host: DataFrame, jobs: DataFrame, host_delta: DataFrame,
     return restructure_all_months(h, j)
 
 
+def store_inputs(spark: SparkSession, store_dir: str, host: DataFrame, jobs: DataFrame) -> None:
+    """Store telemetry, by month, and accounting as the first or next version of their tables."""
+    lake.publish_version(spark, f"{store_dir}/host_data", with_month_columns(host), MONTH)
+    lake.publish_version(spark, f"{store_dir}/job_data", jobs)
+
+
 def apply_delivery_and_restructure(spark: SparkSession, store_dir: str, out_dir: str,
                                    delivery_id: str, host_delta: DataFrame,
                                    jobs_delta: DataFrame) -> list[tuple[int, int]]:
-    """Merge a delivery into the stored inputs and rewrite the affected months.
+    """Add a delivery to the stored tables and redo the exported months it affects.
 
-    ``store_dir`` holds versioned ``host_data`` and ``job_data`` tables (see
-    :mod:`jobloom.sources.lake`). Returns the months rewritten; an already
-    applied delivery returns an empty list and writes nothing. Every affected
-    month's output is replaced, by an empty (header-only) output when the
-    month no longer has rows.
+    ``store_dir`` holds what :func:`store_inputs` wrote. Delivered readings are added
+    as files of their own months, and only the affected months' files are read again.
+    Accounting, which is far smaller, is replaced as a whole. Returns the
+    months redone: none if the delivery was applied before. An affected month that has no more
+    rows gets an empty output.
 
-    The affected months are recorded before any table changes, so a run
-    stopped at any step and started again rewrites the same months.
+    Every step is recorded together with what it publishes. A run that was stopped at any
+    point and is started again goes on with the first step that is missing.
     """
     host_root, jobs_root = f"{store_dir}/host_data", f"{store_dir}/job_data"
-    if lake.is_applied(spark, jobs_root, delivery_id):
-        return []
-    pending = f"{jobs_root}/_pending/{delivery_id}"
-    recorded = fs.read_text(spark, pending)
-    if recorded is None:
-        jobs = lake.read_current(spark, jobs_root, JOB_DATA_SCHEMA)
-        months = affected_months(jobs, host_delta, jobs_delta)
-        fs.make_dirs(spark, f"{jobs_root}/_pending")
-        fs.write_text(spark, pending, json.dumps(sorted(months)))
-        recorded = fs.read_text(spark, pending)
-    months = [tuple(m) for m in json.loads(recorded)]
-    if not lake.is_applied(spark, host_root, delivery_id):
+    lake.append_delivery(spark, host_root, delivery_id, with_month_columns(host_delta), MONTH)
+    lake.apply_delivery(spark, jobs_root, delivery_id, upsert_job_records, jobs_delta, JOB_DATA_SCHEMA)
+    applied = lake.made_by(spark, jobs_root, delivery_id)
+    before = next(v for v in lake.versions(spark, jobs_root) if v.number == applied.number - 1)
+    affected = affected_months(lake.read_version(spark, jobs_root, before, JOB_DATA_SCHEMA), host_delta,
+                               jobs_delta)
+    months = sorted(set(affected) - finished_months(spark, out_dir, delivery_id))
+    if months:
         host = lake.read_current(spark, host_root, HOST_DATA_SCHEMA)
-        hv = lake.publish_version(spark, host_root, host.select(*TELEMETRY_COLUMNS).unionByName(
-            host_delta.select(*TELEMETRY_COLUMNS)))
-        lake.mark_applied(spark, host_root, delivery_id, hv)
-    jobs = lake.read_current(spark, jobs_root, JOB_DATA_SCHEMA)
-    jv = lake.publish_version(spark, jobs_root, upsert_job_records(jobs, jobs_delta))
-    host = lake.read_current(spark, host_root, HOST_DATA_SCHEMA)
-    jobs = lake.read_current(spark, jobs_root, JOB_DATA_SCHEMA)
-    wide = restructure_all_months(host.where(month_filter("time", months)),
-                                  jobs.where(month_filter("submit_time", months)))
-    write_months(spark, wide, out_dir, months)
-    lake.mark_applied(spark, jobs_root, delivery_id, jv)
-    return sorted(months)
+        jobs = lake.read_current(spark, jobs_root, JOB_DATA_SCHEMA)
+        of_months = reduce(or_, [(F.col("year") == y) & (F.col("month") == m) for y, m in months])
+        wide = restructure_all_months(host.where(of_months).drop(*MONTH),
+                                      jobs.where(month_filter("submit_time", months)))
+        write_months(spark, wide, out_dir, months, run=delivery_id)
+    return months
 
 
 def restructure_incremental_months_sql(all_months_sql: str) -> str:

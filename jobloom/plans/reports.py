@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import month_of, valid_value, year_of
 from jobloom.operators.align import MONTH_KEY, _jobs_by_month, enrich_with_jobs, sample_readings
+from jobloom.operators.joins import group_apart
 from jobloom.operators.prepare import dedup_jobs
 from jobloom.schema import REQUIRED_EVENTS, SAMPLE_KEY
 
 
 def job_record_counts(jobs: DataFrame) -> DataFrame:
     """Number of distinct single-host records per (jid, submit year, submit month)."""
-    return dedup_jobs(_jobs_by_month(jobs)).groupBy(*MONTH_KEY).agg(
-        F.count(F.lit(1)).alias("n_jobs"))
+    return group_apart(dedup_jobs(_jobs_by_month(jobs)), MONTH_KEY, F.count(F.lit(1)).alias("n_jobs"))
 
 
 def wide_row_multiplicity(host: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from jobloom.operators.align import align_block_cpu as _align_block_cpu
 from jobloom.operators.align import enrich_with_jobs as _enrich
 from jobloom.operators.align import split_by_metric as _split
 from jobloom.operators.graph import host_components as _host_components
-from jobloom.plans import compare, release, reports, restructure
+from jobloom.plans import compare, exports, release, reports, restructure
 from jobloom.plans.incremental import incremental_rows, merged_inputs
 from jobloom.schema import HOST_DATA_SCHEMA, JOB_DATA_SCHEMA, WIDE_COLUMNS
 from jobloom.session import new_scratch_dir
@@ -89,7 +89,7 @@ def split_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_block_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _align_block_cpu(_enrich(*_hj(spark, data_dir)))
+    return _align_block_cpu(*_hj(spark, data_dir))
 
 
 def discover_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +108,11 @@ def restructure_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restructure_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows a stopped-and-resumed all-months export ends with (same as one run)."""
-    return restructure.restructure_all_months(*_hj(spark, data_dir))
+    """Export all months so that the run could be stopped anywhere, and read what it stored."""
+    h, j = _hj(spark, data_dir)
+    out = new_scratch_dir(spark, "months")
+    exports.export_all_months_resumable(spark, h, j, out, form="parquet")
+    return exports.read_months(spark, out, "parquet", restructure.restructure_all_months(h, j).schema)
 
 
 def csv_export(spark: SparkSession, data_dir: str, year: int = restructure.DEFAULT_YEAR,
@@ -155,7 +158,7 @@ def publish_anonymized_release(spark: SparkSession, data_dir: str,
                                secret: bytes | None = None) -> DataFrame:
     """All wide rows under pseudonyms. Without a secret, no other release shares them."""
     return release.with_pseudonyms(restructure_all_months(spark, data_dir),
-                                   secret or secrets.token_bytes(32))
+                                   secrets.token_bytes(32) if secret is None else secret)
 
 
 def restructure_month_diff(spark: SparkSession, data_dir: str) -> DataFrame:

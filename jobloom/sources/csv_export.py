@@ -1,9 +1,7 @@
 """CSV sinks for the wide table.
 
-Each month is written as ``{M}_{Y}_full_merged.csv`` (month not
-zero-padded). On Spark that name is a directory of part files written in
-parallel, each part with the 42-column header; nothing is funnelled through
-one task. Values are first rendered as text (see
+Part files are written in parallel, each with the 42-column header; nothing is
+funnelled through one task. Values are first rendered as text (see
 :mod:`jobloom.functions.render`) and written with double-quote escaping and
 no trimming, so padded strings survive and an empty string differs from
 NULL.
@@ -23,22 +21,19 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Options that read the text back with the same quoting; an unused NULL
-# spelling keeps empty strings apart from NULLs.
+# Options that read the text back with the same quoting. NULL is an empty field and an empty
+# text a quoted one; a spelling of NULL that no text has keeps the two apart.
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "nullValue": "\u0001",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def month_file_name(year: int, month: int) -> str:
-    return f"{int(month)}_{int(year)}_full_merged.csv"
-
-
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Render ``df`` as text and write it as CSV with a header to ``path``."""
     render_text(df).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)

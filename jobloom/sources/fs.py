@@ -2,12 +2,15 @@
 
 Paths may be local, HDFS or object-store URIs; the calls go through the
 session's Hadoop configuration, so they behave the same on a laptop and a
-cluster. Only metadata actions live here (exists, list, rename, marker
-files); data is always read and written by Spark itself.
+cluster. Only metadata actions live here (exists, list, small text files); data
+is always read and written by Spark itself.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -36,30 +39,31 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomic rename on file systems that support it (HDFS, local)."""
-    fs, s = _fs_and_path(spark, src)
-    _, d = _fs_and_path(spark, dst)
-    parent = d.getParent()
-    if parent is not None:
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
-
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file that appears whole, unless ``path`` exists.
 
-def write_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small marker file atomically: write a hidden name, then rename.
-
-    Markers are never overwritten; returns False when ``path`` already exists.
+    The text is written under a hidden name, which then gets its final name in
+    a rename that never replaces a file. Of several writers exactly one gets True.
     """
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        return False
+    fs, target = _fs_and_path(spark, path)
     jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{id(text)}.tmp")
-    out = fs.create(tmp, True)
+    fs.mkdirs(target.getParent())
+    hidden = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(hidden, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    return bool(fs.rename(tmp, p))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    choices = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    try:
+        context.rename(fs.makeQualified(hidden), fs.makeQualified(target),
+                       spark.sparkContext._gateway.new_array(choices, 0))
+    except Py4JJavaError as error:
+        fs.delete(hidden, False)
+        if fs.exists(target):
+            return False
+        raise error
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

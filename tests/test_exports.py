@@ -5,23 +5,26 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from conftest import assert_same_frames
 from pyspark.sql import functions as F
 
 from jobloom.functions.render import render_text
 from jobloom.operators.delta import merge_telemetry_delta
 from jobloom.operators.quality import validate_jobs, validate_telemetry, write_validated
-from jobloom.plans.incremental import apply_delivery_and_restructure, merged_inputs
-from jobloom.plans.restructure import (
+from jobloom.plans.exports import (
     export_all_months,
     export_all_months_resumable,
     export_month,
     finished_months,
-    restructure_all_months,
-    restructure_month,
+    month_paths,
+    read_months,
+    write_months,
 )
+from jobloom.plans.incremental import apply_delivery_and_restructure, merged_inputs, store_inputs
+from jobloom.plans.restructure import month_filter, restructure_all_months, restructure_month
 from jobloom.schema import HOST_DATA_SCHEMA, WIDE_COLUMNS
-from jobloom.sources import lake
+from jobloom.sources import fs, lake
 from jobloom.sources.csv_export import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, write_csv
 from jobloom.sources.layout import (
     layout_telemetry_by_month,
@@ -44,6 +47,11 @@ def _tmp():
     return tempfile.mkdtemp(prefix="jobloom-out-")
 
 
+def _as_text(wide):
+    """What a CSV export of wide rows reads back as."""
+    return render_text(wide).withColumns({c: F.col(c).cast("int") for c in ("year", "month")})
+
+
 def test_array_and_timestamp_spelling(spark):
     # Made-up host names that exercise every quoting rule of array literals.
     df = spark.createDataFrame(
@@ -80,12 +88,13 @@ def test_month_export_replaces_and_skips_empty_months(spark, sf_small):
     out = _tmp()
     assert export_month(spark, h, j, 1999, 1, out) is None
     assert os.listdir(out) == []
+    first = export_month(spark, h, j, 2022, 9, out)
     path = export_month(spark, h, j, 2022, 9, out)
-    assert path.endswith("/9_2022_full_merged.csv")
-    export_month(spark, h, j, 2022, 9, out)
+    assert os.listdir(out) == ["9_2022_full_merged.csv"] and first != path
     back = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     assert back.columns == WIDE_COLUMNS
-    assert back.count() == restructure_month(h, j, 2022, 9).count()
+    assert_same_frames(back, render_text(restructure_month(h, j, 2022, 9)))
+    assert_same_frames(read_months(spark, out).select(*WIDE_COLUMNS), back)
 
 
 def test_all_months_export_one_output_per_month(spark, sf_small):
@@ -93,50 +102,85 @@ def test_all_months_export_one_output_per_month(spark, sf_small):
     out = _tmp()
     months = export_all_months(spark, h, j, out)
     wide = restructure_all_months(h, j)
-    expected = {(r["year"], r["month"]): r["count"] for r in wide.groupBy("year", "month")
-                .count().collect()}
-    assert set(months) == set(expected)
-    for (y, m), n in expected.items():
-        part = spark.read.options(**CSV_READ_OPTIONS).csv(f"{out}/{m}_{y}_full_merged.csv")
-        assert part.count() == n
+    assert set(months) == {(r["year"], r["month"]) for r in wide.select("year", "month").distinct().collect()}
+    assert sorted(os.listdir(out)) == sorted(f"{m}_{y}_full_merged.csv" for y, m in months)
+    assert_same_frames(read_months(spark, out), _as_text(wide))
 
 
-def test_resume_after_stop_gives_one_complete_copy(spark, sf_small):
+def test_resume_after_a_stop_at_any_step(spark, sf_small, monkeypatch):
     h, j = read_host_data(spark, sf_small), read_job_data(spark, sf_small)
-    out = _tmp()
-    # A first attempt that only got through the first half of 2022.
-    first_half = (F.col("time") < F.lit(datetime(2022, 7, 1)).cast("timestamp_ntz"))
-    done = export_all_months_resumable(spark, h.where(first_half), j, out)
-    assert done and all((y, m) < (2022, 7) for y, m in done)
-    rest = export_all_months_resumable(spark, h, j, out)
-    assert not set(rest) & set(done)
-    assert export_all_months_resumable(spark, h, j, out) == []
-    assert not [n for n in os.listdir(out) if not n.endswith("_full_merged.csv")]
     wide = restructure_all_months(h, j)
-    assert finished_months(spark, out) == {(r["year"], r["month"]) for r in
-                                           wide.select("year", "month").distinct().collect()}
-    back = spark.read.options(**CSV_READ_OPTIONS).csv(f"{out}/*_full_merged.csv")
-    assert back.count() == wide.count()
+    months = {(r["year"], r["month"]) for r in wide.select("year", "month").distinct().collect()}
+    out = _tmp()
+    publish, write_batch = lake.publish, lake.write_batch
+    calls = []
+
+    def stop(action, at):
+        def run(*args):
+            calls.append(at)
+            if len(calls) == at:
+                raise KeyboardInterrupt
+            return action(*args)
+        return run
+
+    def export():
+        calls.clear()
+        return export_all_months_resumable(spark, h, j, out, form="parquet")
+
+    # Stopped before the first month is written, then between writing a month and publishing it.
+    for name, action, at in [("write_batch", write_batch, 1), ("publish", publish, 3)]:
+        monkeypatch.setattr(lake, name, stop(action, at))
+        with pytest.raises(KeyboardInterrupt):
+            export()
+        monkeypatch.setattr(lake, name, action)
+    assert len(finished_months(spark, out, "first", "parquet")) == 2
+    partial = read_months(spark, out, "parquet", wide.schema)
+    seen = {(r["year"], r["month"]) for r in partial.select("year", "month").distinct().collect()}
+    assert_same_frames(partial, wide.where(month_filter("time_block", seen)))
+    rest = export()
+    assert len(rest) >= len(months) - 2
+    assert_same_frames(read_months(spark, out, "parquet", wide.schema), wide)
+    # Months without rows are finished too, so nothing is left to do.
+    assert export() == []
+    assert set(month_paths(spark, out, "parquet")) >= months
 
 
-def test_incremental_apply_rewrites_affected_months_once(spark, sf_small):
+def test_incremental_apply_touches_affected_months_only(spark, sf_small, monkeypatch):
     h, j = read_host_data(spark, sf_small), read_job_data(spark, sf_small)
-    hd, jd = read_host_data_delta(spark, sf_small), read_job_data_delta(spark, sf_small)
+    # One month's delivery.
+    hd = read_host_data_delta(spark, sf_small).where(month_filter("time", [(2023, 3)]))
+    jd = read_job_data_delta(spark, sf_small).where(month_filter("submit_time", [(2023, 3)]))
     store, out = _tmp(), _tmp()
-    lake.publish_version(spark, f"{store}/host_data", h)
-    lake.publish_version(spark, f"{store}/job_data", j)
+    store_inputs(spark, store, h, j)
     export_all_months(spark, h, j, out)
+
+    def files(folder):
+        return {p: os.path.getmtime(p) for p in glob.glob(f"{folder}/**", recursive=True)
+                if os.path.isfile(p)}
+
+    before = files(store) | files(out)
+    publish = lake.publish
+    for step in (1, 2, 3):  # stopped while publishing telemetry, then accounting, then a month
+        def stop(spark, root, *args, **kwargs):
+            if step == {"host_data": 1, "job_data": 2}.get(os.path.basename(root), 3):
+                raise KeyboardInterrupt
+            return publish(spark, root, *args, **kwargs)
+        monkeypatch.setattr(lake, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            apply_delivery_and_restructure(spark, store, out, "delivery-1", hd, jd)
+    monkeypatch.setattr(lake, "publish", publish)
     months = apply_delivery_and_restructure(spark, store, out, "delivery-1", hd, jd)
-    assert months
+    assert (2023, 3) in months
+    after = files(store) | files(out)
+    assert before.items() <= after.items()
+    added = {os.path.relpath(p, out).split("/")[0] for p in set(files(out)) - set(before)}
+    assert added == {f"{m}_{y}_full_merged.csv" for y, m in months}
     new_h, new_j = merged_inputs(h, j, hd, jd)
-    wide = restructure_all_months(new_h, new_j)
-    for y, m in months:
-        part = spark.read.options(**CSV_READ_OPTIONS).csv(f"{out}/{m}_{y}_full_merged.csv")
-        assert part.count() == wide.where((F.col("year") == y) & (F.col("month") == m)).count()
-    before = sorted(os.listdir(out))
+    stored = lake.read_current(spark, f"{store}/host_data", HOST_DATA_SCHEMA)
+    assert_same_frames(stored.select(*h.columns), new_h)
+    assert_same_frames(read_months(spark, out), _as_text(restructure_all_months(new_h, new_j)))
     assert apply_delivery_and_restructure(spark, store, out, "delivery-1", hd, jd) == []
-    assert sorted(os.listdir(out)) == before
-    assert lake.current_version(spark, f"{store}/host_data") == 2
+    assert files(store) | files(out) == after
 
 
 def test_lake_delivery_is_applied_once(spark, sf_small):
@@ -152,6 +196,24 @@ def test_lake_delivery_is_applied_once(spark, sf_small):
     assert merge_telemetry_delta(merged, hd).count() == merged.count()
 
 
+def test_writers_that_meet_lose_nothing(spark):
+    root = _tmp() + "/t"
+    rows = spark.range(3)
+    lake.publish_version(spark, root, rows)
+
+    def merge(stored, delivery):
+        # Another writer gets in between the first time.
+        if lake.made_by(spark, root, "other") is None:
+            lake.append_delivery(spark, root, "other", spark.range(10, 12))
+        return stored.unionByName(delivery)
+
+    assert lake.apply_delivery(spark, root, "own", merge, spark.range(20, 21), rows.schema) == 3
+    found = lake.read_current(spark, root, rows.schema)
+    assert sorted(r["id"] for r in found.collect()) == [0, 1, 2, 10, 11, 20]
+    assert not fs.create_text(spark, f"{root}/_versions/000001", "taken")
+    assert len(lake.versions(spark, root)) == 3 and len(lake.unused_batches(spark, root)) == 3
+
+
 def test_validation_tables_partition_the_input(spark, odd_dir):
     h, cat = read_host_data(spark, odd_dir), read_metric_catalog(spark, odd_dir)
     out = _tmp() + "/t"
@@ -203,22 +265,13 @@ def test_clean_rerun_leaves_no_earlier_rows(spark):
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
 
 
-def test_restart_replaces_an_unfinished_month(spark, sf_small):
-    h, j = read_host_data(spark, sf_small), read_job_data(spark, sf_small)
+def test_empty_texts_and_nulls_of_an_export_differ(spark, sf_small):
+    wide = restructure_all_months(read_host_data(spark, sf_small), read_job_data(spark, sf_small)).limit(40)
+    # Made-up job names: an empty one and a missing one.
+    named = wide.withColumn("jobname_block", F.lit("")).withColumn("jobname_cpuuser", F.lit(None).cast("string"))
     out = _tmp()
-    months = export_all_months_resumable(spark, h, j, out)
-    y, m = months[len(months) // 2]
-    unfinished = f"{out}/{m}_{y}_full_merged.csv"
-    os.remove(f"{unfinished}/_SUCCESS")  # as a stopped write leaves it
-    with open(f"{unfinished}/part-stopped.csv", "w") as f:
-        f.write("half a line")
-    assert export_all_months_resumable(spark, h, j, out) == [(y, m)]
-    back = spark.read.options(**CSV_READ_OPTIONS).csv(unfinished)
-    want = restructure_month(h, j, y, m)
-    assert "part-stopped.csv" not in os.listdir(unfinished)
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(
-        map(tuple, render_text(want).select([F.col(c).cast("string") for c in want.columns])
-            .collect()), key=str)
+    write_months(spark, named, out)
+    assert {(r["jobname_block"], r["jobname_cpuuser"]) for r in read_months(spark, out).collect()} == {("", None)}
 
 
 def test_csv_write_options_are_database_like():

@@ -4,17 +4,21 @@ one month read from month folders, and shuffled joins when accounting is too lar
 import contextlib
 import io
 
+import pytest
 from conftest import assert_same_frames, assert_same_rows, duck
 from pyspark.sql import functions as F
 
+from jobloom import runs
 from jobloom.operators.align import enrich_with_jobs
 from jobloom.plans.restructure import (
     RESTRUCTURE_ALL_MONTHS_SQL,
     restructure_all_months,
     restructure_month,
 )
-from jobloom.plans.reports import ENRICH_WITH_JOBS_SQL
+from jobloom.plans.reports import ENRICH_WITH_JOBS_SQL, wide_row_multiplicity
 from jobloom.operators.prepare import filter_telemetry_month
+from jobloom.operators.quality import samples_outside_job_window
+from jobloom.schema import JOB_DATA_SCHEMA, REQUIRED_EVENTS
 from jobloom.sources.layout import layout_telemetry_by_month, read_month_partitioned
 from jobloom.sources.tables import read_host_data, read_job_data
 
@@ -64,7 +68,6 @@ def test_shuffled_join_when_accounting_is_large(spark, sf_mid):
 
 
 def test_shuffled_joins_keep_anti_semi_and_left_joins_exact(spark, odd_dir):
-    from jobloom import runs
     from jobloom.operators.quality import ORPHAN_SAMPLES_SQL, UNIT_CONSISTENCY_SQL
     from jobloom.plans.reports import DISCOVER_METRICS_SQL, INCOMPLETE_SAMPLE_KEYS_SQL
 
@@ -80,6 +83,48 @@ def test_shuffled_joins_keep_anti_semi_and_left_joins_exact(spark, odd_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.mark.parametrize("job", [restructure_all_months, wide_row_multiplicity,
+                                 samples_outside_job_window])
+def test_a_hot_job_is_split(spark, sf_mid, job):
+    # Made-up telemetry, most of it from one job in one month.
+    events = F.array(*[F.lit(e) for e in REQUIRED_EVENTS])
+    host = spark.range(0, 40000, numPartitions=8).select(
+        F.timestamp_add("SECOND", F.col("id"), F.lit("2022-09-02").cast("timestamp_ntz")).alias("time"),
+        F.lit("cn1").alias("host"), F.when(F.col("id") % 20 > 0, "1").otherwise(
+            F.col("id").cast("string")).alias("jid"), F.explode(events).alias("event"),
+        F.lit("u").alias("unit"), F.rand(1).alias("value"))
+    start = F.lit("2022-09-01").cast("timestamp_ntz")
+    jobs = spark.range(0, 40000, 1).select(F.col("id").cast("string").alias("jid"), *[
+        (start if f.name.endswith("_time") else F.array(F.lit("cn1")) if f.name == "host_list"
+         else F.lit(None).cast(f.dataType)).alias(f.name) for f in JOB_DATA_SCHEMA.fields[1:]])
+    if job is samples_outside_job_window:  # a job of all months is hot here as it is
+        host, jobs = read_host_data(spark, sf_mid), read_job_data(spark, sf_mid)
+    # Low limits, so that the test's few rows count as skewed; no side may be broadcast.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.0",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        df = job(host, jobs)
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+
+
+def test_orphans_are_counted_before_a_shuffled_join(spark, sf_small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = _plan(runs.orphan_samples(spark, sf_small)).split("(1)")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert tree.index("SortMergeJoin") < tree.index("HashAggregate")
+
+
 def test_one_month_reads_one_month_folder(spark, sf_small, tmp_path):
     host, jobs = read_host_data(spark, sf_small), read_job_data(spark, sf_small)
     layout_telemetry_by_month(host, f"{tmp_path}/months")

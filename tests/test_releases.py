@@ -5,9 +5,10 @@ from conftest import assert_same_frames
 from pyspark.sql import functions as F
 
 from jobloom.operators.repair import repair_telemetry, write_repaired_telemetry
-from jobloom.plans.compare import export_diff, read_csv_export, write_changed_rows
+from jobloom.plans.compare import export_diff, write_changed_rows
+from jobloom.plans.exports import export_all_months, read_months
 from jobloom.plans.release import publish_release, with_pseudonyms
-from jobloom.plans.restructure import export_all_months, restructure_all_months
+from jobloom.plans.restructure import restructure_all_months
 from jobloom.sources.tables import read_host_data, read_job_data, read_metric_catalog, read_table
 
 # Made up for the test.
@@ -56,7 +57,7 @@ def test_equal_names_share_a_pseudonym_and_others_do_not(spark):
 
 def test_stored_exports_are_compared_with_copies(spark, tables, wide, tmp_path):
     export_all_months(spark, *tables, str(tmp_path / "csv"))
-    before = read_csv_export(spark, str(tmp_path / "csv"))
+    before = read_months(spark, str(tmp_path / "csv"))
     assert before.count() == wide.count()
     assert export_diff(before, before).where("n_added + n_removed > 0").isEmpty()
     one = before.orderBy(*before.columns).limit(1)
