@@ -149,11 +149,6 @@ def layout_telemetry_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_month_columns(read_host_data(spark, data_dir))
 
 
-def ingest_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stand-in for the database copy: the telemetry source table, row for row."""
-    return read_host_data(spark, data_dir)
-
-
 def publish_anonymized_release(spark: SparkSession, data_dir: str,
                                secret: bytes | None = None) -> DataFrame:
     """All wide rows under pseudonyms. Without a secret, no other release shares them."""

@@ -1,84 +1,74 @@
-"""Parallel ingest of the telemetry and accounting tables from a relational database.
+"""Parallel copy of the telemetry and accounting tables from a relational database.
 
-Each table is read in ``num_slices`` parallel slices over a numeric or
-timestamp column: Spark's partitioned JDBC reader splits [lower, upper]
-into equal strides, sends one ``WHERE`` range per task and adds
-``OR column IS NULL`` to the first slice, so rows with a NULL split column
-are read exactly once. Bounds come from one ``MIN``/``MAX`` query pushed to
-the database. Credentials are passed in by the caller and never stored.
+A table is read in slices of a time column. Every slice is a condition that the
+database evaluates for one task; together they cover each row exactly once, rows without a
+time included. Credentials come from the caller and are never stored.
 
-The copy is written as a new version of a lake table (see
-:mod:`jobloom.sources.lake`), so readers switch to it atomically.
+The copy becomes a new version of a lake table (see :mod:`jobloom.sources.lake`), so
+readers switch to it at once.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobloom.schema import HOST_DATA_SCHEMA, JOB_DATA_SCHEMA
 from jobloom.sources import lake
 
+# The time column that each table is sliced by.
+SLICED_BY = {"host_data": (HOST_DATA_SCHEMA, "time"), "job_data": (JOB_DATA_SCHEMA, "submit_time")}
 
-def _options(url: str, user: str | None, password: str | None, driver: str | None,
-             fetch_size: int) -> dict[str, str]:
-    opts = {"url": url, "fetchsize": str(fetch_size)}
-    if user is not None:
-        opts["user"] = user
-    if password is not None:
-        opts["password"] = password
-    if driver:
-        opts["driver"] = driver
-    return opts
+# Reads the rows of a table that meet any of some conditions, each in a task of its own.
+ReadSlices = Callable[[str, list[str]], DataFrame]
 
 
-def split_bounds(spark: SparkSession, table: str, column: str, options: dict[str, str]):
-    """(min, max) of ``column`` in ``table``, computed by the database."""
-    q = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-    row = spark.read.format("jdbc").options(**options).option("dbtable", q).load().first()
-    return row["lo"], row["hi"]
+def time_slices(column: str, first: dt.datetime | None, last: dt.datetime | None, n: int) -> list[str]:
+    """At most ``n`` SQL conditions, of which every row of a table meets exactly one.
 
+    They cut the time from ``first`` to ``last`` in equal parts. The outer ones are open, so rows
+    that arrive after the bounds were read are copied too.
+    """
+    if first is None or last is None or n < 2 or first == last:
+        return ["1 = 1"]
+    cuts = sorted({first + (last - first) * i / n for i in range(1, n)})
+    limits = [f"TIMESTAMP '{cut:%Y-%m-%d %H:%M:%S.%f}'" for cut in cuts]
+    inner = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(limits, limits[1:])]
+    return [f"{column} < {limits[0]} OR {column} IS NULL", *inner, f"{column} >= {limits[-1]}"]
 
-def read_table_parallel(spark: SparkSession, url: str, table: str, split_column: str,
-                        schema: StructType, *, num_slices: int = 64, user: str | None = None,
-                        password: str | None = None, driver: str | None = None,
-                        fetch_size: int = 10_000) -> DataFrame:
-    """Read ``table`` with ``num_slices`` parallel range queries on ``split_column``.
 
-    The result is cast to the declared ``schema`` (column order and types),
-    so downstream jobs see the same columns as from the Parquet tables.
-    """
-    opts = _options(url, user, password, driver, fetch_size)
-    lo, hi = split_bounds(spark, table, split_column, opts)
-    reader = spark.read.format("jdbc").options(**opts).option("dbtable", table)\
-        .option("preferTimestampNTZ", "true")
-    if lo is None or hi is None or lo == hi:
-        df = reader.load()
-    else:
-        df = (reader.option("partitionColumn", split_column)
-              .option("lowerBound", str(lo)).option("upperBound", str(hi))
-              .option("numPartitions", str(num_slices)).load())
-    lower = {c.lower(): c for c in df.columns}
-    return df.select([df[lower[f.name.lower()]].cast(f.dataType).alias(f.name)
-                      for f in schema.fields])
-
-
-def ingest_from_database(spark: SparkSession, url: str, lake_dir: str, *,
-                         user: str | None = None, password: str | None = None,
-                         driver: str | None = None, num_slices: int = 64,
-                         host_table: str = "host_data", job_table: str = "job_data") -> dict:
-    """Copy telemetry and accounting into versioned lake tables; returns the versions.
-
-    Telemetry is split on ``time`` and accounting on ``submit_time``; every
-    source row is copied once, duplicates and NULLs included.
+def copy_tables(spark: SparkSession, read_slices: ReadSlices, lake_dir: str,
+                num_slices: int = 64) -> dict[str, int]:
+    """Copy both tables into versioned lake tables; returns the versions.
+
+    Every source row is copied once, copies and NULLs included, and cast to the declared types.
     """
-    host = read_table_parallel(spark, url, host_table, "time", HOST_DATA_SCHEMA,
-                               num_slices=num_slices, user=user, password=password,
-                               driver=driver)
-    jobs = read_table_parallel(spark, url, job_table, "submit_time", JOB_DATA_SCHEMA,
-                               num_slices=max(1, num_slices // 8), user=user,
-                               password=password, driver=driver)
-    return {
-        "host_data": lake.publish_version(spark, f"{lake_dir}/host_data", host),
-        "job_data": lake.publish_version(spark, f"{lake_dir}/job_data", jobs),
-    }
+    versions = {}
+    for table, (schema, column) in SLICED_BY.items():
+        first, last = read_slices(table, ["1 = 1"]).agg(F.min(column), F.max(column)).first()
+        rows = read_slices(table, time_slices(column, first, last, num_slices))
+        versions[table] = lake.publish_version(spark, f"{lake_dir}/{table}", _typed(rows, schema))
+    return versions
+
+
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    names = {c.lower(): c for c in rows.columns}
+    return rows.select([F.col(names[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def ingest_from_database(spark: SparkSession, url: str, lake_dir: str, *, user: str | None = None,
+                         password: str | None = None, driver: str | None = None,
+                         num_slices: int = 64, fetch_size: int = 10_000) -> dict[str, int]:
+    """Copy ``host_data`` and ``job_data`` from the database at a JDBC ``url``."""
+    given = {"user": user, "password": password, "driver": driver, "fetchsize": str(fetch_size),
+             "preferTimestampNTZ": "true"}
+    options = {key: value for key, value in given.items() if value is not None}
+
+    def read_slices(table: str, conditions: list[str]) -> DataFrame:
+        return spark.read.jdbc(url, table, predicates=conditions, properties=options)
+
+    return copy_tables(spark, read_slices, lake_dir, num_slices)
