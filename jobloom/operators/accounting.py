@@ -44,7 +44,8 @@ def chosen_job_records(jobs: DataFrame) -> DataFrame:
     return best.select("jid", "_best.rec.*").select(*jobs.columns)
 
 
-def _hours(df: DataFrame) -> DataFrame:
+def usage_hours(df: DataFrame) -> DataFrame:
+    """Records that count as usage, with the hours from start to end."""
     ok = (F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
           & F.col("ncores").isNotNull() & F.col("ngpus").isNotNull()
           & (F.col("end_time") >= F.col("start_time")))
@@ -53,7 +54,7 @@ def _hours(df: DataFrame) -> DataFrame:
 
 def account_monthly_usage(jobs: DataFrame) -> DataFrame:
     """Core-hours and GPU-hours charged to accounts per month of job start."""
-    return (_hours(chosen_job_records(jobs))
+    return (usage_hours(chosen_job_records(jobs))
             .groupBy("account", year_of("start_time").alias("year"),
                      month_of("start_time").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_jobs"),
@@ -63,7 +64,7 @@ def account_monthly_usage(jobs: DataFrame) -> DataFrame:
 
 def top_users_by_core_hours(jobs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` heaviest users per month of job start by core-hours."""
-    per_user = (_hours(chosen_job_records(jobs)).where(F.col("username").isNotNull())
+    per_user = (usage_hours(chosen_job_records(jobs)).where(F.col("username").isNotNull())
                 .groupBy("username", year_of("start_time").alias("year"),
                          month_of("start_time").alias("month"))
                 .agg(F.sum(F.col("ncores") * F.col("hours")).alias("core_hours")))
@@ -211,7 +212,7 @@ SELECT * EXCLUDE (rk) FROM (
   FROM (SELECT DISTINCT * FROM job_data WHERE jid IS NOT NULL)) WHERE rk = 1
 """
 
-_HOURS_SQL = f"""
+USAGE_HOURS_SQL = f"""
 SELECT *, epoch_us(end_time - start_time) / 3600e6 AS hours FROM ({_CHOSEN_SQL})
 WHERE start_time IS NOT NULL AND end_time IS NOT NULL AND ncores IS NOT NULL
   AND ngpus IS NOT NULL AND end_time >= start_time
@@ -221,7 +222,7 @@ ACCOUNT_MONTHLY_USAGE_SQL = f"""
 SELECT account, CAST(year(start_time) AS INTEGER) AS year,
        CAST(month(start_time) AS INTEGER) AS month, count(*) AS n_jobs,
        sum(ncores * hours) AS core_hours, sum(ngpus * hours) AS gpu_hours
-FROM ({_HOURS_SQL}) GROUP BY ALL
+FROM ({USAGE_HOURS_SQL}) GROUP BY ALL
 """
 
 TOP_USERS_BY_CORE_HOURS_SQL = f"""
@@ -230,7 +231,7 @@ SELECT year, month, CAST(rank AS INTEGER) AS rank, username, core_hours FROM (
                                username ASC) AS rank
   FROM (SELECT username, CAST(year(start_time) AS INTEGER) AS year,
                CAST(month(start_time) AS INTEGER) AS month, sum(ncores * hours) AS core_hours
-        FROM ({_HOURS_SQL}) WHERE username IS NOT NULL GROUP BY ALL))
+        FROM ({USAGE_HOURS_SQL}) WHERE username IS NOT NULL GROUP BY ALL))
 WHERE rank <= 10
 """
 

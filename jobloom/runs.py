@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from jobloom.functions.render import render_text
 from jobloom.models import hosts as host_models
 from jobloom.models import jobs as job_models
-from jobloom.operators import (accounting, approx, capacity, delta, prepare, quality, repair,
-                               rollups, series)
+from jobloom.operators import (accounting, approx, billing, capacity, delta, failures, load, prepare,
+                               quality, repair, rollups, series, summaries)
 from jobloom.operators.align import align_block_cpu as _align_block_cpu
 from jobloom.operators.align import enrich_with_jobs as _enrich
 from jobloom.operators.align import split_by_metric as _split
@@ -26,10 +26,11 @@ from jobloom.operators.graph import host_components as _host_components
 from jobloom.plans import compare, exports, release, reports, restructure
 from jobloom.plans.incremental import incremental_rows, merged_inputs
 from jobloom.schema import HOST_DATA_SCHEMA, JOB_DATA_SCHEMA, WIDE_COLUMNS
-from jobloom.session import new_scratch_dir
+from jobloom.session import new_scratch_dir, stored
 from jobloom.sources.fs import make_dirs
 from jobloom.sources.layout import with_month_columns
 from jobloom.streaming import jobs as sj
+from jobloom.streaming import silence
 from jobloom.sources.tables import (
     read_host_data,
     read_host_data_delta,
@@ -430,6 +431,14 @@ def stream_high_cpu_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sj.current_alerts(spark, f"{work}/store")
 
 
+def stream_silent_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_scratch_dir(spark, "stream-silence")
+    src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA)
+    sj.run_to_end(silence.start_silent_host_alerts(src, read_job_data(spark, data_dir), f"{work}/store",
+                                                   f"{work}/checkpoint"))
+    return silence.current_silences(spark, f"{work}/store")
+
+
 def stream_restructure(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_scratch_dir(spark, "stream-restructure")
     src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA)
@@ -441,6 +450,45 @@ def stream_restructure(spark: SparkSession, data_dir: str) -> DataFrame:
         *WIDE_COLUMNS, "year", "month")
 
 
+# --- failures, bills and load ---------------------------------------------------------------
+
+def node_failure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.node_failure_survival(read_job_data(spark, data_dir))
+
+
+def hosts_failing_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.hosts_failing_together(read_job_data(spark, data_dir))
+
+
+def retries_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.retries_after_failure(read_job_data(spark, data_dir))
+
+
+def account_usage_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.account_usage_corrections(read_job_data(spark, data_dir), read_job_data_delta(spark, data_dir))
+
+
+def cluster_core_hours_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.cluster_core_hours_monthly(*_hj(spark, data_dir), read_host_inventory(spark, data_dir))
+
+
+def telemetry_span_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one summary per month and metric, and answer every span of months from them."""
+    return summaries.span_statistics(stored(summaries.summarise_months(read_host_data(spark, data_dir)), "summaries"))
+
+
+def host_load_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.host_load_cycles(read_host_data(spark, data_dir))
+
+
+def host_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.host_load_changes(read_host_data(spark, data_dir))
+
+
+def similar_load_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.similar_load_curves(*_hj(spark, data_dir))
+
+
 # --- models ------------------------------------------------------------------------------
 
 def job_clustering_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

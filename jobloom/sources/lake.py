@@ -34,14 +34,21 @@ class Version:
     run: str | None
 
 
+# Versions read so far, by path; their files never change.
+_READ: dict[str, Version] = {}
+
+
+def _read_entry(spark: SparkSession, path: str) -> Version:
+    if path not in _READ:
+        entry = json.loads(fs.read_text(spark, path))
+        _READ[path] = Version(int(path.rpartition("/")[2]), tuple(entry["batches"]), entry["run"])
+    return _READ[path]
+
+
 def versions(spark: SparkSession, table_root: str) -> list[Version]:
     """All versions of a table, oldest first."""
     folder = f"{table_root.rstrip('/')}/_versions"
-    found = []
-    for name in fs.list_names(spark, folder):
-        if name.isdigit():
-            entry = json.loads(fs.read_text(spark, f"{folder}/{name}"))
-            found.append(Version(int(name), tuple(entry["batches"]), entry["run"]))
+    found = [_read_entry(spark, f"{folder}/{name}") for name in fs.list_names(spark, folder) if name.isdigit()]
     return sorted(found, key=lambda v: v.number)
 
 

@@ -5,6 +5,8 @@ micro-batches, so state carried across batches (dedup keys, window
 aggregates, per-job export state, touched series and months) is exercised.
 """
 
+from datetime import datetime
+
 import pytest
 from conftest import assert_same_frames
 
@@ -20,7 +22,8 @@ from jobloom.sources.tables import (
     read_job_data_delta,
 )
 from jobloom.schema import JOB_DATA_SCHEMA
-from jobloom.streaming import jobs
+from jobloom.sources import lake
+from jobloom.streaming import jobs, silence
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,3 +86,45 @@ def test_stream_alerts_equal_batch_runs(spark, data_dir):
 def test_stream_restructure_equals_batch(spark, data_dir):
     want = restructure_all_months(_all_telemetry(spark, data_dir), read_job_data(spark, data_dir))
     assert_same_frames(runs.stream_restructure(spark, data_dir), want)
+
+
+def test_silent_hosts_with_late_readings_and_a_restart(spark, tmp_path, monkeypatch):
+    # Made-up readings: host a is silent for three hours until a late reading halves the gap,
+    # b never reports, and c goes silent at the end.
+    def at(hour, minute=0):
+        return datetime(2022, 9, 1, hour, minute)
+
+    files = [[("a", at(1)), ("a", at(4)), ("c", at(1)), ("c", at(1, 30)), (None, at(9)), ("a", None)],
+             [("a", at(4, 30)), ("a", at(4))], [("a", at(2, 10)), ("a", at(5, 30))]]
+    nodes = [("1", at(1), at(4), ["a", None, "a"]), ("2", at(2), None, ["b", "c"]), ("2", at(3), None, None),
+             ("3", None, at(4), ["a"]), ("4", at(2), at(2), ["a"]), (None, at(1), at(4), ["b"])]
+    jobs_seen = spark.createDataFrame(nodes, "jid string, start_time timestamp_ntz, end_time timestamp_ntz, "
+                                             "host_list array<string>")
+    folder, store, checkpoint = (str(tmp_path / name) for name in ("in", "store", "checkpoint"))
+
+    def deliver(rows):
+        spark.createDataFrame(rows, "host string, time timestamp_ntz").coalesce(1).write.mode("append").parquet(folder)
+
+    def run():
+        stream = jobs.read_stream(spark, folder, spark.read.parquet(folder).schema)
+        jobs.run_to_end(silence.start_silent_host_alerts(stream, jobs_seen, store, checkpoint))
+        return sorted(tuple(r) for r in silence.current_silences(spark, store).collect())
+
+    assert silence.current_silences(spark, store).isEmpty()
+    deliver(files[0])
+    assert run() == [("1", "a", at(1), at(4)), ("2", "b", at(2), at(4)), ("2", "c", at(2), at(4))]
+    deliver(files[1])
+    assert run() == [("1", "a", at(1), at(4)), ("2", "b", at(2), at(4, 30)), ("2", "c", at(2), at(4, 30))]
+    deliver(files[2])
+    publish = lake.publish_version
+    # Stopped between the spans and the alerts of the batch.
+    monkeypatch.setattr(lake, "publish_version", lambda *args, **kwargs: 1 / 0)
+    with pytest.raises(Exception, match="division by zero"):
+        run()
+    monkeypatch.setattr(lake, "publish_version", publish)
+    want = [("1", "a", at(1), at(2, 10)), ("1", "a", at(2, 10), at(4)), ("2", "b", at(2), at(5, 30)),
+            ("2", "c", at(2), at(5, 30))]
+    assert run() == want == run()
+    changes = {(r["jid"], r["silent_until"], r["change"]) for r in silence.alert_changes(spark, store, 3).collect()}
+    assert changes == {("1", at(2, 10), "raised"), ("1", at(4), "raised"), ("1", at(4), "withdrawn"),
+                       ("2", at(5, 30), "raised"), ("2", at(4, 30), "withdrawn")}
