@@ -9,6 +9,7 @@ Readers go through :func:`read_months`, or take a month's folder from :func:`mon
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from jobloom.session import new_scratch_dir
 from jobloom.sources import fs, lake
 from jobloom.sources.csv_export import CSV_READ_OPTIONS, write_csv
 
+# Months that are written at the same time, each by a Spark job of its own.
+WRITERS = 8
+
 
 def month_folder(out_dir: str, year: int, month: int, form: str = "csv") -> str:
     return f"{out_dir.rstrip('/')}/{int(month)}_{int(year)}_full_merged.{form}"
@@ -108,10 +112,20 @@ def write_months(spark: SparkSession, wide: DataFrame, out_dir: str,
     rows = spark.read.schema(wide.schema).parquet(staged)
     present = {(r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect()}
     targets = sorted(set(months) if months is not None else present)
-    for year, month in targets:
+
+    def write(target: tuple[int, int]) -> None:
+        year, month = target
         part = rows.where((F.col("year") == year) & (F.col("month") == month))
-        _publish_month(spark, part if (year, month) in present else rows.limit(0),
+        _publish_month(spark, part if target in present else rows.limit(0),
                        month_folder(out_dir, year, month, form), form, run)
+
+    with ThreadPoolExecutor(WRITERS) as pool:
+        writes = [pool.submit(write, target) for target in targets]
+        wait(writes, return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)
+    for written in writes:
+        if not written.cancelled():
+            written.result()
     return targets
 
 

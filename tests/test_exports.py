@@ -133,12 +133,13 @@ def test_resume_after_a_stop_at_any_step(spark, sf_small, monkeypatch):
         with pytest.raises(KeyboardInterrupt):
             export()
         monkeypatch.setattr(lake, name, action)
-    assert len(finished_months(spark, out, "first", "parquet")) == 2
+    done = finished_months(spark, out, "first", "parquet")
+    assert len(done) >= 2
     partial = read_months(spark, out, "parquet", wide.schema)
     seen = {(r["year"], r["month"]) for r in partial.select("year", "month").distinct().collect()}
     assert_same_frames(partial, wide.where(month_filter("time_block", seen)))
     rest = export()
-    assert len(rest) >= len(months) - 2
+    assert rest and not done & set(rest) and done | set(rest) >= months
     assert_same_frames(read_months(spark, out, "parquet", wide.schema), wide)
     # Months without rows are finished too, so nothing is left to do.
     assert export() == []
