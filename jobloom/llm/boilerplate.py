@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.common import free_name, row_key
+from jobloom.operators.joins import group_apart
 from jobloom.session import stored
 
 LEAST_SITES = 10
@@ -58,8 +59,8 @@ def remove_boilerplate_lines(docs: DataFrame, text: str = "text", site: str = "s
     lines = stored(rows.where(F.trim("content") != "").select(
         "row", "site", F.col("at"), F.xxhash64("content").alias("line")).distinct(), "lines")
     wide = widespread_lines(lines.select("line", "site"), least_sites).select("line")
-    found = (lines.join(wide, "line", "left_semi").groupBy(F.col("row").alias(key))
-             .agg(F.collect_set("at").alias(dropped)))
+    found = group_apart(lines.join(wide, "line", "left_semi").withColumnRenamed("row", key), [key],
+                        F.collect_set("at").alias(dropped))
     kept = F.array_join(F.filter(_lines(F.col(text)), lambda _, i: ~F.array_contains(dropped, i)),
                         "\n")
     others = [c for c in docs.columns if c.lower() != "n_removed"]

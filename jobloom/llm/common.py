@@ -24,7 +24,10 @@ def row_key(*columns: str | Column) -> Column:
     Joining on this key takes a decision back to the rows it was made for,
     also where ids are NULL or repeated.
     """
-    return F.struct(F.xxhash64(*columns).alias("a"), F.hash(*columns, F.lit(1)).alias("b"))
+    values = [F.col(c) if isinstance(c, str) else c for c in columns]
+    # Hashes pass over NULLs, so which values are NULL is hashed too.
+    values += [c.isNull() for c in values]
+    return F.struct(F.xxhash64(*values).alias("a"), F.hash(*values, F.lit(1)).alias("b"))
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.llm.common import row_key
+from jobloom.operators.joins import group_apart
 from jobloom.session import ship_package, stored
 
 # Labelled documents of each language that train the text model, at most.
@@ -141,7 +142,7 @@ def identify_language(docs: DataFrame, model: tuple[list[str], np.ndarray], key:
         each = F.map_from_entries(F.collect_list(F.struct("best", "n")))
         return (scored.where(F.col(name).isNotNull() & (F.col("best") > 0)).groupBy(name, "best")
                 .agg(F.count("*").cast("double").alias("n"), F.max("suffix").alias("_suffix"))
-                .groupBy(name).agg(each.alias("each"), F.max("_suffix").alias("_suffix"))
+                .transform(group_apart, [name], each.alias("each"), F.max("_suffix").alias("_suffix"))
                 .withColumn("votes", F.transform(
                     F.sequence(F.lit(1), F.lit(len(names))),
                     lambda i: F.coalesce(F.try_element_at("each", i), F.lit(0.0)))))

@@ -89,8 +89,8 @@ def take_mix(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     Rows that differ in any column are documents of their own.
     """
     key, copies = free_name(docs, "row"), free_name(docs, "copies")
-    # Maps have no hash, but their JSON has.
-    identity = row_key(*[F.to_json(F.struct(f.name)) if "map<" in f.dataType.simpleString()
+    # Maps have no hash, and those of arrays and structs pass over NULLs; their JSON has neither fault.
+    identity = row_key(*[F.to_json(F.struct(f.name)) if "<" in f.dataType.simpleString()
                          else f.name for f in docs.schema])
     wanted = (mix_sources(docs, identity, text, source, **options).where(F.col("copies") > 0)
               .groupBy(F.col("doc_id").alias(key)).agg(F.sum("copies").cast("int").alias(copies)))

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.common import row_key
+from jobloom.operators.joins import group_apart
 from jobloom.session import ship_package, stored
 
 WINDOW = 50
@@ -156,7 +157,7 @@ def find_factors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         (F.min("content") != F.max("content")).alias("differ"))
         .where(F.col("first") < F.col("last")).select("anchor", "differ"), "shared-anchors")
     candidates = stored(blocks.join(shared, "anchor"), "candidates")
-    first = candidates.groupBy("anchor", "content").agg(F.min("place").alias("first"))
+    first = group_apart(candidates, ["anchor", "content"], F.min("place").alias("first"))
     judged = stored(candidates.join(first, ["anchor", "content"])
                     .withColumn("factor", F.col("place") > F.col("first"))
                     .where(F.col("factor") | F.col("differ"))
@@ -166,8 +167,8 @@ def find_factors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     windows = stored(docs.join(boundary, "row").dropDuplicates(["row"]).mapInArrow(
         _boundary_windows(window), f"row {row_type}, place long, start int, anchor long, "
                                    "content long"), "boundary-windows")
-    earliest = windows.groupBy("anchor", "content").agg(
-        F.min("place").alias("first"), F.max("place").alias("last")).where(
+    earliest = group_apart(
+        windows, ["anchor", "content"], F.min("place").alias("first"), F.max("place").alias("last")).where(
         F.col("first") < F.col("last"))
     single = windows.join(earliest, ["anchor", "content"]).where(F.col("place") > F.col("first"))
     return judged.where("factor").select("row", "start", "size").unionByName(

@@ -15,6 +15,7 @@ the same stretches with the data rewritten in such other ways.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -27,12 +28,15 @@ from pyspark.sql import functions as F
 from jobloom.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
-LONGEST = 8
+# The longest segments that the field considers, in words and in characters.
+LONGEST, MOST_CHARS = 8, 400
 # Stretches of text that train the field, at most.
 TRAINING_STRETCHES = 1000
 # Documents that these stretches are chosen from, about.
 TRAINING_DOCS = 300_000
-ROUNDS = 6
+ROUNDS = 8
+# How far one example moves the weights at first; later rounds move them less.
+STEP = 0.3
 TRUST = 3.0
 # What each further word of a segment adds to its score.
 PER_WORD = 0.5
@@ -111,8 +115,14 @@ def stretches(text: str) -> Iterator[tuple[int, int]]:
         if end < 0 or first - reach > end:
             if end >= 0:
                 yield start, end
-            start = max(0, first - reach)
-        end = min(len(text), last + reach)
+            # No word is cut.
+            earliest, start = max(end, 0), max(0, first - reach)
+            while start > earliest and not text[start - 1].isspace():
+                start -= 1
+        if last + reach > end:
+            end = min(len(text), last + reach)
+            while end < len(text) and not text[end].isspace():
+                end += 1
     if end >= 0:
         yield start, end
 
@@ -149,14 +159,24 @@ def reads_as(span: str) -> str:
 def features(span: str) -> tuple[str, ...]:
     """What a whole span looks like."""
     digits = _NOT_DIGIT.sub("", span)
-    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: str(min(len(m.group()), 5)),
-                                             span[:60]))
+    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: str(min(len(m.group()), 5)), span))
     kind = reads_as(span)
     return (f"reads={kind}", f"digits={len(digits)}",
-            f"shape={shape}", f"{kind},{_NOT_DIGIT.sub(' ', span[:60]).strip().count(' ')}",
+            f"shape={shape}", f"{kind},{_NOT_DIGIT.sub(' ', span).strip().count(' ')}",
             f"first={span[0] if not span[0].isalnum() else '-'},{kind}")
 
 
+def segments(text: str, words: list[tuple[int, int]]) -> Iterator[tuple[int, int, str]]:
+    """Runs of words that read like data: first word, end word (excluded) and the span."""
+    for end in range(1, len(words) + 1):
+        for start in range(end - 1, max(0, end - LONGEST) - 1, -1):
+            span = text[words[start][0]:words[end - 1][1]]
+            if len(span) > MOST_CHARS:
+                break
+            if reads_as(span) != "-":
+                yield start, end, span
+
+
 class SegmentField:
     """A semi-Markov random field over words; plain words score zero."""
 
@@ -164,23 +184,23 @@ class SegmentField:
         # Training starts from trust in what a span reads like.
         self.weights = weights or {k: defaultdict(float, {f"reads={k}": TRUST}) for k in KINDS}
 
+    def score(self, kind: str, seen: Iterable[str], n_words: int) -> float:
+        weight = self.weights[kind]
+        return n_words * PER_WORD + sum(weight.get(f, 0.0) for f in seen)
+
     def best(self, text: str, words: list[tuple[int, int]]) -> list[Span]:
         """The best segments, by dynamic programming over their ends."""
+        ending = defaultdict(list)
+        for start, end, span in segments(text, words):
+            ending[end].append((start, features(span)))
         score, back = [0.0], [(0, "")]
         for end in range(1, len(words) + 1):
             top, choice = score[end - 1], (end - 1, "")
-            for n in range(1, min(LONGEST, end) + 1):
-                span = text[words[end - n][0]:words[end - 1][1]]
-                if len(span) > LONGEST * 16:
-                    break
-                if reads_as(span) == "-":
-                    continue
-                seen = features(span)
+            for start, seen in ending.get(end, ()):
                 for kind in KINDS:
-                    weight = self.weights[kind]
-                    value = score[end - n] + n * PER_WORD + sum(weight.get(f, 0.0) for f in seen)
+                    value = score[start] + self.score(kind, seen, end - start)
                     if value > top:
-                        top, choice = value, (end - n, kind)
+                        top, choice = value, (start, kind)
             score.append(top)
             back.append(choice)
         found, end = [], len(words)
@@ -217,9 +237,41 @@ def _replaced(text: str, spans: list[Span], start: int, end: int, new: str,
             others + ([(kind, start, start + len(new))] if kind else []))
 
 
+def _added(a: float, b: float) -> float:
+    """Logarithm of the sum of two numbers given by their logarithms."""
+    return max(a, b) + math.log1p(math.exp(-abs(a - b)))
+
+
+def _learn(field: SegmentField, n_words: int, parts: list[tuple], step: float) -> None:
+    """Move the weights towards an example's segments and away from what the field expects.
+
+    ``parts`` are all possible segments: start, end, features and the kind that is right, if any. Sums over all
+    ways to cut the text, from its start and from its end, give each segment's probability.
+    """
+    scored = [(a, b, kind, seen, float(kind == right), field.score(kind, seen, b - a))
+              for a, b, seen, right in parts for kind in KINDS]
+    ahead, behind = [0.0] * (n_words + 1), [0.0] * (n_words + 1)
+    starting, ending = defaultdict(list), defaultdict(list)
+    for a, b, *_, value in scored:
+        starting[a].append((b, value))
+        ending[b].append((a, value))
+    for b in range(1, n_words + 1):
+        ahead[b] = ahead[b - 1]
+        for a, value in ending.get(b, ()):
+            ahead[b] = _added(ahead[b], ahead[a] + value)
+    for a in range(n_words - 1, -1, -1):
+        behind[a] = behind[a + 1]
+        for b, value in starting.get(a, ()):
+            behind[a] = _added(behind[a], behind[b] + value)
+    for a, b, kind, seen, right, value in scored:
+        wrong = right - math.exp(ahead[a] + value + behind[b] - ahead[-1])
+        if abs(wrong) > 1e-3:
+            for f in seen:
+                field.weights[kind][f] += step * wrong
+
+
 def train(examples: Iterable[tuple[str, list[Span]]]) -> dict[str, dict[str, float]]:
-    """Weights from stretches with known spans, by an averaged structured perceptron."""
-    field, total, steps = SegmentField(), {k: defaultdict(float) for k in KINDS}, 1
+    """Weights that make the known spans of stretches most likely, by gradient steps."""
     cases = []
     for i, (text, spans) in enumerate(examples):
         cases.append((text, spans))
@@ -228,17 +280,16 @@ def train(examples: Iterable[tuple[str, list[Span]]]) -> dict[str, dict[str, flo
             new, other = forms[i % len(forms)], _OTHER_NUMBERS[i % len(_OTHER_NUMBERS)]
             cases.append(_replaced(text, spans, start, end, new, kind))
             cases.append(_replaced(text, spans, start, end, other))
-    for _ in range(ROUNDS):
-        for text, spans in cases:
-            words = words_of(text, 0, len(text))
-            guess = field.best(text, words)
-            for sign, chosen in ((1.0, set(spans) - set(guess)), (-1.0, set(guess) - set(spans))):
-                for kind, start, end in chosen:
-                    for f in features(text[start:end]):
-                        field.weights[kind][f] += sign
-                        total[kind][f] += sign * steps
-            steps += 1
-    return {k: {f: w - total[k][f] / steps for f, w in field.weights[k].items()} for k in KINDS}
+    known = []
+    for text, spans in cases:
+        words, right = words_of(text, 0, len(text)), {(a, b): kind for kind, a, b in spans}
+        known.append((len(words), [(a, b, features(span), right.get((words[a][0], words[b - 1][1])))
+                                   for a, b, span in segments(text, words)]))
+    field = SegmentField()
+    for turn in range(ROUNDS):
+        for n_words, parts in known:
+            _learn(field, n_words, parts, STEP / (1 + turn))
+    return {kind: dict(weights) for kind, weights in field.weights.items()}
 
 
 def _sample(docs: DataFrame, text: str) -> list[str]:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.operators.joins import group_apart
 from jobloom.session import ship_package, stored
 
 VERSION = "WARC/1.1"
@@ -208,7 +209,8 @@ def list_captures(records: DataFrame) -> DataFrame:
         F.when(F.col("type") == "response", base32_sha1(F.col("payload"))).alias("computed"),
         F.length("payload").cast("long").alias("bytes"), "intact"), "captures")
     responses = found.where(F.col("type") == "response")
-    contents = responses.groupBy(F.col("computed").alias("declared")).agg(
+    contents = group_apart(
+        responses.select(F.col("computed").alias("declared"), "page_id", "bytes"), ["declared"],
         F.min("page_id").alias("refers_to"), F.max("bytes").alias("payload_bytes"))
     return responses.select(
         "page_id", F.col("bytes").alias("payload_bytes"), F.col("computed").alias("payload_digest"),

@@ -46,6 +46,13 @@ def test_mix_keeps_rows_that_differ_in_one_column(spark):
     assert len(taken) == 18 and {taken.count((r[3], r[4]["n"])) for r in rows} == {1, 2}
 
 
+def test_mix_keeps_rows_apart_by_which_column_is_null(spark):
+    rows = [(i, "a b c", "x", *v) for i in range(4) for v in (("n", None), (None, "n"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, note string")
+    taken = [tuple(r) for r in mixing.take_mix(docs).collect()]
+    assert len(taken) == 12 and set(taken) == set(rows) and max(map(taken.count, rows)) == 2
+
+
 def test_no_shard_exceeds_the_limit(spark):
     rng = random.Random(2)
     rows = [(i, "é" * rng.randrange(60)) for i in range(500)]

@@ -181,6 +181,17 @@ def test_every_rewritten_form_is_found(spark):
         assert [tuple(s) for s in found[900 + i]] == [("email", 16, 16 + len(form))], form
 
 
+def test_long_addresses_are_found_whole(spark):
+    # A made-up address with a very long name, written in another way.
+    name = ".".join(["someone"] * 13)
+    texts = [f"write to {name}[at]example.org now", "x" * 5000 + "7" * 5000 + " end", f"{name}(at)example.org"]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    rows += [(100 + i, f"mail person{i}@example.com or call +44 20 7946 {i:04}") for i in range(40)]
+    found = {r["doc_id"]: r["spans"] for r in personal.find_personal_data(_docs(spark, rows)).collect()}
+    assert [(s["start"], s["end"]) for s in found[0]] == [(9, 9 + len(name) + 15)]
+    assert [s["start"] for s in found[2]] == [0]
+
+
 def test_personal_data_report(spark, tmp_path):
     # All addresses and numbers are made up for the test.
     rows = [(1, "é a.b@mail.example.org and c@d.example, 10.0.0.1"), (2, None), (3, ""),
