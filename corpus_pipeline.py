@@ -1,7 +1,7 @@
 """From raw documents to training shards, in five stages.
 
 Every stage is written before the next one reads it, so a stopped run loses
-one stage at most. Stages take ``(spark, docs, data_dir)``.
+one stage at most if it is started again with the same folder. Stages take ``(spark, docs, data_dir)``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.llm import contamination, language, mixing, shards, simhash
-from jobloom.session import stored
+from jobloom.session import new_scratch_dir
+from jobloom.sources import lake
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,9 +47,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the stored documents; returns the last one's result."""
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over the stored documents; returns the last one's result.
+
+    ``folder`` keeps what each stage wrote. A run that was stopped goes on after its last finished
+    stage if it is started again with the same folder. By default it is a new scratch folder.
+    """
+    folder = folder or new_scratch_dir(spark, "corpus")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name)
+        root = f"{folder}/{name}"
+        if lake.current(spark, root) is None:
+            lake.publish_version(spark, root, stage(spark, docs, data_dir))
+        docs = lake.read_current(spark, root)
     return docs
