@@ -101,15 +101,20 @@ def publish(spark: SparkSession, table_root: str, batches: Iterable[str], run: s
             return number + 1
 
 
-def read_version(spark: SparkSession, table_root: str, version: Version, schema: StructType) -> DataFrame:
-    """The rows of one version. Folder columns such as ``year`` and ``month`` come last."""
+def read_version(spark: SparkSession, table_root: str, version: Version,
+                 schema: StructType | None = None) -> DataFrame:
+    """The rows of one version. Folder columns such as ``year`` and ``month`` come last.
+
+    Without a ``schema``, the files tell it; a version without batches needs one.
+    """
     if not version.batches:
         return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).option("basePath", table_root)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return (reader.option("basePath", table_root)
             .parquet(*batch_paths(table_root, version)).drop("batch"))
 
 
-def read_current(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
+def read_current(spark: SparkSession, table_root: str, schema: StructType | None = None) -> DataFrame:
     newest = current(spark, table_root)
     if newest is None:
         raise FileNotFoundError(f"no published version under {table_root}")
