@@ -54,6 +54,7 @@ def train_text_model(labelled: DataFrame, text: str, label: str) -> tuple[list[s
     hashes; the model takes 128 KB a language. One more column stands for no
     language: every triple equally likely.
     """
+    ship_package(labelled.sparkSession)
     usable = (labelled.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"))
               .where(F.col("label").isNotNull() & F.col("text").rlike(LETTER))
               .withColumn("mark", F.xxhash64("text")))
