@@ -16,7 +16,7 @@ that makes replays harmless:
 * ``high_cpu_alert_stream`` and ``restructure_stream`` — ``foreachBatch``
   jobs that append the batch to a stored table (one folder per batch id,
   overwritten on replay) and recompute only what the batch touched: the
-  affected series, or the affected calendar months.
+  affected days of each series, or the affected calendar months.
 
 State for the deduplication and window jobs grows with the distinct rows
 and windows seen; on a cluster run them with the RocksDB state store
@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobloom.functions.columns import canonical_double, month_of, valid_value, year_of
-from jobloom.operators.series import high_level_runs
 from jobloom.plans.restructure import month_filter, restructure_all_months
 from jobloom.schema import JOB_COLUMNS, JOB_DATA_SCHEMA, TELEMETRY_COLUMNS
 
@@ -132,43 +131,82 @@ def current_job_table(spark: SparkSession, log_dir: str) -> DataFrame:
 
 # --- high CPU alerts --------------------------------------------------------------------
 
+_LEVELS = "jid string, host string, time timestamp_ntz, level double, batch_id long, day int"
+_SERIES_DAY = ["jid", "host", "day"]
+
+
+def high_level_pieces(levels: DataFrame, threshold: float = 95.0) -> DataFrame:
+    """Runs of consecutive times with ``level >= threshold``, cut at midnight.
+
+    ``levels`` holds one row per (jid, host, day, time). ``opens`` and ``closes`` tell
+    whether a piece holds its day's first and last time, where it may go on in another day.
+    """
+    by_day = Window.partitionBy(*_SERIES_DAY)
+    rows = (levels.withColumn("_pos", F.row_number().over(by_day.orderBy("time")))
+            .withColumn("_size", F.count(F.lit(1)).over(by_day))
+            .where(F.col("level") >= threshold)
+            .withColumn("_run", F.col("_pos") - F.row_number().over(by_day.orderBy("time"))))
+    return (rows.groupBy(*_SERIES_DAY, "_run")
+            .agg(F.min("time").alias("run_start"), F.max("time").alias("run_end"),
+                 F.count(F.lit(1)).alias("n_samples"), (F.min("_pos") == 1).alias("opens"),
+                 (F.max("_pos") == F.max("_size")).alias("closes")).drop("_run"))
+
+
 def start_high_cpu_alerts(telemetry: DataFrame, store_dir: str, checkpoint: str,
-                          threshold: float = 95.0, min_len: int = 3):
+                          threshold: float = 95.0):
     """Keep runs of high CPU use current per (jid, host) as readings arrive in any order.
 
-    Each batch's cpuuser readings are stored (one folder per batch id), then
-    the runs of every series the batch touched are recomputed from all its
-    stored readings and written under the same batch id together with the
-    list of touched series.
+    Each batch's cpuuser readings are stored by day under its batch id. Then the pieces of
+    runs are found anew for every series and day that the batch touched, which reads the
+    stored readings of those days only. :func:`current_alerts` joins the pieces.
     """
     spark = telemetry.sparkSession
     cpu = telemetry.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
                           & F.col("host").isNotNull() & (F.col("event") == "cpuuser"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.select("jid", "host", "time", "value").write.mode("overwrite").parquet(
-            f"{store_dir}/levels/batch_id={batch_id}")
-        touched = batch.select("jid", "host").distinct()
-        touched.write.mode("overwrite").parquet(f"{store_dir}/touched/batch_id={batch_id}")
-        levels = (spark.read.parquet(f"{store_dir}/levels")
-                  .where(F.col("batch_id") <= batch_id)
-                  .join(spark.read.parquet(f"{store_dir}/touched/batch_id={batch_id}"),
-                        ["jid", "host"], "left_semi")
-                  .groupBy("jid", "host", "time").agg(F.max(valid_value("value")).alias("level")))
-        (high_level_runs(levels, threshold, min_len).write.mode("overwrite")
-         .parquet(f"{store_dir}/runs/batch_id={batch_id}"))
+        (batch.groupBy("jid", "host", "time").agg(F.max(valid_value("value")).alias("level"))
+         .withColumn("day", F.unix_date(F.to_date("time"))).hint("rebalance", "day")
+         .write.mode("overwrite").partitionBy("day").parquet(f"{store_dir}/levels/batch_id={batch_id}"))
+        stored = (spark.read.schema(_LEVELS).parquet(f"{store_dir}/levels")
+                  .where(F.col("batch_id") <= batch_id))
+        arrived = stored.where(F.col("batch_id") == batch_id)
+        touched = f"{store_dir}/touched/batch_id={batch_id}"
+        arrived.select(*_SERIES_DAY).distinct().write.mode("overwrite").parquet(touched)
+        days = [r["day"] for r in arrived.select("day").distinct().collect()]
+        levels = (stored.where(F.col("day").isin(days))
+                  .join(spark.read.parquet(touched), _SERIES_DAY, "left_semi")
+                  .groupBy(*_SERIES_DAY, "time").agg(F.max("level").alias("level")))
+        (high_level_pieces(levels, threshold).write.mode("overwrite")
+         .parquet(f"{store_dir}/pieces/batch_id={batch_id}"))
 
     return (cpu.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
-def current_alerts(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Runs per series from the latest batch that touched the series."""
-    touched = spark.read.parquet(f"{store_dir}/touched")
-    latest = touched.groupBy("jid", "host").agg(F.max("batch_id").alias("batch_id"))
-    runs = spark.read.parquet(f"{store_dir}/runs")
-    return (runs.join(latest, ["jid", "host", "batch_id"], "left_semi")
-            .select("jid", "host", "run_start", "run_end", "n_samples"))
+def current_alerts(spark: SparkSession, store_dir: str, min_len: int = 3) -> DataFrame:
+    """Runs of at least ``min_len`` samples, from each series' and day's latest pieces.
+
+    Only pieces at the edge of a day can go on in the series' next day with readings.
+    """
+    series = Window.partitionBy("jid", "host")
+    days = (spark.read.parquet(f"{store_dir}/touched").groupBy(*_SERIES_DAY)
+            .agg(F.max("batch_id").alias("batch_id"))
+            .withColumn("_nth", F.row_number().over(series.orderBy("day"))))
+    pieces = spark.read.parquet(f"{store_dir}/pieces").join(days, [*_SERIES_DAY, "batch_id"])
+    at_edge = F.col("opens") | F.col("closes")
+    in_order = series.orderBy("run_start")
+    goes_on = (F.col("opens") & F.lag("closes").over(in_order)
+               & (F.lag("_nth").over(in_order) == F.col("_nth") - 1))
+    joined = (pieces.where(at_edge)
+              .withColumn("_new", F.when(goes_on, 0).otherwise(1))
+              .withColumn("_run", F.sum("_new").over(in_order))
+              .groupBy("jid", "host", "_run")
+              .agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
+                   F.sum("n_samples").alias("n_samples")))
+    columns = ["jid", "host", "run_start", "run_end", "n_samples"]
+    return (pieces.where(~at_edge).select(*columns).unionByName(joined.select(*columns))
+            .where(F.col("n_samples") >= min_len))
 
 
 # --- streaming restructure ---------------------------------------------------------------

@@ -21,7 +21,7 @@ from jobloom.sources.tables import (
     read_job_data,
     read_job_data_delta,
 )
-from jobloom.schema import JOB_DATA_SCHEMA
+from jobloom.schema import HOST_DATA_SCHEMA, JOB_DATA_SCHEMA
 from jobloom.sources import lake
 from jobloom.streaming import jobs, silence
 from pyspark.sql import functions as F
@@ -83,6 +83,31 @@ def test_stream_alerts_equal_batch_runs(spark, data_dir):
                        high_cpu_runs(_all_telemetry(spark, data_dir)))
 
 
+def test_alerts_across_midnight_with_late_readings(spark, tmp_path):
+    # Made-up readings, one file a batch: job 1 is busy over three days with a gap that a late
+    # calm reading fills, job 2 only at the edges of days that don't follow each other.
+    def at(day, hour):
+        return datetime(2022, 9, day, hour)
+
+    def rows(jid, *levels):
+        return [(t, "n1", jid, "cpuuser", "%", v) for t, v in levels]
+
+    batches = [rows("1", (at(1, 22), 99.0), (at(1, 23), 99.0), (at(3, 1), 97.0), (at(3, 2), 20.0))
+               + rows("2", (at(1, 23), 99.0), (at(1, 22), 96.0), (at(2, 5), 5.0), (at(3, 0), 99.0)),
+               rows("1", (at(2, 1), 98.0), (at(2, 2), 98.0), (at(1, 22), 10.0)),
+               [(None, "n1", "1", "cpuuser", "%", 99.0)],
+               rows("1", (at(2, 3), float("nan")), (at(1, 21), 95.0)) + rows("2", (at(3, 1), 95.0), (at(3, 2), 95.0))]
+    folder, seen = str(tmp_path / "in"), []
+    for batch in batches:
+        spark.createDataFrame(batch, HOST_DATA_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        seen += batch
+        stream = jobs.read_stream(spark, folder, HOST_DATA_SCHEMA)
+        jobs.run_to_end(jobs.start_high_cpu_alerts(stream, f"{tmp_path}/store", f"{tmp_path}/checkpoint"))
+        for least in (1, 3):
+            assert_same_frames(jobs.current_alerts(spark, f"{tmp_path}/store", least),
+                               high_cpu_runs(spark.createDataFrame(seen, HOST_DATA_SCHEMA), min_len=least))
+
+
 def test_stream_restructure_equals_batch(spark, data_dir):
     want = restructure_all_months(_all_telemetry(spark, data_dir), read_job_data(spark, data_dir))
     assert_same_frames(runs.stream_restructure(spark, data_dir), want)
