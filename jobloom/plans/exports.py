@@ -19,7 +19,7 @@ from jobloom.functions.columns import month_of, year_of
 from jobloom.plans.restructure import (month_filter, month_is_runnable, restructure_all_months,
                                        restructure_month)
 from jobloom.schema import WIDE_COLUMNS
-from jobloom.session import new_scratch_dir
+from jobloom.session import stored, temporary_tables
 from jobloom.sources import fs, lake
 from jobloom.sources.csv_export import CSV_READ_OPTIONS, write_csv
 
@@ -107,22 +107,21 @@ def write_months(spark: SparkSession, wide: DataFrame, out_dir: str,
     month without rows by an empty output; otherwise the months that have rows.
     Returns the months written.
     """
-    staged = new_scratch_dir(spark, "wide-by-month")
-    wide.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(staged)
-    rows = spark.read.schema(wide.schema).parquet(staged)
-    present = {(r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect()}
-    targets = sorted(set(months) if months is not None else present)
-
-    def write(target: tuple[int, int]) -> None:
-        year, month = target
-        part = rows.where((F.col("year") == year) & (F.col("month") == month))
-        _publish_month(spark, part if target in present else rows.limit(0),
-                       month_folder(out_dir, year, month, form), form, run)
-
-    with ThreadPoolExecutor(WRITERS) as pool:
-        writes = [pool.submit(write, target) for target in targets]
-        wait(writes, return_when=FIRST_EXCEPTION)
-        pool.shutdown(cancel_futures=True)
+    with temporary_tables(spark):
+        rows = stored(wide.hint("rebalance", "year", "month"), "wide-by-month", ["year", "month"])
+        present = {(r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect()}
+        targets = sorted(set(months) if months is not None else present)
+
+        def write(target: tuple[int, int]) -> None:
+            year, month = target
+            part = rows.where((F.col("year") == year) & (F.col("month") == month))
+            _publish_month(spark, part if target in present else rows.limit(0),
+                           month_folder(out_dir, year, month, form), form, run)
+
+        with ThreadPoolExecutor(WRITERS) as pool:
+            writes = [pool.submit(write, target) for target in targets]
+            wait(writes, return_when=FIRST_EXCEPTION)
+            pool.shutdown(cancel_futures=True)
     for written in writes:
         if not written.cancelled():
             written.result()

@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.operators.delta import affected_months, upsert_job_records
+from jobloom.operators.delta import affected_months, new_delivery_rows, upsert_job_records
 from jobloom.plans.exports import finished_months, write_months
 from jobloom.plans.restructure import month_filter, restructure_all_months
 from jobloom.schema import HOST_DATA_SCHEMA, JOB_DATA_SCHEMA, TELEMETRY_COLUMNS
@@ -49,6 +49,25 @@ def store_inputs(spark: SparkSession, store_dir: str, host: DataFrame, jobs: Dat
     lake.publish_version(spark, f"{store_dir}/job_data", jobs)
 
 
+def merge_telemetry_delivery(spark: SparkSession, store_dir: str, delivery_id: str,
+                             host_delta: DataFrame) -> lake.Version:
+    """Add the delivered readings that the stored telemetry lacks, each once.
+
+    ``store_dir`` holds what :func:`store_inputs` wrote. Only the files of the delivered months
+    are read, and none is written again. A delivery that was merged before changes nothing.
+    """
+    root = f"{store_dir}/host_data"
+    delivery = with_month_columns(host_delta)
+
+    def missing(newest: lake.Version) -> DataFrame:
+        months = delivery.select(*MONTH).distinct().collect()
+        same = [F.col("year").eqNullSafe(m["year"]) & F.col("month").eqNullSafe(m["month"]) for m in months]
+        stored = lake.read_version(spark, root, newest, HOST_DATA_SCHEMA).where(reduce(or_, same, F.lit(False)))
+        return with_month_columns(new_delivery_rows(stored, host_delta))
+
+    return lake.append_new_rows(spark, root, delivery_id, missing, MONTH)
+
+
 def apply_delivery_and_restructure(spark: SparkSession, store_dir: str, out_dir: str,
                                    delivery_id: str, host_delta: DataFrame,
                                    jobs_delta: DataFrame) -> list[tuple[int, int]]:

@@ -12,6 +12,9 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +30,8 @@ DEFAULT_CONF = {
 
 # Temporary scratch folder of each local application that names none.
 _LOCAL_SCRATCH: dict[str, str] = {}
+# Tables that the innermost open `temporary_tables` block has written.
+_TEMPORARY: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
 # Applications whose executors already have this package.
 _SHIPPED: set[str] = set()
 
@@ -69,18 +74,39 @@ def new_scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, partition_by: Iterable[str] = ()) -> DataFrame:
     """Write ``df`` to the scratch folder and return it read back.
 
     This cuts the lineage: later steps reread the files instead of computing
     ``df`` again, also after executors are lost, and the planner knows the
-    table's real size.
+    table's real size. The files stay, unless a :func:`temporary_tables` block is open.
     """
     path = new_scratch_dir(df.sparkSession, purpose)
-    df.write.option("partitionOverwriteMode", "static").parquet(path)
+    made = _TEMPORARY.get()
+    if made is not None:
+        made.append(path)
+    df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete, at the end of the block, the tables that :func:`stored` wrote inside it.
+
+    For jobs that write their result before the block ends: DataFrames that read
+    such a table can't be used afterwards. Tables that other threads store are kept.
+    """
+    made: list[str] = []
+    token = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (like ``--py-files``).
 

@@ -146,6 +146,22 @@ def append_delivery(spark: SparkSession, table_root: str, delivery_id: str, deli
     return done
 
 
+def append_new_rows(spark: SparkSession, table_root: str, delivery_id: str,
+                    missing: Callable[[Version], DataFrame], partition_by: Iterable[str] = ()) -> Version:
+    """Add the rows that ``missing`` finds absent from the newest version, once per delivery id.
+
+    Stored files stay as they are. If another writer publishes a version in the meantime, the
+    missing rows are found anew for that one.
+    """
+    while (done := made_by(spark, table_root, delivery_id)) is None:
+        newest = current(spark, table_root)
+        if newest is None:
+            raise FileNotFoundError(f"no published version under {table_root}")
+        batch = write_batch(table_root, _write(missing(newest), partition_by))
+        publish(spark, table_root, [*newest.batches, batch], delivery_id, after=newest.number)
+    return done
+
+
 def apply_delivery(spark: SparkSession, table_root: str, delivery_id: str,
                    merge: Callable[[DataFrame, DataFrame], DataFrame], delivery: DataFrame,
                    schema: StructType) -> int | None:

@@ -21,9 +21,12 @@ from jobloom.plans.exports import (
     read_months,
     write_months,
 )
-from jobloom.plans.incremental import apply_delivery_and_restructure, merged_inputs, store_inputs
+from jobloom.plans.incremental import (apply_delivery_and_restructure, merge_telemetry_delivery, merged_inputs,
+                                       store_inputs)
 from jobloom.plans.restructure import month_filter, restructure_all_months, restructure_month
 from jobloom.schema import HOST_DATA_SCHEMA, WIDE_COLUMNS
+from jobloom.session import stored as stored_table
+from jobloom.session import temporary_tables
 from jobloom.sources import fs, lake
 from jobloom.sources.csv_export import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, write_csv
 from jobloom.sources.layout import (
@@ -197,6 +200,36 @@ def test_lake_delivery_is_applied_once(spark, sf_small):
     assert merge_telemetry_delta(merged, hd).count() == merged.count()
 
 
+@pytest.mark.parametrize("tables", ["sf_small", "odd_dir"])
+def test_merged_delivery_adds_files_with_new_readings_only(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    h, hd = read_host_data(spark, folder), read_host_data_delta(spark, folder)
+    store = _tmp()
+    store_inputs(spark, store, h, read_job_data(spark, folder))
+
+    def stored():
+        return lake.read_current(spark, f"{store}/host_data", HOST_DATA_SCHEMA).select(*h.columns)
+
+    first = lake.current(spark, f"{store}/host_data")
+    merged = merge_telemetry_delivery(spark, store, "delivery-1", hd)
+    assert merged.batches[:-1] == first.batches
+    assert_same_frames(stored(), merge_telemetry_delta(h, hd))
+    assert merge_telemetry_delivery(spark, store, "delivery-1", hd) == merged
+    # The same readings under another name add nothing either.
+    merge_telemetry_delivery(spark, store, "delivery-2", hd)
+    assert_same_frames(stored(), merge_telemetry_delta(h, hd))
+
+
+def test_temporary_tables_go_and_others_stay(spark):
+    kept = stored_table(spark.range(3), "kept")
+    with pytest.raises(ValueError), temporary_tables(spark):
+        files = [p.removeprefix("file://") for p in stored_table(spark.range(5), "inner").inputFiles()]
+        assert files and all(map(os.path.exists, files))
+        raise ValueError
+    assert not any(map(os.path.exists, files))
+    assert kept.count() == 3
+
+
 def test_writers_that_meet_lose_nothing(spark):
     root = _tmp() + "/t"
     rows = spark.range(3)
