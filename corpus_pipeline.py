@@ -1,7 +1,8 @@
 """From raw documents to training shards, in five stages.
 
 Every stage is written before the next one reads it, so a stopped run loses
-one stage at most if it is started again with the same folder. Stages take ``(spark, docs, data_dir)``.
+one stage at most if it is started again with the same folder. What a stage stores on
+its way is deleted once its result is written. Stages take ``(spark, docs, data_dir)``.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.llm import contamination, language, mixing, shards, simhash
-from jobloom.session import new_scratch_dir
+from jobloom.session import new_scratch_dir, temporary_tables
 from jobloom.sources import lake
 
 
@@ -58,6 +59,7 @@ def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFr
     for name, stage in STAGES:
         root = f"{folder}/{name}"
         if lake.current(spark, root) is None:
-            lake.publish_version(spark, root, stage(spark, docs, data_dir))
+            with temporary_tables(spark):
+                lake.publish_version(spark, root, stage(spark, docs, data_dir))
         docs = lake.read_current(spark, root)
     return docs
