@@ -131,7 +131,7 @@ def current_job_table(spark: SparkSession, log_dir: str) -> DataFrame:
 
 # --- high CPU alerts --------------------------------------------------------------------
 
-_LEVELS = "jid string, host string, time timestamp_ntz, level double, batch_id long, day int"
+_LEVELS = "jid string, host string, time timestamp_ntz, level double, day int, batch_id long, month int"
 _SERIES_DAY = ["jid", "host", "day"]
 
 
@@ -156,9 +156,9 @@ def start_high_cpu_alerts(telemetry: DataFrame, store_dir: str, checkpoint: str,
                           threshold: float = 95.0):
     """Keep runs of high CPU use current per (jid, host) as readings arrive in any order.
 
-    Each batch's cpuuser readings are stored by day under its batch id. Then the pieces of
+    Each batch's cpuuser readings are stored by month under its batch id. Then the pieces of
     runs are found anew for every series and day that the batch touched, which reads the
-    stored readings of those days only. :func:`current_alerts` joins the pieces.
+    stored readings of those months only. :func:`current_alerts` joins the pieces.
     """
     spark = telemetry.sparkSession
     cpu = telemetry.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
@@ -166,15 +166,16 @@ def start_high_cpu_alerts(telemetry: DataFrame, store_dir: str, checkpoint: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         (batch.groupBy("jid", "host", "time").agg(F.max(valid_value("value")).alias("level"))
-         .withColumn("day", F.unix_date(F.to_date("time"))).hint("rebalance", "day")
-         .write.mode("overwrite").partitionBy("day").parquet(f"{store_dir}/levels/batch_id={batch_id}"))
+         .withColumn("day", F.unix_date(F.to_date("time")))
+         .withColumn("month", year_of("time") * 12 + month_of("time")).hint("rebalance", "month")
+         .write.mode("overwrite").partitionBy("month").parquet(f"{store_dir}/levels/batch_id={batch_id}"))
         stored = (spark.read.schema(_LEVELS).parquet(f"{store_dir}/levels")
                   .where(F.col("batch_id") <= batch_id))
         arrived = stored.where(F.col("batch_id") == batch_id)
         touched = f"{store_dir}/touched/batch_id={batch_id}"
         arrived.select(*_SERIES_DAY).distinct().write.mode("overwrite").parquet(touched)
-        days = [r["day"] for r in arrived.select("day").distinct().collect()]
-        levels = (stored.where(F.col("day").isin(days))
+        months = [r["month"] for r in arrived.select("month").distinct().collect()]
+        levels = (stored.where(F.col("month").isin(months))
                   .join(spark.read.parquet(touched), _SERIES_DAY, "left_semi")
                   .groupBy(*_SERIES_DAY, "time").agg(F.max("level").alias("level")))
         (high_level_pieces(levels, threshold).write.mode("overwrite")
