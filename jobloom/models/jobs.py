@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import ntz_literal, seconds_between, valid_value
 from jobloom.operators.accounting import chosen_job_records
-from jobloom.operators.prepare import dedup_jobs, dedup_telemetry
+from jobloom.operators.prepare import dedup_jobs, distinct_by_chunk
+from jobloom.session import stored
 
 SPLIT_AT = dt.datetime(2023, 7, 1)
 PROFILE_EVENTS = ["block", "cpuuser", "gpu_usage", "memused", "memused_minus_diskcache", "nfs"]
@@ -35,15 +36,24 @@ FAILED = ["FAILED", "OUT_OF_MEMORY", "NODE_FAIL", "TIMEOUT"]
 
 
 def job_telemetry_profile(host: DataFrame) -> DataFrame:
-    """Per job: count, mean and maximum valid value of each reshaped metric."""
-    rows = dedup_telemetry(host.where(F.col("jid").isNotNull()
-                                      & F.col("event").isin(PROFILE_EVENTS)))
+    """Per job: count, mean and maximum valid value of each reshaped metric.
+
+    The readings are first summed up by series and day, in narrow rows. The profiles are stored,
+    because models pass over them many times.
+    """
+    series = ["jid", "host", "event"]
+    rows = distinct_by_chunk(host.where(F.col("jid").isNotNull() & F.col("event").isin(PROFILE_EVENTS)), series,
+                             ["time", "unit", "value"])
     v = valid_value("value")
-    aggs = [F.count(F.lit(1)).alias("n_readings"), F.countDistinct("host").alias("n_hosts_seen")]
+    days = rows.groupBy(*series, "_c").agg(F.count(F.lit(1)).alias("n"), F.count(v).alias("k"), F.sum(v).alias("s"),
+                                           F.max(v).alias("top"))
+    sums = days.groupBy(*series).agg(*[F.sum(c).alias(c) for c in ("n", "k", "s")], F.max("top").alias("top"))
+    aggs = [F.sum("n").alias("n_readings"), F.countDistinct("host").alias("n_hosts_seen")]
     for e in PROFILE_EVENTS:
-        ev = F.when(F.col("event") == e, v)
-        aggs += [F.avg(ev).alias(f"mean_{e}"), F.max(ev).alias(f"max_{e}")]
-    return rows.groupBy("jid").agg(*aggs)
+        def of(c, e=e):
+            return F.when(F.col("event") == e, F.col(c))
+        aggs += [F.try_divide(F.sum(of("s")), F.sum(of("k"))).alias(f"mean_{e}"), F.max(of("top")).alias(f"max_{e}")]
+    return stored(sums.groupBy("jid").agg(*aggs), "job-profiles")
 
 
 def _profile_columns() -> list[str]:

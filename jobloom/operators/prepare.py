@@ -8,10 +8,10 @@ pushed filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import host_list_length, in_month, month_of, year_of
+from jobloom.functions.columns import canonical_double, host_list_length, in_month, micros_of, month_of, year_of
 
 
 def _of_month(rows: DataFrame, time_col: str, year: int, month: int) -> DataFrame:
@@ -41,6 +41,24 @@ def dedup_telemetry(host: DataFrame) -> DataFrame:
     return host.distinct()
 
 
+def chunk_of(c: str, hours: int = 24) -> Column:
+    """Number of the time chunk (a day, unless given) that a timestamp falls into."""
+    return F.floor(micros_of(c) / F.lit(hours * 3_600_000_000)).cast("long")
+
+
+def distinct_by_chunk(host: DataFrame, keys: list[str], columns: list[str], hours: int = 24) -> DataFrame:
+    """Distinct ``columns`` of the readings of each ``keys`` and time chunk ``_c``, in one shuffle.
+
+    All rows of a chunk end in one task, so what follows by ``keys`` and ``_c`` needs no other
+    shuffle. Copies collapse before it, and the keys travel once for each chunk.
+    """
+    rows = host.withColumn("_c", chunk_of("time", hours))
+    if "value" in columns:
+        rows = rows.withColumn("value", canonical_double("value"))
+    sets = rows.groupBy(*keys, "_c").agg(F.collect_set(F.struct(*columns)).alias("_rows"))
+    return sets.select(*keys, "_c", F.explode("_rows").alias("_row")).select(*keys, "_c", "_row.*")
+
+
 def dedup_jobs(jobs: DataFrame) -> DataFrame:
     """Whole-row distinct job records; host lists compare element by element.
 
