@@ -403,7 +403,7 @@ def stream_dedup_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_scratch_dir(spark, "stream-dedup")
     src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA)
     sj.run_to_end(sj.start_dedup(src, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.schema(HOST_DATA_SCHEMA).parquet(f"{work}/out")
+    return spark.read.schema(HOST_DATA_SCHEMA).parquet(f"{work}/out").select(*HOST_DATA_SCHEMA.names)
 
 
 def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:

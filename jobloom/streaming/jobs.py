@@ -4,13 +4,11 @@ Every job reads files as they land (declared schema, any batch size and
 order), keeps its progress in a checkpoint folder and writes through a sink
 that makes replays harmless:
 
-* ``dedup_stream`` — ``dropDuplicates`` over all columns without a
-  watermark (late rows of any age are still recognised), written by the
-  exactly-once file sink;
-* ``metric_windows_stream`` — five-minute windows per host and metric in
-  update mode; each micro-batch's changed windows are written to a
-  changelog folder named by batch id, so a replayed batch overwrites
-  itself, and the current table is the latest version of every window;
+* ``start_dedup`` — each batch's distinct rows that no earlier batch held, in
+  a folder named by batch id (late rows of any age are still recognised);
+* ``start_metric_windows`` — each batch's counts, sums and maxima of
+  five-minute windows per host and metric, in a folder named by batch id;
+  :func:`current_windows` adds them up;
 * ``start_job_state`` — a log of accounting exports, one folder per batch id;
   the current table holds each job's records from its latest export;
 * ``high_cpu_alert_stream`` and ``restructure_stream`` — ``foreachBatch``
@@ -18,9 +16,8 @@ that makes replays harmless:
   overwritten on replay) and recompute only what the batch touched: the
   affected days of each series, or the affected calendar months.
 
-State for the deduplication and window jobs grows with the distinct rows
-and windows seen; on a cluster run them with the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``).
+What the jobs remember lies in these folders as Parquet files, so no executor
+has to hold it in memory, and a replayed batch overwrites its own folder.
 """
 
 from __future__ import annotations
@@ -30,8 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobloom.functions.columns import canonical_double, month_of, valid_value, year_of
+from jobloom.operators.delta import new_delivery_rows
 from jobloom.plans.restructure import month_filter, restructure_all_months
-from jobloom.schema import JOB_COLUMNS, JOB_DATA_SCHEMA, TELEMETRY_COLUMNS
+from jobloom.schema import HOST_DATA_SCHEMA, JOB_COLUMNS, JOB_DATA_SCHEMA, TELEMETRY_COLUMNS
+
+_DEDUP_SCHEMA = T.StructType([*HOST_DATA_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 
 def read_stream(spark: SparkSession, pattern: str, schema: T.StructType,
@@ -52,19 +52,23 @@ def run_to_end(query) -> None:
 
 # --- deduplication ----------------------------------------------------------------
 
-def dedup_stream(telemetry: DataFrame) -> DataFrame:
-    """Each distinct reading exactly once, however late it arrives.
+def start_dedup(telemetry: DataFrame, out_dir: str, checkpoint: str):
+    """Write each distinct reading exactly once, however late it arrives.
 
-    Values are canonicalised first so that every NaN is the same state key.
+    Values are canonicalised first so that every NaN is the same value. The
+    copies within a batch collapse before any shuffle.
     """
-    return telemetry.withColumn("value", canonical_double("value")).dropDuplicates(
-        TELEMETRY_COLUMNS)
+    spark = telemetry.sparkSession
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("value", canonical_double("value"))
+        if batch_id > 0:
+            earlier = spark.read.schema(_DEDUP_SCHEMA).parquet(out_dir).where(F.col("batch_id") < batch_id)
+            rows = new_delivery_rows(earlier, rows)
+        rows.distinct().write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-def start_dedup(telemetry: DataFrame, out_dir: str, checkpoint: str):
-    return (dedup_stream(telemetry).writeStream.format("parquet")
-            .option("path", out_dir).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
+    return (telemetry.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 # --- five-minute windows --------------------------------------------------------------
