@@ -409,9 +409,8 @@ def stream_dedup_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_scratch_dir(spark, "stream-windows")
     src = sj.read_stream(spark, _telemetry_deliveries(data_dir), HOST_DATA_SCHEMA)
-    sj.run_to_end(sj.start_metric_windows(src, f"{work}/changelog", f"{work}/checkpoint"))
-    return sj.latest_versions(spark.read.parquet(f"{work}/changelog"),
-                              ["window_start", "host", "event"])
+    sj.run_to_end(sj.start_metric_windows(src, f"{work}/windows", f"{work}/checkpoint"))
+    return sj.current_windows(spark, f"{work}/windows")
 
 
 def stream_job_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

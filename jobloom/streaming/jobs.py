@@ -73,34 +73,30 @@ def start_dedup(telemetry: DataFrame, out_dir: str, checkpoint: str):
 
 # --- five-minute windows --------------------------------------------------------------
 
-def metric_windows_stream(telemetry: DataFrame) -> DataFrame:
-    """Five-minute aggregates per (window start, host, event); duplicates are counted."""
-    v = valid_value("value")
-    return (telemetry.where(F.col("time").isNotNull() & F.col("host").isNotNull())
-            .groupBy(F.window("time", "5 minutes").alias("w"), "host", "event")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.avg(v).alias("mean_value"),
-                 F.max(v).alias("max_value"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "host", "event",
-                    "n_rows", "mean_value", "max_value"))
+_WINDOW = ["window_start", "host", "event"]
 
 
-def _changelog_writer(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-    return write
+def start_metric_windows(telemetry: DataFrame, store_dir: str, checkpoint: str):
+    """Keep five-minute aggregates per (window start, host, event); duplicates are counted."""
+    v = valid_value("value")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.where(F.col("time").isNotNull() & F.col("host").isNotNull())
+         .withColumn("window_start", F.window("time", "5 minutes").start.cast("timestamp_ntz"))
+         .groupBy(*_WINDOW).agg(F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("n_values"),
+                                F.sum(v).alias("total"), F.max(v).alias("max_value"))
+         .write.mode("overwrite").parquet(f"{store_dir}/batch_id={batch_id}"))
 
-def start_metric_windows(telemetry: DataFrame, changelog_dir: str, checkpoint: str):
-    return (metric_windows_stream(telemetry).writeStream.outputMode("update")
-            .foreachBatch(_changelog_writer(changelog_dir))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return (telemetry.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
-def latest_versions(changelog: DataFrame, key: list[str]) -> DataFrame:
-    """The newest row per key of an update-mode changelog (by batch id)."""
-    w = Window.partitionBy(*key).orderBy(F.desc("batch_id"))
-    return (changelog.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .drop("_r", "batch_id"))
+def current_windows(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every window over all batches so far, late readings included."""
+    return (spark.read.parquet(store_dir).groupBy(*_WINDOW)
+            .agg(F.sum("n_rows").alias("n_rows"),
+                 F.try_divide(F.sum("total"), F.sum("n_values")).alias("mean_value"),
+                 F.max("max_value").alias("max_value")))
 
 
 # --- job records: latest export wins --------------------------------------------------

@@ -32,3 +32,18 @@ def test_profile_is_stored_and_ignores_copies(spark):
     row = profile.first()
     assert (row["n_readings"], row["n_hosts_seen"], row["mean_cpuuser"], row["max_cpuuser"]) == (6, 2, 4.0, 7.0)
     assert (row["mean_nfs"], row["mean_block"], row["mean_memused"]) == (None, 3.0, None)
+
+
+def test_streams_keep_no_state_in_memory_and_count_late_rows(spark, tmp_path):
+    # Made-up readings, one file a batch; the second repeats a row of the first.
+    folder = f"{tmp_path}/in"
+    for rows in ([_at(0, 1.0), _at(0, 1.0), _at(9, None)], [_at(0, 1.0), _at(1, 4.0), _at(9, float("nan"))]):
+        _rows(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+        for name, start in (("rows", jobs.start_dedup), ("windows", jobs.start_metric_windows)):
+            query = start(jobs.read_stream(spark, folder, HOST_DATA_SCHEMA), f"{tmp_path}/{name}", f"{tmp_path}/at-{name}")
+            jobs.run_to_end(query)
+            assert not query.lastProgress["stateOperators"]
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == 4
+    windows = {r["window_start"].minute: (r["n_rows"], r["mean_value"], r["max_value"])
+               for r in jobs.current_windows(spark, f"{tmp_path}/windows").collect()}
+    assert windows == {0: (4, 7 / 4, 4.0), 5: (2, None, None)}
