@@ -14,12 +14,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import month_of, year_of
 from jobloom.schema import TELEMETRY_COLUMNS
 
+# Deliveries of up to so many rows are left to the planner, which may broadcast them.
+BROADCAST_ROWS = 100_000
+
 
 def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
     """Join on null-safe equality of ``cols``."""
@@ -33,9 +36,12 @@ def _stored_rows_matching(stored: DataFrame, delivery: DataFrame, cols: list[str
 
     The only pass over the stored table: a semi-join against the delivered
     keys. The planner broadcasts them while they are few bytes, and then the
-    stored table isn't shuffled.
+    stored table isn't shuffled. More keys are hashed in every task, so that
+    the stored table needn't be sorted.
     """
     keys = delivery.select(*cols).distinct()
+    if delivery.count() > BROADCAST_ROWS:
+        keys = keys.hint("shuffle_hash")
     return _null_safe_match(stored.select(*TELEMETRY_COLUMNS), keys, cols, "left_semi").distinct()
 
 
@@ -99,30 +105,22 @@ def affected_months(jobs: DataFrame, host_delta: DataFrame, jobs_delta: DataFram
 def late_telemetry_report(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """Per month and metric of a delivery: rows that are new, resent or a correction.
 
-    One map-side pass selects the stored rows sharing a reading key (time,
-    host, jid, event, null-safe) with some delivered row; every delivered
-    row is then classified against that delivery-sized set.
+    One pass over the stored table selects its rows sharing a reading key (time,
+    host, jid, event, null-safe) with some delivered row; every delivered row is
+    then classified among that delivery-sized set.
     """
     key = ["time", "host", "jid", "event"]
-    d = delivery.select(*TELEMETRY_COLUMNS).distinct()
-    near = _stored_rows_matching(stored, d, key)
-    full = near.select([F.col(c).alias(f"_r_{c}") for c in TELEMETRY_COLUMNS]).withColumn(
-        "_m", F.lit(True))
-    same_key = (near.where(F.col("time").isNotNull() & F.col("host").isNotNull()
-                           & F.col("jid").isNotNull() & F.col("event").isNotNull())
-                .select(*[F.col(c).alias(f"_k_{c}") for c in key]).distinct()
-                .withColumn("_keyed", F.lit(True)))
-    # ``near`` is distinct, so each delivered row meets at most one equal row.
-    equal = reduce(lambda a, b: a & b, [d[c].eqNullSafe(full[f"_r_{c}"])
-                                        for c in TELEMETRY_COLUMNS])
-    flagged = d.join(full, equal, "left").select(*TELEMETRY_COLUMNS,
-                                                 F.col("_m").isNotNull().alias("resent"))
-    cond = reduce(lambda a, b: a & b, [flagged[c] == same_key[f"_k_{c}"] for c in key])
-    tagged = flagged.join(same_key, cond, "left")
+    d = delivery.select(*TELEMETRY_COLUMNS)
+    rows = (_stored_rows_matching(stored, d, key).withColumn("_stored", F.lit(True))
+            .unionByName(d.withColumn("_stored", F.lit(False)))
+            .groupBy(*TELEMETRY_COLUMNS).agg(F.max("_stored").alias("resent"), F.min("_stored").alias("_only_stored")))
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+    tagged = rows.withColumn("_keyed", complete & F.max("resent").over(Window.partitionBy(*key))).where(
+        ~F.col("_only_stored"))
     return (tagged.groupBy(year_of("time").alias("year"), month_of("time").alias("month"), "event")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_if("resent").alias("n_resent"),
-                 F.count_if(~F.col("resent") & F.col("_keyed").isNotNull()).alias("n_conflicting"))
+                 F.count_if(~F.col("resent") & F.col("_keyed")).alias("n_conflicting"))
             .withColumn("n_new", F.col("n_rows") - F.col("n_resent") - F.col("n_conflicting")))
 
 

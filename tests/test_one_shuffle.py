@@ -34,6 +34,17 @@ def test_profile_is_stored_and_ignores_copies(spark):
     assert (row["mean_nfs"], row["mean_block"], row["mean_memused"]) == (None, 3.0, None)
 
 
+@pytest.mark.parametrize("most", [0, 100_000])
+def test_delivery_report_reads_the_stored_table_once(spark, tmp_path, monkeypatch, most):
+    # Made-up readings: one resent, one corrected, one new, and one without a host.
+    monkeypatch.setattr(delta, "BROADCAST_ROWS", most)
+    _rows(spark, [_at(0, 1.0), _at(1, 1.0), _at(2, 1.0, host=None)]).write.parquet(f"{tmp_path}/host")
+    later = _rows(spark, [_at(0, 1.0), _at(1, 2.0), _at(3, 1.0), _at(2, 5.0, host=None), _at(3, 1.0)])
+    report = delta.late_telemetry_report(spark.read.parquet(f"{tmp_path}/host"), later)
+    assert [tuple(r) for r in report.collect()] == [(2022, 9, "cpuuser", 4, 1, 1, 2)]
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
 def test_streams_keep_no_state_in_memory_and_count_late_rows(spark, tmp_path):
     # Made-up readings, one file a batch; the second repeats a row of the first.
     folder = f"{tmp_path}/in"
