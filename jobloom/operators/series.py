@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import micros_between, micros_of, seconds_between, valid_value
+from jobloom.functions.columns import (micros_between, micros_of, seconds_between, series_key_not_null,
+                                       valid_value)
 from jobloom.operators.joins import attach_group_stats
-from jobloom.operators.prepare import dedup_jobs, dedup_telemetry
+from jobloom.operators.prepare import chunk_of, dedup_jobs, dedup_telemetry, distinct_by_chunk
 
 SERIES = ["jid", "host", "event"]
 
@@ -33,10 +34,6 @@ def series_points(host: DataFrame) -> DataFrame:
 CHUNK_HOURS = 24
 
 
-def _chunk_of(c: str, hours: int = CHUNK_HOURS) -> Column:
-    return F.floor(micros_of(c) / F.lit(hours * 3_600_000_000)).cast("long")
-
-
 def chunk_positions(points: DataFrame, key: list[str], hours: int = CHUNK_HOURS):
     """Split each series into time chunks and give every point its global position.
 
@@ -45,7 +42,7 @@ def chunk_positions(points: DataFrame, key: list[str], hours: int = CHUNK_HOURS)
     small chunk table is ordered per series; the points are ordered per
     (series, chunk), so a very long series is spread over many tasks.
     """
-    rows = points.withColumn("_c", _chunk_of("time", hours))
+    rows = points.withColumn("_c", chunk_of("time", hours))
     rows = rows.withColumn("_r", F.row_number().over(
         Window.partitionBy(*key, "_c").orderBy("time")))
     chunks = _chunk_table(rows, key).select(*key, "_c", "_cum")
@@ -68,16 +65,13 @@ def _chunk_table(rows: DataFrame, key: list[str]) -> DataFrame:
 def chunked_series_points(host: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataFrame:
     """Series points with their time chunk ``_c``, hash-partitioned by (series, chunk).
 
-    Whole-row copies are removed first by ``distinct``, whose partial
-    aggregation collapses them map-side (so even a flood of copies of one row
-    never reaches a single task). One more shuffle then places every row of
-    a (series, chunk) in one task; the point aggregate, the per-chunk table
-    and the per-chunk windows that follow all reuse that partitioning.
+    The telemetry is shuffled once: whole-row copies collapse before that (so
+    even a flood of copies of one row never reaches a single task). The point
+    aggregate, the per-chunk table and the per-chunk windows that follow all
+    reuse that partitioning.
     """
-    rows = (host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
-                       & F.col("host").isNotNull() & F.col("event").isNotNull())
-            .withColumn("_c", _chunk_of("time", chunk_hours))
-            .distinct().repartition(*SERIES, "_c"))
+    rows = distinct_by_chunk(host.where(F.col("time").isNotNull() & series_key_not_null()), SERIES,
+                             ["time", "unit", "value"], chunk_hours).where("_c IS NOT NULL")
     return rows.groupBy(*SERIES, "_c", "time").agg(F.avg(valid_value("value")).alias("value"))
 
 
@@ -147,7 +141,7 @@ def _consecutive_times(host: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataF
     """
     times = (host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
                         & F.col("host").isNotNull() & F.col("event").isNotNull())
-             .select(*SERIES, "time", _chunk_of("time", chunk_hours).alias("_c"))
+             .select(*SERIES, "time", chunk_of("time", chunk_hours).alias("_c"))
              .distinct().repartition(*SERIES, "_c"))
     rows = times.withColumn("prev", F.lag("time").over(
         Window.partitionBy(*SERIES, "_c").orderBy("time")))

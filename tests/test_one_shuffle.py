@@ -23,6 +23,14 @@ def _rows(spark, rows):
     return spark.createDataFrame(rows, HOST_DATA_SCHEMA)
 
 
+@pytest.mark.parametrize("job", [rolling_mean_per_series])
+def test_readings_are_never_shuffled_row_by_row(spark, tmp_path, job):
+    _rows(spark, [_at(0, 1.0)]).write.parquet(f"{tmp_path}/host")
+    plan = job(spark.read.parquet(f"{tmp_path}/host"))._jdf.queryExecution().executedPlan().toString()
+    # An exchange by time would hold single readings; those of a day travel together.
+    assert not re.search(r"hashpartitioning\([^)]*\btime#", plan)
+
+
 def test_profile_is_stored_and_ignores_copies(spark):
     # Made-up readings of one job on two hosts.
     profile = job_telemetry_profile(_rows(spark, [_at(0, 1.0), _at(0, 1.0), _at(2000, 4.0), _at(0, 7.0, host="n2"),
