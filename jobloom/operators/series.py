@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import (micros_between, micros_of, seconds_between, series_key_not_null,
                                        valid_value)
-from jobloom.operators.joins import attach_group_stats
 from jobloom.operators.prepare import chunk_of, dedup_jobs, dedup_telemetry, distinct_by_chunk
 
 SERIES = ["jid", "host", "event"]
@@ -120,15 +119,20 @@ def rolling_mean_per_series(host: DataFrame, n: int = 6,
 def value_anomalies_zscore(host: DataFrame, z: float = 4.0) -> DataFrame:
     """Points more than ``z`` population standard deviations from their series mean.
 
-    Series statistics are a partial aggregate attached back to the points on
-    (series, day), so no series is ever held in one task.
+    Each day of a series has its own mean and variance, from which those of the whole
+    series follow. They are joined to the points on (series, day), so no series is ever
+    held in one task.
     """
-    points = series_points(host)
-    stats = points.groupBy(*SERIES).agg(F.avg("value").alias("_mean"),
-                                        F.stddev_pop("value").alias("_sd"),
-                                        F.count("value").alias("_n"))
-    stats = stats.where((F.col("_n") >= 3) & (F.col("_sd") > 0))
-    joined = attach_group_stats(points.where(F.col("value").isNotNull()), stats, SERIES)
+    points = chunked_series_points(host)
+    whole = Window.partitionBy(*SERIES)
+    days = (points.groupBy(*SERIES, "_c").agg(F.count("value").alias("_k"), F.avg("value").alias("_m"),
+                                              F.var_pop("value").alias("_v")).where(F.col("_k") > 0)
+            .withColumn("_n", F.sum("_k").over(whole))
+            .withColumn("_mean", F.sum(F.col("_k") * F.col("_m")).over(whole) / F.col("_n")))
+    apart = F.col("_m") - F.col("_mean")
+    stats = (days.withColumn("_sd", F.sqrt(F.sum(F.col("_k") * (F.col("_v") + apart * apart)).over(whole) / F.col("_n")))
+             .where((F.col("_n") >= 3) & (F.col("_sd") > 0)).select(*SERIES, "_c", "_mean", "_sd"))
+    joined = points.join(stats, [*SERIES, "_c"])
     scored = joined.withColumn("z", (F.col("value") - F.col("_mean")) / F.col("_sd"))
     return scored.where(F.abs("z") > z).select(*SERIES, "time", "value", "z")
 

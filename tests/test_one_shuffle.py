@@ -23,7 +23,7 @@ def _rows(spark, rows):
     return spark.createDataFrame(rows, HOST_DATA_SCHEMA)
 
 
-@pytest.mark.parametrize("job", [rolling_mean_per_series])
+@pytest.mark.parametrize("job", [rolling_mean_per_series, value_anomalies_zscore])
 def test_readings_are_never_shuffled_row_by_row(spark, tmp_path, job):
     _rows(spark, [_at(0, 1.0)]).write.parquet(f"{tmp_path}/host")
     plan = job(spark.read.parquet(f"{tmp_path}/host"))._jdf.queryExecution().executedPlan().toString()
@@ -31,6 +31,16 @@ def test_readings_are_never_shuffled_row_by_row(spark, tmp_path, job):
     assert not re.search(r"hashpartitioning\([^)]*\btime#", plan)
 
 
+def test_anomalies_of_a_series_over_many_days(spark):
+    # Made-up readings: a calm series with one peak, and copies that must not count.
+    rows = [_at(600 * i, float(i % 2)) for i in range(60)] + [_at(36_000, 100.0)] * 50
+    found = value_anomalies_zscore(_rows(spark, rows)).collect()
+    assert [(r["time"], r["value"]) for r in found] == [(NOON + dt.timedelta(minutes=36_000), 100.0)]
+    values = [float(i % 2) for i in range(60)] + [100.0]
+    mean = sum(values) / 61
+    assert found[0]["z"] == pytest.approx((100 - mean) / (sum((v - mean) ** 2 for v in values) / 61) ** 0.5)
+
+
 def test_profile_is_stored_and_ignores_copies(spark):
     # Made-up readings of one job on two hosts.
     profile = job_telemetry_profile(_rows(spark, [_at(0, 1.0), _at(0, 1.0), _at(2000, 4.0), _at(0, 7.0, host="n2"),
