@@ -143,10 +143,8 @@ def _consecutive_times(host: DataFrame, chunk_hours: int = CHUNK_HOURS) -> DataF
     ``lag`` runs per (series, chunk); the first time of a chunk takes the last
     time of the series' previous chunk from the small chunk table.
     """
-    times = (host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
-                        & F.col("host").isNotNull() & F.col("event").isNotNull())
-             .select(*SERIES, "time", chunk_of("time", chunk_hours).alias("_c"))
-             .distinct().repartition(*SERIES, "_c"))
+    times = distinct_by_chunk(host.where(F.col("time").isNotNull() & series_key_not_null()), SERIES, ["time"],
+                              chunk_hours).where("_c IS NOT NULL")
     rows = times.withColumn("prev", F.lag("time").over(
         Window.partitionBy(*SERIES, "_c").orderBy("time")))
     chunks = _chunk_table(times, SERIES).select(*SERIES, "_c", "_prev_last")
