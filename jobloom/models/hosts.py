@@ -6,22 +6,27 @@ pass and their parameters are ordinary tables that can be stored and joined.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import valid_value
-from jobloom.operators.joins import attach_group_stats
-from jobloom.operators.prepare import dedup_telemetry
+from jobloom.operators.prepare import dedup_telemetry, distinct_by_chunk
 
 ANOMALY_EVENTS = ["block", "cpuuser", "memused", "memused_minus_diskcache", "nfs"]
 
 
 def sample_matrix(host: DataFrame, events=ANOMALY_EVENTS) -> DataFrame:
-    """One row per (time, jid, host) sample with the mean valid value of each metric."""
-    rows = dedup_telemetry(host.where(F.col("time").isNotNull() & F.col("host").isNotNull()
-                                      & F.col("event").isin(events)))
+    """One row per (time, jid, host) sample with the mean valid value of each metric.
+
+    ``_c`` numbers its day. All samples of a host and day are in one task.
+    """
+    rows = distinct_by_chunk(host.where(F.col("time").isNotNull() & F.col("host").isNotNull()
+                                        & F.col("event").isin(events)),
+                             ["host"], ["time", "jid", "event", "unit", "value"]).where("_c IS NOT NULL")
     v = valid_value("value")
-    return rows.groupBy("time", "jid", "host").agg(
+    return rows.groupBy("host", "_c", "time", "jid").agg(
         *[F.avg(F.when(F.col("event") == e, v)).alias(e) for e in events])
 
 
@@ -36,26 +41,32 @@ def telemetry_anomaly_model(host: DataFrame, min_samples: int = 10) -> DataFrame
     any score keeps its row with a NULL.
     """
     samples = sample_matrix(host)
-    every = samples.select("time", "jid", "host", F.explode(F.array(*[
-        F.struct(F.lit(e).alias("event"), F.col(e).alias("v")) for e in ANOMALY_EVENTS]))
-        .alias("m")).select("time", "jid", "host", "m.event", "m.v")
-    long = every.where(F.col("v").isNotNull())
-    centre = long.groupBy("host", "event").agg(
-        F.percentile_approx("v", 0.5, 1000).alias("med"), F.count(F.lit(1)).alias("n"))
-    centre = centre.where(F.col("n") >= min_samples)
-    with_c = attach_group_stats(long, centre, ["host", "event"])
-    spread = with_c.groupBy("host", "event").agg(
-        F.percentile_approx(F.abs(F.col("v") - F.col("med")), 0.5, 1000).alias("mad"))
+    days = samples.select("host", "_c").distinct()
+
+    def attach(of_metrics: DataFrame, *names: str) -> DataFrame:
+        """Give every sample its host's ``names``, as maps by metric, joined by host and day."""
+        by_host = of_metrics.groupBy("host").agg(*[
+            F.map_from_entries(F.collect_list(F.struct("event", c))).alias(c) for c in names])
+        return samples.join(days.join(by_host, "host"), ["host", "_c"], "left")
+
+    def by_metric(rows: DataFrame, value: Callable[[str], Column]) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(e).alias("event"), value(e).alias("v")) for e in ANOMALY_EVENTS])
+        return rows.select("host", F.inline(pairs)).where(F.col("v").isNotNull()).groupBy("host", "event").agg(
+            F.percentile_approx("v", 0.5, 1000).alias("mid"), F.count(F.lit(1)).alias("n"))
+
+    centre = by_metric(samples, F.col).where(F.col("n") >= min_samples).select("host", "event", F.col("mid").alias("med"))
+    spread = by_metric(attach(centre, "med"), lambda e: F.abs(F.col(e) - F.col("med")[e]))
     params = centre.join(spread, ["host", "event"]).withColumn(
-        "scale", F.greatest(F.col("mad") * 1.4826, F.lit(1e-9)))
-    scored = attach_group_stats(every, params.select("host", "event", "med", "scale"),
-                                ["host", "event"], how="left")
-    z = F.abs(F.col("v") - F.col("med")) / F.col("scale")
-    per_sample = scored.groupBy("time", "jid", "host").agg(
-        F.max(z).alias("anomaly_score"),
-        F.max_by("event", z).alias("worst_metric"),
-        F.count("v").alias("n_metrics"))
-    return per_sample.withColumn("is_anomaly", F.coalesce(F.col("anomaly_score") > 6.0, F.lit(False)))
+        "scale", F.greatest(F.col("mid") * 1.4826, F.lit(1e-9)))
+    scores = F.array(*[F.struct((F.abs(F.col(e) - F.col("med")[e]) / F.col("scale")[e]).alias("z"),
+                                F.lit(e).alias("event")) for e in ANOMALY_EVENTS])
+    worst = F.array_max(F.filter(scores, lambda s: s["z"].isNotNull()))
+    n_metrics = sum((F.col(e).isNotNull().cast("long") for e in ANOMALY_EVENTS), F.lit(0).cast("long"))
+    per_sample = attach(params, "med", "scale").select("time", "jid", "host", worst.alias("_worst"),
+                                                       n_metrics.alias("n_metrics"))
+    return per_sample.select(
+        "time", "jid", "host", F.col("_worst.z").alias("anomaly_score"), F.col("_worst.event").alias("worst_metric"),
+        "n_metrics", F.coalesce(F.col("_worst.z") > 6.0, F.lit(False)).alias("is_anomaly"))
 
 
 def host_load_forecast(host: DataFrame, horizon_days: int = 7,

@@ -23,7 +23,8 @@ def _rows(spark, rows):
     return spark.createDataFrame(rows, HOST_DATA_SCHEMA)
 
 
-@pytest.mark.parametrize("job", [rolling_mean_per_series, value_anomalies_zscore, sampling_interval_per_series])
+@pytest.mark.parametrize("job", [rolling_mean_per_series, value_anomalies_zscore, sampling_interval_per_series,
+                                 telemetry_anomaly_model])
 def test_readings_are_never_shuffled_row_by_row(spark, tmp_path, job):
     _rows(spark, [_at(0, 1.0)]).write.parquet(f"{tmp_path}/host")
     plan = job(spark.read.parquet(f"{tmp_path}/host"))._jdf.queryExecution().executedPlan().toString()
