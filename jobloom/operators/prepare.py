@@ -37,8 +37,13 @@ def filter_jobs_month(jobs: DataFrame, year: int, month: int) -> DataFrame:
 
 
 def dedup_telemetry(host: DataFrame) -> DataFrame:
-    """Whole-row distinct readings; NULLs equal NULLs and NaN equals NaN."""
-    return host.distinct()
+    """Whole-row distinct readings; NULLs equal NULLs and NaN equals NaN.
+
+    Readings are compared by series first. Spark sorts them in that order where memory is short, and
+    neighbours that are alike take little room on disk.
+    """
+    series = [c for c in ("jid", "host", "event") if c in host.columns]
+    return host.select(*series, *[c for c in host.columns if c not in series]).distinct().select(*host.columns)
 
 
 def chunk_of(c: str, hours: int = 24) -> Column:
@@ -59,6 +64,17 @@ def distinct_by_chunk(host: DataFrame, keys: list[str], columns: list[str], hour
     return sets.select(*keys, "_c", F.explode("_rows").alias("_row")).select(*keys, "_c", "_row.*")
 
 
+def events_by_sample(host: DataFrame, events: list[str]) -> DataFrame:
+    """Which of ``events`` each job and host reported at each time: bit n of ``events`` for the nth.
+
+    One small row for each sample is shuffled, however many readings it has.
+    """
+    bit = F.coalesce(*[F.when(F.col("event") == e, F.lit(1 << n)) for n, e in enumerate(events)])
+    rows = host.where(F.col("time").isNotNull() & F.col("jid").isNotNull() & F.col("host").isNotNull()
+                      & F.col("event").isin(events))
+    return rows.groupBy("jid", "host", "time").agg(F.bit_or(bit).alias("events"))
+
+
 def dedup_jobs(jobs: DataFrame) -> DataFrame:
     """Whole-row distinct job records; host lists compare element by element.
 

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import micros_between, micros_of
+from jobloom.operators.prepare import dedup_telemetry, events_by_sample
 from jobloom.schema import RESHAPED_EVENTS, SAMPLE_KEY, TELEMETRY_COLUMNS
+from jobloom.session import stored
 
 # How far from its sample's time a reading may be, in microseconds.
 REACH_US = 1_000_000
@@ -30,8 +32,7 @@ def _with_repaired_fields(host: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce("known.event", "event").alias("event"),
         F.when(F.col("known").isNotNull(), F.col("known.unit")).otherwise(F.col("unit"))
         .alias("unit"),
-        F.when(~F.isnan("value") & (F.col("value") >= 0), F.col("value")).alias("value"))
-        .distinct())
+        F.when(~F.isnan("value") & (F.col("value") >= 0), F.col("value")).alias("value")))
 
 
 def repair_telemetry(host: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -44,13 +45,13 @@ def repair_telemetry(host: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Only the few sample keys without a ``block`` reading are matched by
     time. They look in the seconds around them, so a long series is spread.
+    Their new times are stored, so the planner knows how few they are.
     """
     rows = _with_repaired_fields(host, catalog)
-    complete = F.col("time").isNotNull() & F.col("jid").isNotNull() & F.col("host").isNotNull()
     others = [e for e in RESHAPED_EVENTS if e != "block"]
-    blocks = rows.where(complete & (F.col("event") == "block")).select(*SAMPLE_KEY).distinct()
-    loose = (rows.where(complete & F.col("event").isin(others)).select(*SAMPLE_KEY).distinct()
-             .join(blocks, SAMPLE_KEY, "left_anti"))
+    samples = events_by_sample(rows, ["block", *others])
+    blocks = samples.where(F.col("events").bitwiseAND(1) == 1).select(*SAMPLE_KEY)
+    loose = samples.where(F.col("events").bitwiseAND(1) == 0).select(*SAMPLE_KEY)
     second = F.floor(micros_of("time") / F.lit(REACH_US))
     near = (loose.withColumn("second", F.explode(F.array(second - 1, second, second + 1)))
             .join(blocks.select("jid", "host", F.col("time").alias("block_time"),
@@ -59,8 +60,8 @@ def repair_telemetry(host: DataFrame, catalog: DataFrame) -> DataFrame:
             .where(F.col("apart") <= REACH_US).groupBy(*SAMPLE_KEY)
             .agg(F.min(F.struct("apart", "block_time")).alias("nearest")))
     time = F.when(F.col("event").isin(others), F.col("nearest.block_time"))
-    return (rows.join(near, SAMPLE_KEY, "left").withColumn("time", F.coalesce(time, "time"))
-            .select(*TELEMETRY_COLUMNS).distinct())
+    return dedup_telemetry(rows.join(stored(near, "nearest-blocks"), SAMPLE_KEY, "left")
+                           .withColumn("time", F.coalesce(time, "time")).select(*TELEMETRY_COLUMNS))
 
 
 def write_repaired_telemetry(host: DataFrame, catalog: DataFrame, path: str) -> None:
