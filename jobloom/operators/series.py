@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import (micros_between, micros_of, seconds_between, series_key_not_null,
                                        valid_value)
-from jobloom.operators.prepare import chunk_of, dedup_jobs, dedup_telemetry, distinct_by_chunk
+from jobloom.operators.prepare import chunk_of, dedup_jobs, dedup_telemetry, distinct_by_chunk, events_by_sample
 
 SERIES = ["jid", "host", "event"]
 
@@ -277,23 +277,22 @@ def align_metrics_asof(host: DataFrame, tolerance_s: int = 60) -> DataFrame:
 def near_miss_alignments(host: DataFrame, window_s: float = 1.0) -> DataFrame:
     """Readings with no block at their exact time but a block within ``window_s``."""
     width = int(window_s * 1_000_000)
-    keyed = dedup_telemetry(host.where(F.col("time").isNotNull() & F.col("jid").isNotNull()
-                                       & F.col("host").isNotNull()))
-    blocks = (keyed.where(F.col("event") == "block").select("jid", "host", F.col("time")
-                                                             .alias("b_time")).distinct()
+    metrics = [m for m, _ in ASOF_METRICS]
+    samples = events_by_sample(host, ["block", *metrics])
+    blocks = (samples.where(F.col("events").bitwiseAND(1) == 1).select("jid", "host", F.col("time").alias("b_time"))
               .withColumn("_b", _bucket(F.col("b_time"), width)))
-    readings = (keyed.where(F.col("event").isin([m for m, _ in ASOF_METRICS]))
-                .select("time", "jid", "host", "event").distinct())
+    loose = samples.where(F.col("events").bitwiseAND(1) == 0)
     b0 = _bucket(F.col("time"), width)
-    probes = readings.withColumn("_b", F.explode(F.array(b0 - 1, b0, b0 + 1)))
+    probes = loose.withColumn("_b", F.explode(F.array(b0 - 1, b0, b0 + 1)))
     near = (probes.join(blocks, ["jid", "host", "_b"])
             .withColumn("_d", micros_between("time", "b_time"))
             .where(F.abs("_d") <= width))
-    best = near.groupBy("time", "jid", "host", "event").agg(
-        F.min(F.struct(F.abs("_d").alias("a"), "b_time", "_d")).alias("_n"),
-        F.min(F.abs("_d")).alias("_exact"))
-    return (best.where(F.col("_exact") > 0)
-            .select("time", "jid", "host", "event", F.col("_n._d").cast("long").alias("offset_us")))
+    best = near.groupBy("time", "jid", "host", "events").agg(
+        F.min(F.struct(F.abs("_d").alias("a"), "b_time", "_d")).alias("_n"))
+    found = F.array_compact(F.array(*[F.when(F.col("events").bitwiseAND(2 << n) != 0, F.lit(m))
+                                      for n, m in enumerate(metrics)]))
+    return best.select("time", "jid", "host", F.explode(found).alias("event"),
+                       F.col("_n._d").cast("long").alias("offset_us"))
 
 
 def attribute_samples_by_host_time(host: DataFrame, jobs: DataFrame) -> DataFrame:
