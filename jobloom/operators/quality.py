@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.columns import canonical_double, month_of, year_of
 from jobloom.operators.joins import group_apart
-from jobloom.operators.prepare import dedup_jobs, dedup_telemetry, single_host_jobs
+from jobloom.operators.prepare import chunk_of, dedup_jobs, dedup_telemetry, single_host_jobs
 from jobloom.schema import JOB_COLUMNS, RESHAPED_EVENTS, TELEMETRY_COLUMNS
 
 
@@ -24,13 +24,21 @@ def _nan_safe_values(values):
 
 
 def conflicting_samples(host: DataFrame) -> DataFrame:
-    """Reading keys (time, jid, host, event) that carry two or more distinct rows."""
+    """Reading keys (time, jid, host, event) that carry two or more distinct rows.
+
+    The readings of a series and day travel together. Only days with more distinct readings than
+    times are looked at key by key.
+    """
     key = ["time", "jid", "host", "event"]
-    rows = (host.where(F.col("time").isNotNull() & F.col("host").isNotNull()
+    days = (host.where(F.col("time").isNotNull() & F.col("host").isNotNull()
                        & F.col("jid").isNotNull() & F.col("event").isNotNull())
-            .groupBy(*key)
-            .agg(F.collect_set(F.struct("unit", canonical_double("value").alias("value")))
-                 .alias("rows")))
+            .groupBy("jid", "host", "event", chunk_of("time").alias("day"))
+            .agg(F.collect_set(F.struct("time", "unit", canonical_double("value").alias("value"))).alias("readings")))
+    times = F.array_distinct(F.transform("readings", lambda r: r["time"]))
+    rows = (days.where(F.size("readings") > F.size(times))
+            .select("jid", "host", "event", "day", F.explode("readings").alias("r"))
+            .groupBy("jid", "host", "event", "day", F.col("r.time").alias("time"))
+            .agg(F.collect_list(F.struct("r.unit", "r.value")).alias("rows")))
     values = F.transform("rows", lambda r: r["value"])
     return (rows.where(F.size("rows") >= 2)
             .select(*key, F.size("rows").cast("long").alias("n_rows"),

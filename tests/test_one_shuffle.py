@@ -8,7 +8,10 @@ import pytest
 from jobloom.models.hosts import telemetry_anomaly_model
 from jobloom.models.jobs import job_telemetry_profile
 from jobloom.operators import delta
-from jobloom.operators.series import rolling_mean_per_series, sampling_interval_per_series, value_anomalies_zscore
+from jobloom.operators.quality import conflicting_samples
+from jobloom.operators.repair import repair_telemetry
+from jobloom.operators.series import (near_miss_alignments, rolling_mean_per_series, sampling_interval_per_series,
+                                      value_anomalies_zscore)
 from jobloom.schema import HOST_DATA_SCHEMA
 from jobloom.streaming import jobs
 
@@ -24,7 +27,7 @@ def _rows(spark, rows):
 
 
 @pytest.mark.parametrize("job", [rolling_mean_per_series, value_anomalies_zscore, sampling_interval_per_series,
-                                 telemetry_anomaly_model])
+                                 telemetry_anomaly_model, conflicting_samples])
 def test_readings_are_never_shuffled_row_by_row(spark, tmp_path, job):
     _rows(spark, [_at(0, 1.0)]).write.parquet(f"{tmp_path}/host")
     plan = job(spark.read.parquet(f"{tmp_path}/host"))._jdf.queryExecution().executedPlan().toString()
@@ -32,6 +35,22 @@ def test_readings_are_never_shuffled_row_by_row(spark, tmp_path, job):
     assert not re.search(r"hashpartitioning\([^)]*\btime#", plan)
 
 
+def _exchanges(job, column):
+    plan = job._jdf.queryExecution().executedPlan().toString()
+    return len(re.findall(rf"hashpartitioning\([^)]*\b{column}#", plan))
+
+
+def test_near_misses_shuffle_samples_not_readings(spark, tmp_path):
+    _rows(spark, [_at(0, 1.0)]).write.parquet(f"{tmp_path}/host")
+    assert _exchanges(near_miss_alignments(spark.read.parquet(f"{tmp_path}/host")), "event") == 0
+
+
+def test_repaired_readings_are_shuffled_once(spark, tmp_path):
+    _rows(spark, [_at(0, 1.0)]).write.parquet(f"{tmp_path}/host")
+    catalog = spark.createDataFrame([("cpuuser", "%")], "event string, unit string")
+    assert _exchanges(repair_telemetry(spark.read.parquet(f"{tmp_path}/host"), catalog), "value") == 1
+
+
 def test_anomalies_of_a_series_over_many_days(spark):
     # Made-up readings: a calm series with one peak, and copies that must not count.
     rows = [_at(600 * i, float(i % 2)) for i in range(60)] + [_at(36_000, 100.0)] * 50
