@@ -6,6 +6,7 @@ import random
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import duck
 from pyspark.sql import functions as F
@@ -60,6 +61,7 @@ def _distance(a, b):
 
 def test_similar_jobs_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(load, "BLOCK", 12)
+    monkeypatch.setattr(load, "OTHERS", 20)
     rng = random.Random(2)
     begin = datetime(2022, 5, 1)
     curves, users, rows = {}, {}, []
@@ -85,6 +87,21 @@ def test_similar_jobs_against_all_pairs(spark, monkeypatch):
     assert sorted((r["jid"], r["similar_jid"], round(r["distance"], 6)) for r in found.collect()) == sorted(want)
 
 
+def test_curves_are_compared_many_at_a_time(monkeypatch):
+    # Made-up curves around a few levels.
+    rng = np.random.default_rng(4)
+    curves = [(rng.choice([10, 50, 90]) + rng.normal(0, 3, rng.integers(1, 12))).tolist() for _ in range(2000)]
+    table = pa.table({"jid": [f"{n:04}" for n in range(2000)], "start": list(range(2000)), "curve": curves})
+    calls, compare = [], load.warping_distances
+    monkeypatch.setattr(load, "warping_distances", lambda *a: calls.append(a) or compare(*a))
+    asks = table.slice(1900)
+    found = list(load.most_similar(load.Curves(asks), load.Curves(table)))
+    assert len(calls) < 15 * len(asks)
+    for n, (jid, similar, distance) in zip(range(1900, 2000, 9), found[::9]):
+        assert (jid, similar) == (f"{n:04}", min((_distance(curves[n], c), f"{i:04}") for i, c in enumerate(curves[:n]))[1])
+        assert distance == pytest.approx(_distance(curves[n], curves[int(similar)]))
+
+
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 def test_span_statistics_stay_within_their_bounds(spark, request, which):
     data_dir = request.getfixturevalue(which)
