@@ -17,6 +17,7 @@ from jobloom.functions.columns import canonical_double, month_of, year_of
 from jobloom.operators.joins import group_apart
 from jobloom.operators.prepare import chunk_of, dedup_jobs, dedup_telemetry, single_host_jobs
 from jobloom.schema import JOB_COLUMNS, RESHAPED_EVENTS, TELEMETRY_COLUMNS
+from jobloom.session import stored
 
 
 def _nan_safe_values(values):
@@ -110,12 +111,16 @@ FROM (SELECT *, count(*) AS n FROM job_data GROUP BY ALL) GROUP BY 1, 2, 3
 
 
 def orphan_samples(host: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Jobs that report telemetry but have no accounting record in any month."""
+    """Jobs that report telemetry but have no accounting record in any month.
+
+    Their ids are found and stored first, so that only their own readings are deduplicated.
+    """
     known = jobs.where(F.col("jid").isNotNull()).select("jid").distinct()
-    per_job = (dedup_telemetry(host.where(F.col("jid").isNotNull())).groupBy("jid")
-               .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("host").alias("n_hosts"),
-                    F.min("time").alias("first_time"), F.max("time").alias("last_time")))
-    return per_job.join(known, ["jid"], "left_anti")
+    orphans = stored(host.where(F.col("jid").isNotNull()).select("jid").distinct().join(known, ["jid"], "left_anti"),
+                     "orphans")
+    return (dedup_telemetry(host.join(orphans, ["jid"], "left_semi").select(*host.columns)).groupBy("jid")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("host").alias("n_hosts"),
+                 F.min("time").alias("first_time"), F.max("time").alias("last_time")))
 
 
 ORPHAN_SAMPLES_SQL = """

@@ -8,11 +8,11 @@ import pytest
 from jobloom.models.hosts import telemetry_anomaly_model
 from jobloom.models.jobs import job_telemetry_profile
 from jobloom.operators import delta
-from jobloom.operators.quality import conflicting_samples
+from jobloom.operators.quality import conflicting_samples, orphan_samples
 from jobloom.operators.repair import repair_telemetry
 from jobloom.operators.series import (near_miss_alignments, rolling_mean_per_series, sampling_interval_per_series,
                                       value_anomalies_zscore)
-from jobloom.schema import HOST_DATA_SCHEMA
+from jobloom.schema import HOST_DATA_SCHEMA, JOB_DATA_SCHEMA
 from jobloom.streaming import jobs
 
 NOON = dt.datetime(2022, 9, 1, 12)
@@ -51,6 +51,23 @@ def test_repaired_readings_are_shuffled_once(spark, tmp_path):
     assert _exchanges(repair_telemetry(spark.read.parquet(f"{tmp_path}/host"), catalog), "value") == 1
 
 
+def test_only_readings_of_orphans_are_deduplicated(spark, tmp_path):
+    # Made-up readings: job 2 has no accounting record, and one of its readings is there twice.
+    _rows(spark, [_at(0, 1.0), _at(0, 1.0, jid="2"), _at(0, 1.0, jid="2"), _at(5, 1.0, jid="2"),
+                  _at(0, 1.0, jid=None)]).write.parquet(f"{tmp_path}/host")
+    blank = dict.fromkeys(JOB_DATA_SCHEMA.names)
+    jobs = spark.createDataFrame([tuple({**blank, "jid": jid}.values()) for jid in ("1", None)], JOB_DATA_SCHEMA)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were very many jobs
+    try:
+        found = orphan_samples(spark.read.parquet(f"{tmp_path}/host"), jobs)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert [tuple(r) for r in found.collect()] == [("2", 2, 1, NOON, NOON + dt.timedelta(minutes=5))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.index("Aggregate") < plan.index("Join Left")  # the join comes first
+
+
 def test_anomalies_of_a_series_over_many_days(spark):
     # Made-up readings: a calm series with one peak, and copies that must not count.
     rows = [_at(600 * i, float(i % 2)) for i in range(60)] + [_at(36_000, 100.0)] * 50
