@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import canonical_double, month_of, year_of
-from jobloom.operators.joins import group_apart
+from jobloom.operators.joins import group_apart, hashed_if_large, possible_matches
 from jobloom.operators.prepare import dedup_jobs, dedup_telemetry, single_host_jobs
 from jobloom.schema import (
     DEFAULT_METRICS,
@@ -152,7 +152,10 @@ def reshape_long_to_wide(host: DataFrame, jobs: DataFrame,
     Readings meet only single-host records of their job submitted in the
     reading's calendar month. Duplicate rows of either input count once.
     With ``keep_month`` the result carries integer ``year`` and ``month``.
+    Readings of other jobs and months are left out before any is shuffled.
     """
-    samples = sample_readings(host, metrics)
-    joined = samples.join(job_records_by_month(jobs), MONTH_KEY, "inner")
+    readings = possible_matches(host, [F.col("jid"), year_of("time"), month_of("time")],
+                                _jobs_by_month(jobs), [F.col(c) for c in MONTH_KEY])
+    samples = sample_readings(readings, metrics)
+    joined = samples.join(hashed_if_large(job_records_by_month(jobs), jobs.count()), MONTH_KEY, "inner")
     return expand_wide(joined, metrics, extra=("year", "month") if keep_month else ())

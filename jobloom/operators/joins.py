@@ -13,7 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import micros_of
+from jobloom.functions.columns import canonical_double, micros_of
+
+# Up to so many rows, hashes of their keys are sent to every task: well under 1 GB in memory.
+BROADCAST_HASHES = 4_000_000
+# Tables of up to so many rows are left to the planner, which may broadcast them.
+BROADCAST_ROWS = 100_000
 
 
 def group_apart(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -26,6 +31,36 @@ def group_apart(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     return grouped.select("_keys.*", *[c for c in grouped.columns if c != "_keys"])
 
 
+def hashed_if_large(side: DataFrame, rows: int, most: int = BROADCAST_ROWS) -> DataFrame:
+    """The smaller ``side`` of a join, which comes from ``rows`` rows.
+
+    If these are more than ``most``, each task hashes its part of them, so that the larger side needn't be sorted.
+    """
+    return side.hint("shuffle_hash") if rows > most else side
+
+
+def key_hash(df: DataFrame, *keys: Column) -> Column:
+    """A 64-bit hash of ``keys``, equal for keys that a null-safe join finds equal."""
+    doubles = {c for c, kind in df.select(*keys).dtypes if kind == "double"}
+    names = df.select(*keys).columns
+    return F.xxhash64(*[canonical_double(k) if n in doubles else k for n, k in zip(names, keys, strict=True)])
+
+
+def possible_matches(rows: DataFrame, keys: Sequence[Column], other: DataFrame,
+                     other_keys: Sequence[Column]) -> DataFrame:
+    """``rows`` without those that a join on the keys with ``other`` would drop anyway.
+
+    For use before ``rows`` are shuffled. Rows are compared by a hash of their keys, so a few without a
+    match may stay, and the join itself is still needed. Where ``other`` has too many rows to send
+    their hashes to every task, all ``rows`` stay.
+    """
+    if other.count() > BROADCAST_HASHES:
+        return rows
+    hashes = other.select(key_hash(other, *other_keys).alias("_hash")).distinct()
+    return (rows.withColumn("_hash", key_hash(rows, *keys))
+            .join(F.broadcast(hashes), ["_hash"], "left_semi").drop("_hash"))
+
+
 def attach_group_stats(fact: DataFrame, stats: DataFrame, group: Sequence[str],
                        time_col: str = "time", chunk_hours: int = 24,
                        how: str = "inner") -> DataFrame:

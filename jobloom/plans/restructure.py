@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.columns import in_month, month_of, year_of
+from jobloom.functions.columns import canonical_double, in_month, month_of, year_of
 from jobloom.operators.align import reshape_long_to_wide
 from jobloom.operators.prepare import filter_jobs_month, filter_telemetry_month
 from jobloom.schema import DEFAULT_METRICS, MetricSpec
@@ -67,18 +67,25 @@ def restructure_month_summary(wide: DataFrame) -> DataFrame:
 
 
 def wide_back_to_long(wide: DataFrame) -> DataFrame:
-    """Distinct long readings (time, jid, host, event, value) recovered from wide rows."""
+    """Distinct long readings (time, jid, host, event, value) recovered from wide rows.
+
+    The values of a sample are shuffled together, so its key travels once.
+    """
     pairs = [("block", "value_block"), ("cpuuser", "value_cpuuser"), ("gpu_usage", "value_gpu"),
              ("memused", "value_memused"),
              ("memused_minus_diskcache", "value_memused_minus_diskcache"), ("nfs", "nfs")]
-    arr = F.array(*[F.struct(F.lit(e).alias("event"), F.col(c).alias("value"),
-                             F.lit(e == "gpu_usage").alias("optional")) for e, c in pairs])
-    long = (wide.select(F.col("time_block").alias("time"), F.col("jid_block").alias("jid"),
-                        F.col("host_block").alias("host"), F.explode(arr).alias("r"))
-            .where(~F.col("r.optional") | F.col("r.value").isNotNull())
-            .select("time", "jid", "host", F.col("r.event").alias("event"),
-                    F.col("r.value").alias("value")))
-    return long.distinct()
+    # In a struct, since sets leave out bare nulls.
+    samples = (wide.groupBy(F.col("time_block").alias("time"), F.col("jid_block").alias("jid"),
+                            F.col("host_block").alias("host"))
+               .agg(*[F.collect_set(F.struct(canonical_double(c).alias("value"))).alias(e) for e, c in pairs]))
+
+    def readings_of(event: str) -> Column:
+        return F.transform(event, lambda v: F.struct(F.lit(event).alias("event"), v["value"].alias("value")))
+
+    readings = F.flatten(F.array(*[readings_of(e) for e, _ in pairs]))
+    return (samples.select("time", "jid", "host", F.explode(readings).alias("r"))
+            .select("time", "jid", "host", "r.event", "r.value")
+            .where((F.col("event") != "gpu_usage") | F.col("value").isNotNull()))
 
 
 # Reference SQL (DuckDB dialect) for the all-months wide table, written as a
