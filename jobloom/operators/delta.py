@@ -2,9 +2,9 @@
 
 A telemetry delivery is small next to the stored telemetry (about 1%), so
 the plans probe the stored table with the delivery rather than shuffling
-the stored table: ``stored LEFT SEMI JOIN delivery`` broadcasts the
-delivery when its size is proven small, and the result (the stored rows the
-delivery repeats or conflicts with) is itself at most delivery-sized.
+the stored table: hashes of the delivered keys are sent to every task and pick
+the stored rows that the delivery may repeat or conflict with, and only those
+are joined.
 
 Whole-row comparisons use null-safe equality on every column, so NULLs
 equal NULLs; Spark normalises NaN and -0.0 in join keys, so NaN equals NaN.
@@ -18,11 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.columns import month_of, year_of
+from jobloom.operators.joins import BROADCAST_ROWS, hashed_if_large, possible_matches
 from jobloom.schema import TELEMETRY_COLUMNS
 
-# Deliveries of up to so many rows are left to the planner, which may broadcast them.
-BROADCAST_ROWS = 100_000
-
 
 def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
     """Join on null-safe equality of ``cols``."""
@@ -34,15 +32,13 @@ def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str], how: st
 def _stored_rows_matching(stored: DataFrame, delivery: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct stored rows whose ``cols`` equal those of some delivered row.
 
-    The only pass over the stored table: a semi-join against the delivered
-    keys. The planner broadcasts them while they are few bytes, and then the
-    stored table isn't shuffled. More keys are hashed in every task, so that
-    the stored table needn't be sorted.
+    The only pass over the stored table: rows that can't match are left out by
+    their hash, and the others meet the delivered keys in a semi-join.
     """
-    keys = delivery.select(*cols).distinct()
-    if delivery.count() > BROADCAST_ROWS:
-        keys = keys.hint("shuffle_hash")
-    return _null_safe_match(stored.select(*TELEMETRY_COLUMNS), keys, cols, "left_semi").distinct()
+    keys = hashed_if_large(delivery.select(*cols).distinct(), delivery.count(), BROADCAST_ROWS)
+    columns = [F.col(c) for c in cols]
+    likely = possible_matches(stored.select(*TELEMETRY_COLUMNS), columns, delivery, columns)
+    return _null_safe_match(likely, keys, cols, "left_semi").distinct()
 
 
 def new_delivery_rows(stored: DataFrame, delivery: DataFrame) -> DataFrame:

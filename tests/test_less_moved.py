@@ -48,3 +48,14 @@ def test_long_readings_keep_nulls_and_lose_copies(spark):
     assert sorted((r["event"], str(r["value"])) for r in long.collect()) == [
         ("block", "1.0"), ("cpuuser", "1.0"), ("memused", "None"), ("memused_minus_diskcache", "1.0"), ("nfs", "1.0"),
         ("nfs", "2.0")]
+
+
+def test_merge_joins_only_rows_that_may_be_equal(spark):
+    # Made-up readings: two are resent, with a NaN, a null and a negative zero among them.
+    stored = [(NOON, "n1", None, "nfs", "u", NAN), (NOON, "n1", "1", "nfs", "u", 0.0), (NOON, "n2", "1", "nfs", "u", 5.0)]
+    later = [stored[0], (NOON, "n1", "1", "nfs", "u", -0.0), (NOON, "n1", "1", "nfs", "u", 2.0)]
+    stored, later = (spark.createDataFrame(rows, HOST_DATA_SCHEMA) for rows in (stored, later))
+    merged = merge_telemetry_delta(stored, later)
+    assert sorted(str(r["value"]) for r in merged.collect()) == ["0.0", "2.0", "5.0", "nan"]
+    columns = [F.col(c) for c in HOST_DATA_SCHEMA.names]
+    assert joins.possible_matches(stored, columns, later, columns).count() == 2
