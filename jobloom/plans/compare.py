@@ -2,7 +2,8 @@
 
 Rows are compared as a whole and copies count, so a row found three times
 before and five times after was added twice. Both exports are grouped
-together in one pass, which combines copies before the shuffle.
+together in one pass, which combines copies before the shuffle. Where only the
+numbers of rows are asked for, 128 bits of hashes stand for each row.
 """
 
 from __future__ import annotations
@@ -10,12 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.columns import canonical_double
 from jobloom.schema import WIDE_COLUMNS
 
 
+def row_digests(rows: DataFrame) -> DataFrame:
+    """Year, month and two 64-bit hashes of every wide row.
+
+    Hashes pass over nulls, so where a row or its host lists have nulls is hashed too.
+    """
+    kinds = dict(rows.dtypes)
+    parts = [canonical_double(c) if kinds[c] == "double" else F.col(c) for c in WIDE_COLUMNS]
+    parts.append(F.array(*[F.col(c).isNull() for c in WIDE_COLUMNS]))
+    parts += [F.transform(c, lambda x: x.isNull()) for c in WIDE_COLUMNS if kinds[c].startswith("array")]
+    return rows.select("year", "month", F.xxhash64(*parts).alias("hash"),
+                       F.xxhash64(*reversed(parts)).alias("other_hash"))
+
+
 def compared_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every distinct wide row with its number of copies in both exports."""
-    columns = [*WIDE_COLUMNS, "year", "month"]
+    """Every distinct row with its number of copies in both tables, which have the same columns."""
+    columns = before.columns
     both = before.select(*columns, F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
         after.select(*columns, F.lit(0).alias("old"), F.lit(1).alias("new")))
     return both.groupBy(*columns).agg(F.sum("old").alias("n_before"), F.sum("new").alias("n_after"))
@@ -24,7 +39,7 @@ def compared_rows(before: DataFrame, after: DataFrame) -> DataFrame:
 def export_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per month of either export: wide rows before, after, added and removed."""
     more = F.col("n_after") - F.col("n_before")
-    return compared_rows(before, after).groupBy("year", "month").agg(
+    return compared_rows(row_digests(before), row_digests(after)).groupBy("year", "month").agg(
         F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"),
         F.sum(F.greatest(more, F.lit(0))).alias("n_added"),
         F.sum(F.greatest(-more, F.lit(0))).alias("n_removed"))
@@ -33,7 +48,8 @@ def export_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 def write_changed_rows(before: DataFrame, after: DataFrame, out_dir: str) -> None:
     """Store the added and removed wide rows by month, marked in ``change``; copies are kept."""
     more = F.col("n_after") - F.col("n_before")
-    rows = compared_rows(before, after).where(more != 0).select(
+    columns = [*WIDE_COLUMNS, "year", "month"]
+    rows = compared_rows(before.select(*columns), after.select(*columns)).where(more != 0).select(
         *WIDE_COLUMNS, "year", "month", F.when(more > 0, "added").otherwise("removed").alias("change"),
         F.explode(F.sequence(F.lit(1), F.abs(more))).alias("copy")).drop("copy")
     rows.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(out_dir)

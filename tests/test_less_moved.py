@@ -59,3 +59,15 @@ def test_merge_joins_only_rows_that_may_be_equal(spark):
     assert sorted(str(r["value"]) for r in merged.collect()) == ["0.0", "2.0", "5.0", "nan"]
     columns = [F.col(c) for c in HOST_DATA_SCHEMA.names]
     assert joins.possible_matches(stored, columns, later, columns).count() == 2
+
+
+def test_exports_are_compared_by_digests_that_tell_nulls_apart(spark):
+    host = spark.createDataFrame(_readings("1"), HOST_DATA_SCHEMA)
+    forms = [{"account": "a"}, {"queue": "a"}, {"username": "a"}, {"host_list": [None]}, {"timelimit": NAN}]
+    exports = [restructure.restructure_all_months(host, _jobs(spark, "1", **f)) for f in forms]
+    for i, before in enumerate(exports):
+        changed = compare.export_diff(before, exports[i - 1]).first()
+        assert (changed["n_added"], changed["n_removed"]) == (1, 1)
+    same = compare.export_diff(exports[-1], exports[-1])
+    assert [tuple(r) for r in same.collect()] == [(2022, 9, 1, 1, 0, 0)]
+    assert "host_list" not in same._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(year")[1].split("\n")[0]
