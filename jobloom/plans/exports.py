@@ -102,13 +102,13 @@ def write_months(spark: SparkSession, wide: DataFrame, out_dir: str,
                  form: str = "csv") -> list[tuple[int, int]]:
     """Replace the output of each month of ``wide`` (which carries year and month).
 
-    The rows are computed once and staged by month under the scratch folder; each
-    month is then written from its own part. With ``months`` given, exactly those are replaced, a
+    The rows are computed once and staged under the scratch folder, where a file holds few
+    months; each month is then written from its own files. Staging needs no sort. With ``months`` given, exactly those are replaced, a
     month without rows by an empty output; otherwise the months that have rows.
     Returns the months written.
     """
     with temporary_tables(spark):
-        rows = stored(wide.hint("rebalance", "year", "month"), "wide-by-month", ["year", "month"])
+        rows = stored(wide.hint("rebalance", "year", "month"), "wide-by-month")
         present = {(r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect()}
         targets = sorted(set(months) if months is not None else present)
 

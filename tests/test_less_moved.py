@@ -71,3 +71,20 @@ def test_exports_are_compared_by_digests_that_tell_nulls_apart(spark):
     same = compare.export_diff(exports[-1], exports[-1])
     assert [tuple(r) for r in same.collect()] == [(2022, 9, 1, 1, 0, 0)]
     assert "host_list" not in same._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(year")[1].split("\n")[0]
+
+
+def test_months_are_staged_without_sorting_them(spark, monkeypatch, tmp_path):
+    paths = []
+
+    def spy(*args):
+        rows = stored(*args)
+        paths.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(exports, "stored", spy)
+    host = spark.createDataFrame(_readings("1") + _readings("1", NOON + dt.timedelta(40)), HOST_DATA_SCHEMA)
+    jobs = _jobs(spark, "1").unionByName(_jobs(spark, "1", submit_time=NOON + dt.timedelta(40)))
+    exports.export_all_months_resumable(spark, host, jobs, f"{tmp_path}/out", form="parquet")
+    assert paths and not any("month=" in p for p in paths)  # folders by month would need sorted rows
+    schema = restructure.restructure_all_months(host, jobs).schema
+    assert sorted(r["month"] for r in exports.read_months(spark, f"{tmp_path}/out", "parquet", schema).collect()) == [9, 10]
