@@ -31,6 +31,8 @@ from jobloom.operators.delta import new_delivery_rows
 from jobloom.plans.restructure import month_filter, restructure_all_months
 from jobloom.schema import HOST_DATA_SCHEMA, JOB_COLUMNS, JOB_DATA_SCHEMA, TELEMETRY_COLUMNS
 
+# Months of which a task writes files at the same time; it sorts the rows of further ones.
+OPEN_MONTHS = 60
 _DEDUP_SCHEMA = T.StructType([*HOST_DATA_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 
@@ -220,9 +222,10 @@ def start_restructure(telemetry: DataFrame, jobs: DataFrame, store_dir: str, che
     those months against the (static) accounting table and their partitions
     of the wide table are replaced.
     """
-    spark = telemetry.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # Only this stream's session: tasks keep a file open for each month instead of sorting their rows.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_MONTHS)
         rows = batch.where(F.col("time").isNotNull()).select(
             *TELEMETRY_COLUMNS, year_of("time").alias("year"), month_of("time").alias("month"))
         rows.write.mode("overwrite").partitionBy("year", "month").parquet(
@@ -231,7 +234,7 @@ def start_restructure(telemetry: DataFrame, jobs: DataFrame, store_dir: str, che
                   rows.select("year", "month").distinct().collect()]
         if not months:
             return
-        stored = (spark.read.parquet(f"{store_dir}/telemetry")
+        stored = (batch.sparkSession.read.parquet(f"{store_dir}/telemetry")
                   .where(F.col("batch_id") <= batch_id)
                   .where((F.col("year") * 100 + F.col("month"))
                          .isin([y * 100 + m for y, m in months]))

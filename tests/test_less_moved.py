@@ -88,3 +88,21 @@ def test_months_are_staged_without_sorting_them(spark, monkeypatch, tmp_path):
     assert paths and not any("month=" in p for p in paths)  # folders by month would need sorted rows
     schema = restructure.restructure_all_months(host, jobs).schema
     assert sorted(r["month"] for r in exports.read_months(spark, f"{tmp_path}/out", "parquet", schema).collect()) == [9, 10]
+
+
+def test_stream_writes_months_without_sorting_them(spark, monkeypatch, tmp_path):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+
+    def spy(writer, path, *args, **more):
+        seen.append(writer._df.sparkSession.conf.get(setting))
+        write(writer, path, *args, **more)
+
+    before = spark.conf.get(setting)
+    spark.createDataFrame(_readings("1"), HOST_DATA_SCHEMA).write.parquet(f"{tmp_path}/in")
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    streams.run_to_end(streams.start_restructure(
+        streams.read_stream(spark, f"{tmp_path}/in", HOST_DATA_SCHEMA), _jobs(spark, "1"), f"{tmp_path}/store", f"{tmp_path}/at"))
+    assert seen == [str(streams.OPEN_MONTHS)] * 2
+    assert spark.conf.get(setting) == before
+    assert spark.read.parquet(f"{tmp_path}/store/wide").count() == 1
