@@ -33,6 +33,8 @@ from jobloom.session import stored
 SPLIT_AT = dt.datetime(2023, 7, 1)
 PROFILE_EVENTS = ["block", "cpuuser", "gpu_usage", "memused", "memused_minus_diskcache", "nfs"]
 FAILED = ["FAILED", "OUT_OF_MEMORY", "NODE_FAIL", "TIMEOUT"]
+# Jobs that one task holds while trees are trained.
+JOBS_PER_TASK = 50_000
 
 
 def job_telemetry_profile(host: DataFrame) -> DataFrame:
@@ -94,6 +96,15 @@ def _job_features(jobs: DataFrame, host: DataFrame | None) -> DataFrame:
     return base
 
 
+def _for_training(feats: DataFrame) -> DataFrame:
+    """``feats``, stored once and read by few tasks.
+
+    Each level of each tree shuffles statistics of one size from every task, however few jobs it holds.
+    """
+    rows = stored(feats, "job-features")
+    return rows.coalesce(-(-rows.count() // JOBS_PER_TASK) or 1)
+
+
 def job_failure_classifier(host: DataFrame, jobs: DataFrame, seed: int = 11) -> DataFrame:
     """Probability that a job failed, for jobs submitted from the split date on.
 
@@ -126,6 +137,7 @@ def job_failure_classifier(host: DataFrame, jobs: DataFrame, seed: int = 11) ->
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=5,
                       seed=seed),
     ])
+    feats = _for_training(feats)
     train = feats.where(F.col("submit_time") < ntz_literal(SPLIT_AT))
     test = feats.where(F.col("submit_time") >= ntz_literal(SPLIT_AT))
     model = pipe.fit(train)
@@ -159,6 +171,7 @@ def job_runtime_regression(jobs: DataFrame, seed: int = 13) -> DataFrame:
         GBTRegressor(labelCol="log_runtime", featuresCol="features", maxIter=80, maxDepth=6,
                      seed=seed),
     ])
+    feats = _for_training(feats)
     train = feats.where(F.col("submit_time") < ntz_literal(SPLIT_AT))
     test = feats.where(F.col("submit_time") >= ntz_literal(SPLIT_AT))
     model = pipe.fit(train)

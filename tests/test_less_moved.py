@@ -106,3 +106,10 @@ def test_stream_writes_months_without_sorting_them(spark, monkeypatch, tmp_path)
     assert seen == [str(streams.OPEN_MONTHS)] * 2
     assert spark.conf.get(setting) == before
     assert spark.read.parquet(f"{tmp_path}/store/wide").count() == 1
+
+
+def test_trees_are_trained_by_tasks_with_many_jobs(spark, monkeypatch):
+    monkeypatch.setattr(models, "JOBS_PER_TASK", 40)
+    rows = models._for_training(spark.range(100).repartition(20))
+    assert rows.rdd.getNumPartitions() == 3
+    assert rows.count() == 100
