@@ -52,11 +52,12 @@ def possible_matches(rows: DataFrame, keys: Sequence[Column], other: DataFrame,
 
     For use before ``rows`` are shuffled. Rows are compared by a hash of their keys, so a few without a
     match may stay, and the join itself is still needed. Where ``other`` has too many rows to send
-    their hashes to every task, all ``rows`` stay.
+    their hashes to every task, or the session has turned broadcasts off, all ``rows`` stay.
     """
-    if other.count() > BROADCAST_HASHES:
+    off = other.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if off or other.count() > BROADCAST_HASHES:
         return rows
-    hashes = other.select(key_hash(other, *other_keys).alias("_hash")).distinct()
+    hashes = other.select(key_hash(other, *other_keys).alias("_hash"))
     return (rows.withColumn("_hash", key_hash(rows, *keys))
             .join(F.broadcast(hashes), ["_hash"], "left_semi").drop("_hash"))
 
